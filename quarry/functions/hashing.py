@@ -1,0 +1,98 @@
+"""Hashed term buckets, identical to ``pyspark.ml.feature.HashingTF``.
+
+A term's bucket is the standard 32-bit MurmurHash3 (x86 variant, seed 42) of
+its UTF-8 bytes, as a signed integer, modulo the bucket count made
+non-negative.  Spark SQL's own ``hash()`` uses a different tail rule, so the
+buckets are computed here with a vectorised NumPy implementation inside an
+Arrow-batched pandas UDF: one pass over a batch of terms, no per-row Python
+calls.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import IntegerType
+
+from quarry.functions import ship_by_value
+
+# Python workers may not have this package installed; send the code with the task.
+ship_by_value(sys.modules[__name__])
+
+#: MurmurHash3 x86_32 multiplication constants and the term-hash seed.
+C1 = 0xCC9E2D51
+C2 = 0x1B873593
+SEED = 42
+_MASK = np.uint64(0xFFFFFFFF)
+
+
+def _rotl(x: np.ndarray, r: int) -> np.ndarray:
+    return ((x << np.uint64(r)) | (x >> np.uint64(32 - r))) & _MASK
+
+
+def _mix_k(k: np.ndarray) -> np.ndarray:
+    k = (k * np.uint64(C1)) & _MASK
+    k = _rotl(k, 15)
+    return (k * np.uint64(C2)) & _MASK
+
+
+def murmur3_32(items: list[bytes], seed: int = SEED) -> np.ndarray:
+    """Signed 32-bit MurmurHash3 of each byte string."""
+    n = len(items)
+    if n == 0:
+        return np.zeros(0, dtype=np.int32)
+    lengths = np.fromiter((len(b) for b in items), dtype=np.int64, count=n)
+    width = int((lengths.max() // 4 + 1) * 4)
+    buf = np.zeros((n, width), dtype=np.uint8)
+    total = int(lengths.sum())
+    if total:
+        flat = np.frombuffer(b"".join(items), dtype=np.uint8)
+        rows = np.repeat(np.arange(n), lengths)
+        starts = np.repeat(np.cumsum(lengths) - lengths, lengths)
+        buf[rows, np.arange(total) - starts] = flat
+    words = buf.view("<u4").astype(np.uint64)
+    nblocks = lengths // 4
+    h = np.full(n, seed & 0xFFFFFFFF, dtype=np.uint64)
+    for j in range(int(nblocks.max())):
+        k = _mix_k(words[:, j])
+        hn = _rotl(h ^ k, 13)
+        hn = (hn * np.uint64(5) + np.uint64(0xE6546B64)) & _MASK
+        h = np.where(j < nblocks, hn, h)
+    tail = _mix_k(words[np.arange(n), nblocks])
+    h = np.where((lengths & 3) > 0, h ^ tail, h)
+    h = h ^ lengths.astype(np.uint64)
+    h ^= h >> np.uint64(16)
+    h = (h * np.uint64(0x85EBCA6B)) & _MASK
+    h ^= h >> np.uint64(13)
+    h = (h * np.uint64(0xC2B2AE35)) & _MASK
+    h ^= h >> np.uint64(16)
+    return h.astype(np.uint32).view(np.int32)
+
+
+def bucket_of(terms: list[str], num_features: int) -> np.ndarray:
+    """Bucket index of each term for ``num_features`` buckets."""
+    hashes = murmur3_32([t.encode("utf-8") for t in terms]).astype(np.int64)
+    return np.mod(hashes, num_features).astype(np.int32)
+
+
+@pandas_udf(IntegerType())
+def _bucket_udf(terms: pd.Series, num_features: pd.Series) -> pd.Series:
+    n = int(num_features.iloc[0]) if len(num_features) else 1
+    mask = terms.notna()
+    out = pd.Series(np.full(len(terms), -1, dtype=np.int32), index=terms.index)
+    if mask.any():
+        out[mask] = bucket_of(terms[mask].tolist(), n)
+    return out.where(mask, None).astype("Int32")
+
+
+def term_bucket(term: str | Column, num_features: int) -> Column:
+    """Bucket column of a string term column; NULL terms give NULL."""
+    if num_features <= 0:
+        raise ValueError("num_features must be positive")
+    c = F.col(term) if isinstance(term, str) else term
+    return _bucket_udf(c, F.lit(int(num_features)))
