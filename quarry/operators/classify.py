@@ -49,10 +49,11 @@ def fit_per_label(train: DataFrame, labels: Sequence[str] = LABELS, features_col
     labels = list(labels)
     workers = max(1, min(parallelism or len(labels), len(labels)))
 
-    @inheritable_thread_target
     def fit(label: str) -> LogisticRegressionModel:
         return logistic(label, features_col).fit(train)
 
+    fit = inheritable_thread_target(train.sparkSession)(fit)
+
     with ThreadPoolExecutor(max_workers=workers) as pool:
         models = list(pool.map(fit, labels))
     return dict(zip(labels, models))
