@@ -66,10 +66,13 @@ def with_comment_split(df: DataFrame) -> DataFrame:
 
 
 def distinct_comments(df: DataFrame) -> DataFrame:
-    """One row per comment id with its number of copies (reduced map-side, so a hot copy group is cheap)."""
-    return df.groupBy("comment_id").agg(
-        F.first("comment_text").alias("comment_text"), F.count(F.lit(1)).alias("copies")
-    )
+    """One row per comment with its number of copies.
+
+    Copies are identical rows, so grouping on (id, text) gives one row per id;
+    it is a hash aggregate (text as a key, a count as the buffer) reduced
+    map-side, so a comment repeated in a third of the rows costs one row per task.
+    """
+    return df.groupBy("comment_id", "comment_text").agg(F.count(F.lit(1)).alias("copies"))
 
 
 # ------------------------------------------------------------------ preparation
@@ -123,7 +126,9 @@ def hashed_term_counts(spark: SparkSession, tables_dir: str, num_features: int =
 def tfidf_features(spark: SparkSession, tables_dir: str, num_features: int = DEFAULT_BUCKETS) -> DataFrame:
     """TF-IDF per comment and bucket; document frequencies come from training rows only."""
     docs = with_words(with_comment_split(distinct_comments(user_comments(spark, tables_dir))))
-    counts = term_counts(docs, ["comment_id", "split", "copies"], num_features=num_features)
+    # the counts feed both the weights and the document frequencies: store them once
+    counts = materialize(term_counts(docs, ["comment_id", "split", "copies"], num_features=num_features),
+                         fresh_path(spark, "term-counts"))
     is_train = F.col("split") == "train"
     df_b, m = document_frequencies(counts, docs, is_train)
     return tfidf_rows(counts, df_b, m).select("comment_id", "split", "bucket", "weight")

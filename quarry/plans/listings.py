@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.prices import is_valid_price
 from quarry.operators.moments import (
     count_mean,
     count_mean_variance,
@@ -85,8 +84,9 @@ def price_moments_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merged_price_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-file summaries merged into global moments without revisiting rows."""
-    return merge_moments(price_moments_by_file(spark, tables_dir))
+    """Per-file summaries, stored once, merged into global moments without revisiting rows."""
+    summaries = materialize(price_moments_by_file(spark, tables_dir), fresh_path(spark, "price-summaries"))
+    return merge_moments(summaries)
 
 
 def price_moments_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,9 +131,8 @@ def price_field_records(exports: DataFrame, file_col: str = "file_path") -> Data
 
 def price_mean_job(exports: DataFrame, out_path: str, file_col: str = "file_path") -> DataFrame:
     """Valid prices -> one ``(n, mean)`` summary per file -> merged -> one tab-separated line at ``out_path``."""
-    per_file = count_mean_by(exports, file_col)
-    result = merge_means(per_file)
-    return _write_and_return(result, out_path)
+    per_file = materialize(count_mean_by(exports, file_col), out_path + "/summaries")
+    return _write_and_return(merge_means(per_file), out_path)
 
 
 def count_mean_by(exports: DataFrame, file_col: str) -> DataFrame:
@@ -144,13 +143,16 @@ def count_mean_by(exports: DataFrame, file_col: str) -> DataFrame:
 
 
 def price_variance_job(exports: DataFrame, out_path: str, file_col: str = "file_path") -> DataFrame:
-    """Valid prices -> one ``(n, mean, variance)`` summary per file -> merged -> one tab-separated line."""
-    result = merge_moments(file_summaries(exports, file_col))
-    return _write_and_return(result, out_path)
+    """Valid prices -> one ``(n, mean, variance)`` summary per file -> merged -> one tab-separated line.
+
+    The summaries are stored once, so the merge (which needs the grand mean
+    first) reads the small summary table twice instead of the exports.
+    """
+    per_file = materialize(file_summaries(exports, file_col), out_path + "/summaries")
+    return _write_and_return(merge_moments(per_file), out_path)
 
 
 def _write_and_return(result: DataFrame, out_path: str) -> DataFrame:
-    spark = result.sparkSession
     table = materialize(result, out_path + "/table")
     write_tsv_result(table, out_path + "/result")
     return table
