@@ -116,14 +116,18 @@ Featurizer = Callable[[int, DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
 
 
 def sweep(spark: SparkSession, train: DataFrame, evaluation: DataFrame, labels: Sequence[str],
-          sizes: Sequence[int], featurize: Featurizer) -> DataFrame:
+          sizes: Sequence[int], featurize: Featurizer, sizes_at_once: int = 2) -> DataFrame:
     """Held-out ``(size, label, auc_hard, auc)`` for every feature size and label.
 
-    For each size the featurised training and evaluation sets are cached once,
-    all labels are fitted on them, and the caches are released.
+    Up to ``sizes_at_once`` feature sizes are in flight together: for each,
+    the featurised training and evaluation sets are cached once, every label's
+    classifier is fitted on them concurrently, and the caches are released
+    when that size is done.  Optimiser iterations are short jobs, so running
+    several fits at once keeps the executors busy.
     """
-    rows = []
-    for size in sizes:
+    labels = list(labels)
+
+    def one_size(size: int) -> list[tuple[int, str, float | None, float | None]]:
         train_f, eval_f = featurize(size, train, evaluation)
         train_f = train_f.select("features", *labels).persist()
         eval_f = eval_f.select("features", *labels).persist()
@@ -131,10 +135,15 @@ def sweep(spark: SparkSession, train: DataFrame, evaluation: DataFrame, labels:
             models = fit_per_label(train_f, labels)
             scored = predict_per_label(models, eval_f).persist()
             try:
-                rows += [(int(size), l, h, s) for l, h, s in evaluate(scored, labels)]
+                return [(int(size), l, h, s) for l, h, s in evaluate(scored, labels)]
             finally:
                 scored.unpersist()
         finally:
             train_f.unpersist()
             eval_f.unpersist()
+
+    worker = inheritable_thread_target(spark)(one_size)
+    with ThreadPoolExecutor(max_workers=max(1, min(sizes_at_once, len(sizes)))) as pool:
+        results = list(pool.map(worker, list(sizes)))
+    rows = [row for part in results for row in part]
     return spark.createDataFrame(rows, "size int, label string, auc_hard double, auc double")

@@ -106,10 +106,9 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = valid_prices(listings(spark, tables_dir).select("price"))
     probs = list(QUANTILE_PROBS)
     q = df.agg(F.percentile_approx("price_value", probs, QUANTILE_ACCURACY).alias("q"))
-    pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"), F.col("q").alias("value"))
-    return q.select(F.explode(pairs).alias("z")).select(
-        F.col("z.p").alias("p"), F.col("z.value").cast("double").alias("value")
-    )
+    # one row per probability even when there is no valid price (then the value is NULL)
+    exploded = q.select(F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("i", "p"), "q")
+    return exploded.select("p", F.get(F.col("q"), F.col("i")).cast("double").alias("value"))
 
 
 # ---------------------------------------------------------------- export-file jobs

@@ -107,6 +107,13 @@ def test_quantiles_are_actual_values_within_rank_tolerance(spark, odd_dir):
         assert min(abs(r - p * n) for r in ranks) <= 0.001 * n + 1
 
 
+def test_quantiles_of_no_valid_price_are_null(spark, tmp_path):
+    df = spark.createDataFrame([("f", "1", "x")], "src_file string, id string, price string")
+    df.write.parquet(str(tmp_path / "listings.parquet"))
+    got = sorted((r["p"], r["value"]) for r in L.approx_price_quantiles(spark, str(tmp_path)).collect())
+    assert got == [(0.5, None), (0.9, None), (0.99, None)]
+
+
 def test_price_mean_job_writes_one_result_line(spark, odd_dir, tmp_path):
     exports = L.listings(spark, odd_dir).select(*L.LISTING_FIELDS, "src_file")
     out = str(tmp_path / "job")
