@@ -156,6 +156,34 @@ def tag_counts_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.groupBy("country_mb", "tag").agg(F.count(F.lit(1)).alias("tag_count"))
 
 
+def tag_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tags that differ only by letter case, with the occurrences of each spelling.
+
+    Tag queries compare tags exactly, so ``rock`` and ``Rock`` are counted
+    apart; this lists every spelling of a lower-cased tag that has more than
+    one spelling.
+    """
+    counts = tag_occurrence_counts(spark, tables_dir).where(F.col("tag").isNotNull())
+    keyed = counts.withColumn("tag_key", F.lower("tag"))
+    spellings = keyed.groupBy("tag_key").agg(F.count(F.lit(1)).alias("spellings")).where(F.col("spellings") > 1)
+    return keyed.join(spellings, on="tag_key", how="inner").select("tag_key", "tag", "tag_count", "spellings")
+
+
+def artist_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artist ids carried by rows that are not exact copies of each other, with row and version counts.
+
+    Exact copies (a file loaded twice) are harmless for the tag queries; ids
+    with differing rows need an upsert rule.
+    """
+    df = artists(spark, tables_dir).select(*ARTIST_COLUMNS)
+    versions = df.groupBy(*ARTIST_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    return (
+        versions.groupBy("mdid")
+        .agg(F.count(F.lit(1)).alias("versions"), F.sum("_copies").alias("rows"))
+        .where(F.col("versions") > 1)
+    )
+
+
 # ---------------------------------------------------------------- export lines
 
 def artist_dump_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,6 +309,18 @@ ARTIST_PREVIEW_SQL = "SELECT * FROM artists ORDER BY mdid LIMIT 50"
 
 TAG_COUNTS_BY_COUNTRY_SQL = f"SELECT country_mb, tag, count(*) AS tag_count FROM {_TAG_ROWS} GROUP BY country_mb, tag"
 
+TAG_CASE_VARIANTS_SQL = f"""
+WITH c AS (SELECT tag, count(*) AS tag_count FROM {_TAG_ROWS} WHERE tag IS NOT NULL GROUP BY tag),
+k AS (SELECT lower(tag) AS tag_key, tag, tag_count FROM c),
+s AS (SELECT tag_key, count(*) AS spellings FROM k GROUP BY tag_key HAVING count(*) > 1)
+SELECT k.tag_key, k.tag, k.tag_count, s.spellings FROM k JOIN s USING (tag_key)
+"""
+
+ARTIST_ID_CONFLICTS_SQL = """
+WITH v AS (SELECT *, count(*) AS copies FROM artists GROUP BY ALL)
+SELECT mdid, count(*) AS versions, sum(copies) AS rows FROM v GROUP BY mdid HAVING count(*) > 1
+"""
+
 _FIELD = "CASE WHEN f[{i}] = '\\N' THEN NULL ELSE f[{i}] END"
 
 

@@ -111,6 +111,35 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exploded.select("p", F.get(F.col("q"), F.col("i")).cast("double").alias("value"))
 
 
+#: Reasons a price is rejected, tested in this order; the first match names the row's reason.
+REJECT_REASONS = [
+    ("missing", None),
+    ("blank", r"\A\z"),
+    ("header", r"\Aprice\z"),
+    ("signed", r"\A[-+][0-9]+([.][0-9]+)?\z"),
+    ("decimal", r"\A[0-9]+[.][0-9]+\z"),
+    ("padded", r"\A[ \t]+[0-9]+[ \t]*\z|\A[0-9]+[ \t]+\z"),
+    ("currency", r"\A[$€£][0-9]"),
+    ("separator", r"\A[0-9]{1,3}(,[0-9]{3})+\z"),
+    ("non_ascii_digit", r"\A[\p{Nd}]+\z"),
+]
+
+
+def reject_reason(price: str = "price") -> F.Column:
+    """Name of the first rule a rejected price breaks, ``other`` when none applies."""
+    c = F.col(price)
+    expr = F.when(c.isNull(), F.lit("missing"))
+    for name, pattern in REJECT_REASONS[1:]:
+        expr = expr.when(c.rlike(pattern), F.lit(name))
+    return expr.otherwise(F.lit("other"))
+
+
+def listing_reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected price rows per export file and reason, to see why rows are quarantined."""
+    rejects = listing_price_reject_rows(listings(spark, tables_dir))
+    return rejects.groupBy("src_file", reject_reason().alias("reason")).agg(F.count(F.lit(1)).alias("rows"))
+
+
 # ---------------------------------------------------------------- export-file jobs
 
 def read_listing_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -225,3 +254,20 @@ GROUP BY host_id
 """
 
 LISTING_PRICE_FIELD_SQL = "SELECT src_file, id, price FROM listings"
+
+LISTING_REJECT_REASONS_SQL = """
+SELECT src_file,
+       CASE WHEN price IS NULL THEN 'missing'
+            WHEN price = '' THEN 'blank'
+            WHEN price = 'price' THEN 'header'
+            WHEN regexp_full_match(price, '[-+][0-9]+([.][0-9]+)?') THEN 'signed'
+            WHEN regexp_full_match(price, '[0-9]+[.][0-9]+') THEN 'decimal'
+            WHEN regexp_full_match(price, '[ \t]+[0-9]+[ \t]*') OR regexp_full_match(price, '[0-9]+[ \t]+') THEN 'padded'
+            WHEN regexp_matches(price, '^[$€£][0-9]') THEN 'currency'
+            WHEN regexp_full_match(price, '[0-9]{1,3}(,[0-9]{3})+') THEN 'separator'
+            WHEN regexp_full_match(price, '\\p{Nd}+') THEN 'non_ascii_digit'
+            ELSE 'other' END AS reason,
+       count(*) AS rows
+FROM listings WHERE price IS NULL OR NOT regexp_full_match(price, '[0-9]+')
+GROUP BY ALL
+"""

@@ -102,6 +102,8 @@ def test_pair_counts_multiply_repeats(spark):
     ("tag_counts_by_country", A.TAG_COUNTS_BY_COUNTRY_SQL),
     ("artist_dump_parse", A.ARTIST_DUMP_PARSE_SQL),
     ("artist_upsert_merge", A.ARTIST_UPSERT_MERGE_SQL),
+    ("tag_case_variants", A.TAG_CASE_VARIANTS_SQL),
+    ("artist_id_conflicts", A.ARTIST_ID_CONFLICTS_SQL),
 ])
 def test_artist_queries_match_sql(spark, odd_dir, name, sql):
     assert_same_rows(getattr(A, name)(spark, odd_dir), duck_for(odd_dir), sql)
