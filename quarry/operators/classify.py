@@ -38,16 +38,46 @@ def logistic(label: str, features_col: str = "features", prefix: str | None = No
     )
 
 
+#: Driver heap share that concurrent fits may use, and the bytes one fit keeps per feature
+#: (coefficients, gradient, optimiser history and broadcast copies), plus a fixed overhead.
+FIT_HEAP_SHARE = 0.25
+FIT_BYTES_PER_FEATURE = 8 * 64
+FIT_OVERHEAD_BYTES = 16 * 1024 * 1024
+
+
+def fit_slots(spark: SparkSession, num_features: int) -> int:
+    """How many logistic fits of ``num_features`` features the driver heap holds at once."""
+    heap = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    per_fit = num_features * FIT_BYTES_PER_FEATURE + FIT_OVERHEAD_BYTES
+    return max(1, int(heap * FIT_HEAP_SHARE // per_fit))
+
+
+def feature_width(df: DataFrame, features_col: str = "features") -> int:
+    """Width of a vector column from its ML attribute metadata (0 when absent)."""
+    meta = df.schema[features_col].metadata.get("ml_attr", {})
+    return int(meta.get("num_attrs", 0))
+
+
+def cache_for_fitting(df: DataFrame) -> DataFrame:
+    """Cache a set that every optimiser pass reads."""
+    return df.persist()
+
+
 def fit_per_label(train: DataFrame, labels: Sequence[str] = LABELS, features_col: str = "features",
-                  parallelism: int | None = None) -> dict[str, LogisticRegressionModel]:
+                  parallelism: int | None = None, num_features: int | None = None) -> dict[str, LogisticRegressionModel]:
     """One fitted classifier per label column.
 
-    The fits are independent, so they are submitted from ``parallelism``
-    threads at once (all labels by default): each optimiser iteration is a
-    small job, and concurrent jobs keep the cluster busy.
+    The fits are independent, so several are submitted from threads at once:
+    each optimiser iteration is a short job, and concurrent jobs keep the
+    executors busy.  Unless ``parallelism`` is given, the number of concurrent
+    fits is what the driver heap holds for vectors of ``num_features``
+    (each fit keeps its optimiser state on the driver).
     """
     labels = list(labels)
-    workers = max(1, min(parallelism or len(labels), len(labels)))
+    if parallelism is None:
+        width = num_features or feature_width(train, features_col) or 1 << 18
+        parallelism = fit_slots(train.sparkSession, width)
+    workers = max(1, min(parallelism, len(labels)))
 
     def fit(label: str) -> LogisticRegressionModel:
         return logistic(label, features_col).fit(train)
@@ -116,23 +146,23 @@ Featurizer = Callable[[int, DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
 
 
 def sweep(spark: SparkSession, train: DataFrame, evaluation: DataFrame, labels: Sequence[str],
-          sizes: Sequence[int], featurize: Featurizer, sizes_at_once: int = 2) -> DataFrame:
+          sizes: Sequence[int], featurize: Featurizer, sizes_at_once: int = 1) -> DataFrame:
     """Held-out ``(size, label, auc_hard, auc)`` for every feature size and label.
 
-    Up to ``sizes_at_once`` feature sizes are in flight together: for each,
-    the featurised training and evaluation sets are cached once, every label's
-    classifier is fitted on them concurrently, and the caches are released
-    when that size is done.  Optimiser iterations are short jobs, so running
-    several fits at once keeps the executors busy.
+    For each feature size the featurised training and evaluation sets are
+    cached once, the labels' classifiers are fitted on them concurrently (as
+    many at once as the driver heap allows for that size), and the caches are
+    released when the size is done.  ``sizes_at_once > 1`` overlaps sizes too,
+    at the cost of caching several featurised sets together.
     """
     labels = list(labels)
 
     def one_size(size: int) -> list[tuple[int, str, float | None, float | None]]:
         train_f, eval_f = featurize(size, train, evaluation)
-        train_f = train_f.select("features", *labels).persist()
-        eval_f = eval_f.select("features", *labels).persist()
+        train_f = cache_for_fitting(train_f.select("features", *labels))
+        eval_f = cache_for_fitting(eval_f.select("features", *labels))
         try:
-            models = fit_per_label(train_f, labels)
+            models = fit_per_label(train_f, labels, num_features=int(size))
             scored = predict_per_label(models, eval_f).persist()
             try:
                 return [(int(size), l, h, s) for l, h, s in evaluate(scored, labels)]

@@ -18,6 +18,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ from quarry.operators.regression import (
     r2_at,
     scaled_columns,
 )
-from quarry.operators.stages import GDLinearRegression, VectorStandardScaler
+from quarry.operators.stages import GDLinearRegression, VectorStandardScaler, VectorStandardScalerModel
 from quarry.session import fresh_path
 from quarry.sources.csv import read_csv_with_header, tsv_named_scan, write_csv_with_header
 from quarry.sources.sinks import write_predictions, write_tsv_result
@@ -331,12 +332,31 @@ def scaler_regression_chain() -> Pipeline:
     ])
 
 
-def scaler_regression_model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save and reload the unfitted chain, fit it, save and reload the fitted chain, predict with the copy."""
+def assembled_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = usable_runs(spark, tables_dir)
-    data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows).select(
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows).select(
         "run_id", "features", LABEL
     )
+
+
+def scaler_regression_fit_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the standardise-then-regress chain and predict every usable run (no saving)."""
+    data = assembled_runs(spark, tables_dir)
+    return scaler_regression_chain().fit(data).transform(data).select("run_id", "prediction")
+
+
+def scaler_model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the vector scaler, save it, reload it and standardise every usable run with the copy."""
+    data = assembled_runs(spark, tables_dir)
+    path = fresh_path(spark, "scaler-model")
+    VectorStandardScaler(inputCol="features", outputCol="scaled").fit(data).save(path)
+    model = VectorStandardScalerModel.load(path)
+    return model.transform(data).select("run_id", vector_to_array("scaled").alias("features"))
+
+
+def scaler_regression_model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save and reload the unfitted chain, fit it, save and reload the fitted chain, predict with the copy."""
+    data = assembled_runs(spark, tables_dir)
     out = fresh_path(spark, "scaler-regression")
     scaler_regression_chain().save(f"{out}/unfitted")
     chain = Pipeline.load(f"{out}/unfitted")

@@ -139,6 +139,25 @@ def artists_with_tag(spark: SparkSession, tables_dir: str, tag: str = PAIR_FIRST
     return ids_with_tag(artists(spark, tables_dir), "mdid", TAGS, tag)
 
 
+def tag_rows_equal(spark: SparkSession, tables_dir: str, tag: str = PAIR_FIRST) -> DataFrame:
+    """Tag occurrences equal to ``tag`` (exact, case-sensitive, after trimming spaces)."""
+    return artist_tag_rows(spark, tables_dir).where(F.col("tag") == tag)
+
+
+def composer_classical_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per ``Classical`` occurrence on an artist that also carries ``composer`` somewhere."""
+    df = artists(spark, tables_dir)
+    occ = explode_tags(df, TAGS, keep=["mdid"]).where(F.col("tag") == PAIR_SECOND)
+    return occ.join(ids_with_tag(df, "mdid", TAGS, PAIR_FIRST), on="mdid", how="left_semi")
+
+
+def composer_classical_result_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Query 4 written as tab-separated text, read back line by line."""
+    out = _result_dir(spark, "composer-classical-lines")
+    write_tsv_result(composer_classical_result(artists(spark, tables_dir)), out)
+    return spark.read.text(out)
+
+
 def tag_pair_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pair_matches(
         artists(spark, tables_dir), "mdid", TAGS, PAIR_FIRST, PAIR_SECOND,
@@ -289,6 +308,13 @@ SELECT mdid, artist_lastfm, listeners_lastfm, tag FROM t WHERE tag IN (SELECT ta
 
 ARTISTS_WITH_TAG_SQL = f"SELECT DISTINCT mdid FROM {_TAG_ROWS} WHERE tag = 'composer'"
 
+TAG_ROWS_EQUAL_SQL = f"SELECT mdid, artist_lastfm, listeners_lastfm, tag FROM {_TAG_ROWS} WHERE tag = 'composer'"
+
+COMPOSER_CLASSICAL_OCCURRENCES_SQL = f"""
+WITH t AS {_TAG_ROWS}
+SELECT mdid, tag FROM t WHERE tag = 'Classical' AND mdid IN (SELECT mdid FROM t WHERE tag = 'composer')
+"""
+
 TAG_PAIR_MATCHES_SQL = f"""
 WITH t AS {_TAG_ROWS},
 a AS (SELECT DISTINCT mdid FROM t WHERE tag = 'composer'),

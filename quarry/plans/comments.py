@@ -12,19 +12,21 @@ a comment on the same side.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import HashingTF, IDF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from quarry.functions.draws import split_label
 from quarry.operators.classify import (
     LABELS,
-    evaluate,
+    cache_for_fitting,
     fit_per_label,
     hard_auc,
-    logistic,
     long_predictions,
     predict_per_label,
     sweep,
@@ -197,10 +199,16 @@ def toxic_word2vec_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxic_featurizer_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both extractors per label at equal sizes (10 to 50) and on each one's own size grid."""
     comments = user_comments(spark, tables_dir)
-    w2v = word2vec_sweep(comments).withColumn("extractor", F.lit("word2vec"))
     sizes = sorted(set(TFIDF_SIZES) | set(WORD2VEC_SIZES))
-    tfidf = tfidf_sweep(comments, sizes).withColumn("extractor", F.lit("tfidf"))
-    table = w2v.unionByName(tfidf).select("extractor", "size", "label", "auc_hard", "auc")
+    # the two sweeps are independent: run them side by side
+    jobs = [lambda: word2vec_sweep(comments), lambda: tfidf_sweep(comments, sizes)]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        w2v, tfidf = pool.map(lambda job: inheritable_thread_target(spark)(job)(), jobs)
+    table = (
+        w2v.withColumn("extractor", F.lit("word2vec"))
+        .unionByName(tfidf.withColumn("extractor", F.lit("tfidf")))
+        .select("extractor", "size", "label", "auc_hard", "auc")
+    )
     return materialize(table, fresh_path(spark, "featurizer-comparison"))
 
 
@@ -212,9 +220,9 @@ def tfidf_train_eval(spark: SparkSession, tables_dir: str, num_features: int = D
 def multilabel_logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One classifier per label on TF-IDF features of the training rows: intercept and coefficients."""
     train_f, _ = tfidf_train_eval(spark, tables_dir)
-    train_f = train_f.select("features", *LABELS).persist()
+    train_f = cache_for_fitting(train_f.select("features", *LABELS))
     try:
-        models = fit_per_label(train_f, LABELS)
+        models = fit_per_label(train_f, LABELS, num_features=DEFAULT_BUCKETS)
     finally:
         train_f.unpersist()
     rows = [
@@ -227,28 +235,39 @@ def multilabel_logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def multilabel_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evaluation comments scored by every label's classifier: probability of 1 and the 0/1 prediction."""
     train_f, eval_f = tfidf_train_eval(spark, tables_dir)
-    train_f = train_f.select("features", *LABELS).persist()
+    train_f = cache_for_fitting(train_f.select("features", *LABELS))
     try:
-        models = fit_per_label(train_f, LABELS)
+        models = fit_per_label(train_f, LABELS, num_features=DEFAULT_BUCKETS)
     finally:
         train_f.unpersist()
     return long_predictions(predict_per_label(models, eval_f), LABELS, "comment_id")
 
 
-def scoring_pipeline(num_features: int = DEFAULT_BUCKETS) -> Pipeline:
-    """Text preparation, TF-IDF and one classifier per label as one saveable pipeline."""
-    stages = prep_stages("comment_text", "words") + [
+def featurizing_pipeline(num_features: int = DEFAULT_BUCKETS) -> Pipeline:
+    """Text preparation and TF-IDF as one pipeline."""
+    return Pipeline(stages=prep_stages("comment_text", "words") + [
         HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features"),
-    ]
-    stages += [logistic(l) for l in LABELS]
-    return Pipeline(stages=stages)
+    ])
+
 
+def train_scoring_model(comments: DataFrame, path: str, num_features: int = DEFAULT_BUCKETS) -> PipelineModel:
+    """Fit text preparation, TF-IDF and one classifier per label on the training split; save one model.
 
-def train_scoring_model(comments: DataFrame, path: str) -> None:
-    """Fit the scoring pipeline on the training split and save it at ``path``."""
+    The featurised training set is cached once and the per-label classifiers
+    are fitted concurrently; the saved ``PipelineModel`` chains all stages, so
+    it scores raw comment rows, in batches or streams.
+    """
     train = with_comment_split(comments).where(F.col("split") == "train")
-    scoring_pipeline().fit(train).save(path)
+    featurizer = featurizing_pipeline(num_features).fit(train)
+    featurized = cache_for_fitting(featurizer.transform(train).select("features", *LABELS))
+    try:
+        models = fit_per_label(featurized, LABELS, num_features=num_features)
+    finally:
+        featurized.unpersist()
+    model = PipelineModel(stages=list(featurizer.stages) + [models[l] for l in LABELS])
+    model.save(path)
+    return model
 
 
 def score_with_model(model: PipelineModel, comments: DataFrame) -> DataFrame:

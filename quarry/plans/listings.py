@@ -89,6 +89,11 @@ def merged_price_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_moments(summaries)
 
 
+def merged_price_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-file ``(n, mean)`` summaries merged into the global count and mean."""
+    return merge_means(count_mean_by(listings(spark, tables_dir), "src_file"))
+
+
 def price_moments_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = valid_prices(listings(spark, tables_dir).select("neighbourhood_group", "room_type", "price"))
     return partial_moments(df, "price_value", ["neighbourhood_group", "room_type"])

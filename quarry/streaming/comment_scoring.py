@@ -9,7 +9,7 @@ from quarry.plans.comments import COMMENT_SCHEMA, score_with_model
 
 
 def stream_scores(spark: SparkSession, model_path: str, source: str, checkpoint: str, sink: str,
-                  files_per_trigger: int = 1) -> DataFrame:
+                  files_per_trigger: int | None = None) -> DataFrame:
     """Score the comment files (Parquet) that have arrived under ``source`` into ``sink``.
 
     The file sink commits each micro-batch in its own log, so with the
@@ -17,7 +17,10 @@ def stream_scores(spark: SparkSession, model_path: str, source: str, checkpoint:
     see a batch twice.
     """
     model = PipelineModel.load(model_path)
-    stream = spark.readStream.schema(COMMENT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    reader = spark.readStream.schema(COMMENT_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    stream = reader.parquet(source)
     query = (
         score_with_model(model, stream)
         .writeStream.format("parquet")

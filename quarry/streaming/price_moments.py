@@ -11,21 +11,17 @@ from quarry.sources.csv import EXACT_CSV_OPTIONS, string_schema
 
 
 def running_price_moments(spark: SparkSession, source: str, checkpoint: str, sink: str,
-                          files_per_trigger: int = 1) -> DataFrame:
+                          files_per_trigger: int | None = None) -> DataFrame:
     """Process the export files that have arrived under ``source`` and return the latest totals.
 
     The global aggregate keeps its partial state (count, mean, M2) in the
     state store; every micro-batch writes the totals so far, keyed by batch id
     (re-running a batch after a failure overwrites the same partition).
     """
-    stream = (
-        spark.readStream.options(**EXACT_CSV_OPTIONS)
-        .option("multiLine", "true")
-        .option("header", "false")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .schema(string_schema(LISTING_FIELDS))
-        .csv(source)
-    )
+    reader = spark.readStream.options(**EXACT_CSV_OPTIONS).option("multiLine", "true").option("header", "false")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    stream = reader.schema(string_schema(LISTING_FIELDS)).csv(source)
     totals = count_mean_variance(valid_prices(stream.select("price")), "price_value")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

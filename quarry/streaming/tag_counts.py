@@ -12,14 +12,17 @@ LINE_SCHEMA = "line_id bigint, file_name string, line_no int, line string"
 
 
 def running_tag_counts(spark: SparkSession, source: str, checkpoint: str, sink: str,
-                       files_per_trigger: int = 1) -> DataFrame:
+                       files_per_trigger: int | None = None) -> DataFrame:
     """Count tag occurrences of the export lines that have arrived under ``source``.
 
     Lines arrive as Parquet files of ``(line_id, file_name, line_no, line)``;
     each file's line 1 is its header.  The per-tag counts live in the state
     store; each micro-batch rewrites the current table of counts.
     """
-    stream = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    reader = spark.readStream.schema(LINE_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    stream = reader.parquet(source)
     tags = explode_tags(parse_export_lines(dump_lines(stream)), "tags_lastfm").where(F.col("tag").isNotNull())
     counts = tag_counts(tags)
 

@@ -4,12 +4,10 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck_for
 from quarry.operators.regression import (
     clipped_descent,
-    descent_per_pass,
     gram_stats,
     loss_at,
     objective_rows,
