@@ -366,7 +366,7 @@ def scaler_regression_model_save_load(spark: SparkSession, tables_dir: str) -> D
     return reloaded.transform(data).select("run_id", "prediction")
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ equivalent SQL
 
 _USABLE = "SELECT * FROM noise_runs WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in MEASURED)
 _DOT = " + ".join(f"({w}) * {c}" for w, c in zip(DEFAULT_WEIGHTS, FEATURES))

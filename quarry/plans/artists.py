@@ -253,7 +253,7 @@ def load_export_files(spark: SparkSession, lines: DataFrame, database: str, tabl
     return spark.table(name)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 _TAG_ROWS = """
 (SELECT mdid, artist_lastfm, listeners_lastfm, country_mb, trim(x, ' ') AS tag

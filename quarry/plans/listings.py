@@ -94,6 +94,30 @@ def merged_price_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_means(count_mean_by(listings(spark, tables_dir), "src_file"))
 
 
+#: Span of valid review dates, inclusive.
+REVIEW_SPAN = ("2015-01-01", "2024-12-31")
+DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+
+def review_month(col: str = "last_review") -> F.Column:
+    """``YYYY-MM`` of a well-formed review date in the span; else ``missing``, ``invalid`` or ``out_of_span``."""
+    text = F.col(col)
+    day = F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
+    lo, hi = (F.lit(d).cast("date") for d in REVIEW_SPAN)
+    return (
+        F.when(text.isNull(), F.lit("missing"))
+        .when(day.isNull(), F.lit("invalid"))
+        .when((day < lo) | (day > hi), F.lit("out_of_span"))
+        .otherwise(F.date_format(day, "yyyy-MM"))
+    )
+
+
+def price_moments_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moments of valid prices per last-review month; unusable dates are grouped by why."""
+    df = valid_prices(listings(spark, tables_dir).select("last_review", "price"))
+    return partial_moments(df.withColumn("review_month", review_month()), "price_value", "review_month")
+
+
 def price_moments_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = valid_prices(listings(spark, tables_dir).select("neighbourhood_group", "room_type", "price"))
     return partial_moments(df, "price_value", ["neighbourhood_group", "room_type"])
@@ -212,7 +236,7 @@ def stored_totals(spark: SparkSession, store_path: str) -> DataFrame:
     return merge_moments(spark.read.parquet(store_path))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 VALID_PRICES_SQL = """
 SELECT src_file, id, price, CAST(price AS DOUBLE) AS price_value
@@ -260,6 +284,20 @@ GROUP BY host_id
 
 LISTING_PRICE_FIELD_SQL = "SELECT src_file, id, price FROM listings"
 
+PRICE_MOMENTS_BY_MONTH_SQL = """
+WITH v AS (
+  SELECT last_review, CAST(price AS DOUBLE) AS price_value,
+         CASE WHEN regexp_full_match(last_review, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN TRY_CAST(last_review AS DATE) END AS day
+  FROM listings WHERE regexp_full_match(price, '[0-9]+'))
+SELECT CASE WHEN last_review IS NULL THEN 'missing'
+            WHEN day IS NULL THEN 'invalid'
+            WHEN day < DATE '2015-01-01' OR day > DATE '2024-12-31' THEN 'out_of_span'
+            ELSE strftime(day, '%Y-%m') END AS review_month,
+       count(price_value) AS n, avg(price_value) AS mean, var_pop(price_value) AS variance
+FROM v GROUP BY 1
+"""
+
 LISTING_REJECT_REASONS_SQL = """
 SELECT src_file,
        CASE WHEN price IS NULL THEN 'missing'

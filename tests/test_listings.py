@@ -75,6 +75,7 @@ def test_merge_ignores_order_and_partitioning(spark):
 @pytest.mark.parametrize("name", [
     "valid_listing_prices", "price_count_mean", "price_count_mean_variance", "price_moments_by_file",
     "merged_price_moments", "price_moments_by_district", "price_moments_by_host", "listing_reject_reasons",
+    "price_moments_by_month",
 ])
 def test_listing_queries_match_sql(spark, odd_dir, name):
     sql = {
@@ -86,6 +87,7 @@ def test_listing_queries_match_sql(spark, odd_dir, name):
         "price_moments_by_district": L.PRICE_MOMENTS_BY_DISTRICT_SQL,
         "price_moments_by_host": L.PRICE_MOMENTS_BY_HOST_SQL,
         "listing_reject_reasons": L.LISTING_REJECT_REASONS_SQL,
+        "price_moments_by_month": L.PRICE_MOMENTS_BY_MONTH_SQL,
     }[name]
     assert_same_rows(getattr(L, name)(spark, odd_dir), duck_for(odd_dir), sql)
 
@@ -108,6 +110,15 @@ def test_quantiles_are_actual_values_within_rank_tolerance(spark, odd_dir):
         assert min(abs(r - p * n) for r in ranks) <= 0.001 * n + 1
 
 
+def test_review_month_groups_unusable_dates(spark):
+    # review dates made up for the test: well-formed, malformed and out of span
+    rows = [("2019-12-31",), ("31/12/2019",), ("2019/12/31",), ("2031-02-30",), ("1970-01-01",),
+            (" 2019-01-01",), (None,), ("2015-01-01",)]
+    df = spark.createDataFrame(rows, "last_review string")
+    got = [r[0] for r in df.select(L.review_month()).collect()]
+    assert got == ["2019-12", "invalid", "invalid", "invalid", "out_of_span", "invalid", "missing", "2015-01"]
+
+
 def test_quantiles_of_no_valid_price_are_null(spark, tmp_path):
     df = spark.createDataFrame([("f", "1", "x")], "src_file string, id string, price string")
     df.write.parquet(str(tmp_path / "listings.parquet"))
