@@ -154,3 +154,15 @@ def test_word2vec_vocabulary_counts_training_words(spark, small_dir):
     docs = with_words(C.with_comment_split(C.user_comments(spark, small_dir))).where(F.col("split") == "train").collect()
     counts = Counter(w for d in docs for w in d["words"])
     assert vocab == {w: c for w, c in counts.items() if c >= 5}
+
+
+def test_pipeline_preparation_equals_column_preparation(spark):
+    from pyspark.ml import Pipeline
+
+    from quarry.operators.text import prep_stages
+
+    df = _comments(spark, TEXTS + [("c8", "It's   the BEST, isn't it?")])
+    model = Pipeline(stages=prep_stages("comment_text", "words")).fit(df)
+    via_stages = {r["comment_id"]: r["words"] for r in model.transform(df).collect()}
+    via_columns = {r["comment_id"]: r["words"] for r in with_words(df).collect()}
+    assert via_stages == via_columns
