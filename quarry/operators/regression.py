@@ -268,6 +268,38 @@ def descent_per_pass(df: DataFrame, features: Sequence[str], label: str, loss: s
     return w
 
 
+def descent_per_pass_multi(df: DataFrame, features: Sequence[str], label: str, penalties: Sequence[str],
+                           loss: str = "mae", lr: float = 0.05, steps: int = 22000, coeff: float = 0.05,
+                           start: float = 1.0, clip: bool = True) -> dict[str, np.ndarray]:
+    """:func:`descent_per_pass` for several penalties at once: every step is ONE aggregate.
+
+    The weight vectors of all penalties are literals of the same aggregate, so
+    each step reads the rows once however many penalties are fitted.
+    """
+    check_loss(loss)
+    for pen in penalties:
+        check_penalty(pen)
+    d = len(features)
+    ws = {pen: np.full(d, float(start)) for pen in penalties}
+    x = [F.col(c) for c in features]
+    for _ in range(steps):
+        aggs = []
+        for k, pen in enumerate(penalties):
+            r = dot(features, ws[pen].tolist()) - F.col(label)
+            factor = F.signum(r) if loss == "mae" else r * 2.0
+            aggs += [F.avg(factor * x[j]).alias(f"g{k}_{j}") for j in range(d)]
+        row = df.agg(*aggs).first()
+        for k, pen in enumerate(penalties):
+            g = np.array([row[f"g{k}_{j}"] or 0.0 for j in range(d)])
+            g = g + coeff * penalty_gradient(pen, ws[pen])
+            if clip:
+                norm = float(np.sqrt(g @ g))
+                if norm > 1.0:
+                    g = g / norm
+            ws[pen] = ws[pen] - lr * g
+    return ws
+
+
 def scaled_columns(features: Sequence[str], norms: Sequence[float]) -> list[Column]:
     """Each feature divided by its norm (0.0 for a zero norm), keeping its name."""
     out = []

@@ -28,7 +28,7 @@ from quarry.operators.regression import (
     clipped_descent,
     column_norms,
     complete_rows,
-    descent_per_pass,
+    descent_per_pass_multi,
     gradient_rows,
     gram_stats,
     loss_at,
@@ -226,15 +226,13 @@ def clipped_mse_fit(spark: SparkSession, tables_dir: str, steps: int = CLIPPED_S
 
 
 def clipped_mae_fits(rows: DataFrame, steps: int = CLIPPED_STEPS, penalties=PENALTIES) -> dict[str, np.ndarray]:
-    """Clipped absolute-loss descent per penalty; each step is one pass over the cached, normalised rows."""
+    """Clipped absolute-loss descent for every penalty; each step is one pass over the cached,
+    normalised rows that serves all penalties."""
     norms = column_norms(rows, FEATURES)
     scaled = rows.select(*scaled_columns(FEATURES, norms), LABEL).persist()
     try:
-        return {
-            pen: descent_per_pass(scaled, FEATURES, LABEL, "mae", pen, CLIPPED_RATE, steps,
-                                  PENALTY_COEFF, CLIPPED_START)
-            for pen in penalties
-        }
+        return descent_per_pass_multi(scaled, FEATURES, LABEL, list(penalties), "mae", CLIPPED_RATE, steps,
+                                      PENALTY_COEFF, CLIPPED_START)
     finally:
         scaled.unpersist()
 

@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck_for
 from quarry.operators.regression import (
     clipped_descent,
+    descent_per_pass,
     gram_stats,
     loss_at,
     objective_rows,
@@ -118,9 +120,14 @@ def test_statistics_descent_equals_row_by_row_descent(spark, small_dir, penalty)
 def test_absolute_loss_descent_per_pass(spark, small_dir):
     X, y = _numpy_rows(spark, small_dir)
     norms = np.sqrt((X * X).sum(axis=0))
-    expected = _direct_descent(X / norms, y, "mae", "l1", 0.05, 5, 0.05, 1.0)
-    fits = R.clipped_mae_fits(R.usable_runs(spark, small_dir), steps=5, penalties=["l1"])
-    assert fits["l1"] == pytest.approx(expected, abs=1e-9)
+    fits = R.clipped_mae_fits(R.usable_runs(spark, small_dir), steps=5)
+    for penalty in ["l1", "l2", "no_reg"]:
+        expected = _direct_descent(X / norms, y, "mae", penalty, 0.05, 5, 0.05, 1.0)
+        assert fits[penalty] == pytest.approx(expected, abs=1e-9)
+    single = descent_per_pass(R.usable_runs(spark, small_dir).select(
+        *[(F.col(c) / float(s)).alias(c) for c, s in zip(R.FEATURES, norms)], R.LABEL), R.FEATURES, R.LABEL,
+        "mae", "l2", steps=3)
+    assert single == pytest.approx(_direct_descent(X / norms, y, "mae", "l2", 0.05, 3, 0.05, 1.0), abs=1e-9)
 
 
 def test_history_loss_before_update_and_r2_after(spark, small_dir):
