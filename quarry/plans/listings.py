@@ -130,6 +130,25 @@ def price_moments_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     return partial_moments(df, "price_value", "host_id")
 
 
+def listing_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file: records, distinct records, exact repeats, and ids carried by differing records.
+
+    Every price statistic counts repeated records each time; this shows how
+    much of a file is repeats and how many ids were reused with other values.
+    """
+    df = listings(spark, tables_dir).select(*LISTING_FIELDS, "src_file")
+    versions = df.groupBy("src_file", *LISTING_FIELDS).agg(F.count(F.lit(1)).alias("_copies"))
+    per_id = versions.groupBy("src_file", "id").agg(
+        F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_rows")
+    )
+    return per_id.groupBy("src_file").agg(
+        F.sum("_rows").alias("records"),
+        F.sum("_versions").alias("distinct_records"),
+        (F.sum("_rows") - F.sum("_versions")).alias("repeated_records"),
+        F.count(F.when(F.col("_versions") > 1, True)).alias("reused_ids"),
+    )
+
+
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of valid prices in one pass (GK sketches merged across tasks)."""
     df = valid_prices(listings(spark, tables_dir).select("price"))
@@ -284,6 +303,15 @@ GROUP BY host_id
 
 LISTING_PRICE_FIELD_SQL = "SELECT src_file, id, price FROM listings"
 
+LISTING_DUPLICATE_RECORDS_SQL = """
+WITH v AS (SELECT *, count(*) AS copies FROM listings GROUP BY ALL),
+i AS (SELECT src_file, id, count(*) AS versions, sum(copies) AS rows FROM v GROUP BY src_file, id)
+SELECT src_file, CAST(sum(rows) AS BIGINT) AS records, CAST(sum(versions) AS BIGINT) AS distinct_records,
+       CAST(sum(rows) - sum(versions) AS BIGINT) AS repeated_records,
+       count(*) FILTER (WHERE versions > 1) AS reused_ids
+FROM i GROUP BY src_file
+"""
+
 PRICE_MOMENTS_BY_MONTH_SQL = """
 WITH v AS (
   SELECT last_review, CAST(price AS DOUBLE) AS price_value,

@@ -75,7 +75,7 @@ def test_merge_ignores_order_and_partitioning(spark):
 @pytest.mark.parametrize("name", [
     "valid_listing_prices", "price_count_mean", "price_count_mean_variance", "price_moments_by_file",
     "merged_price_moments", "price_moments_by_district", "price_moments_by_host", "listing_reject_reasons",
-    "price_moments_by_month",
+    "price_moments_by_month", "listing_duplicate_records",
 ])
 def test_listing_queries_match_sql(spark, odd_dir, name):
     sql = {
@@ -88,6 +88,7 @@ def test_listing_queries_match_sql(spark, odd_dir, name):
         "price_moments_by_host": L.PRICE_MOMENTS_BY_HOST_SQL,
         "listing_reject_reasons": L.LISTING_REJECT_REASONS_SQL,
         "price_moments_by_month": L.PRICE_MOMENTS_BY_MONTH_SQL,
+        "listing_duplicate_records": L.LISTING_DUPLICATE_RECORDS_SQL,
     }[name]
     assert_same_rows(getattr(L, name)(spark, odd_dir), duck_for(odd_dir), sql)
 
