@@ -60,21 +60,51 @@ def rows_in_top_tags(tag_rows: DataFrame, top: DataFrame, tag_col: str = "tag")
     return tag_rows.join(F.broadcast(top.select(tag_col)), on=tag_col, how="left_semi").select(*tag_rows.columns)
 
 
-def value_ranks(rows: DataFrame, group_col: str, metric: str) -> DataFrame:
+#: Width of the value bins that split one group's distinct values across tasks.
+RANK_BIN_WIDTH = 1024
+
+
+def value_ranks(rows: DataFrame, group_col: str, metric: str, bin_width: int = RANK_BIN_WIDTH) -> DataFrame:
     """Rank of every distinct ``(group, metric)`` value: 1 + rows of the group with a strictly greater metric.
 
-    NULL metrics rank after all numbers and tie with each other.  Works on the
-    counts per distinct value, so a hot group is a few value rows, not its
-    whole row set.
+    NULL metrics rank after all numbers and tie with each other.  The rank is
+    a suffix sum of per-value row counts, computed in two exact levels so no
+    task holds a whole hot group: values fall into bins of ``bin_width``; one
+    window sums whole bins above a value's bin (one row per bin), another sums
+    the values above it inside its own bin (at most ``bin_width`` values per
+    task).
     """
-    per_value = rows.groupBy(group_col, metric).agg(F.count(F.lit(1)).alias("_rows"))
-    w = Window.partitionBy(group_col).orderBy(F.desc_nulls_last(metric)).rowsBetween(
-        Window.unboundedPreceding, -1
+    per_value = rows.groupBy(group_col, metric).agg(F.count(F.lit(1)).alias("_rows")).withColumn(
+        "_bin", F.floor(F.col(metric) / F.lit(bin_width))
     )
-    return per_value.select(
+    above = Window.unboundedPreceding, -1
+    bins = per_value.groupBy(group_col, "_bin").agg(F.sum("_rows").alias("_bin_rows"))
+    bins = bins.select(
+        group_col,
+        "_bin",
+        F.coalesce(
+            F.sum("_bin_rows").over(
+                Window.partitionBy(group_col).orderBy(F.desc_nulls_last("_bin")).rowsBetween(*above)
+            ),
+            F.lit(0),
+        ).alias("_before_bin"),
+    )
+    within = per_value.select(
         group_col,
         metric,
-        (F.coalesce(F.sum("_rows").over(w), F.lit(0)) + 1).cast("bigint").alias("rank"),
+        "_bin",
+        F.coalesce(
+            F.sum("_rows").over(
+                Window.partitionBy(group_col, "_bin").orderBy(F.desc_nulls_last(metric)).rowsBetween(*above)
+            ),
+            F.lit(0),
+        ).alias("_before_in_bin"),
+    )
+    keys = [within[group_col].eqNullSafe(bins[group_col]), within["_bin"].eqNullSafe(bins["_bin"])]
+    return within.join(bins, on=keys, how="inner").select(
+        within[group_col].alias(group_col),
+        within[metric].alias(metric),
+        (within["_before_in_bin"] + bins["_before_bin"] + 1).cast("bigint").alias("rank"),
     )
 
 

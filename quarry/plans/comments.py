@@ -53,6 +53,8 @@ DEFAULT_BUCKETS = 1024
 TFIDF_SIZES = [4 * 16 ** k for k in range(5)]
 WORD2VEC_SIZES = [10, 20, 30, 40, 50]
 DOC_VECTOR_SIZE = 10
+#: Word-vector training partitions: parallel, but few enough that the averaged updates stay useful.
+MAX_WORD2VEC_PARTITIONS = 64
 COMMENT_SCHEMA = (
     "comment_id string, comment_text string, "
     + ", ".join(f"{l} int" for l in LABELS)
@@ -145,7 +147,7 @@ def word2vec_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word2vec_document_vectors(spark: SparkSession, tables_dir: str, size: int = DOC_VECTOR_SIZE) -> DataFrame:
     """Word vectors learned on training rows, averaged per comment (unknown words count in the divisor)."""
     rows = with_words(with_comment_split(user_comments(spark, tables_dir)))
-    model = word2vec(size, num_partitions=spark.sparkContext.defaultParallelism).fit(
+    model = word2vec(size, num_partitions=word2vec_partitions(spark)).fit(
         rows.where(F.col("split") == "train")
     )
     return model.transform(rows).select("comment_id", "split", vector_to_array("features").alias("vector"))
@@ -159,9 +161,12 @@ def tfidf_featurizer(size: int, train: DataFrame, evaluation: DataFrame):
     return model.transform(train), model.transform(evaluation)
 
 
+def word2vec_partitions(spark: SparkSession) -> int:
+    return max(1, min(spark.sparkContext.defaultParallelism, MAX_WORD2VEC_PARTITIONS))
+
+
 def word2vec_featurizer(size: int, train: DataFrame, evaluation: DataFrame):
-    parts = train.sparkSession.sparkContext.defaultParallelism
-    model = word2vec(size, num_partitions=parts).fit(train)
+    model = word2vec(size, num_partitions=word2vec_partitions(train.sparkSession)).fit(train)
     return model.transform(train), model.transform(evaluation)
 
 

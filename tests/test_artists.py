@@ -58,6 +58,21 @@ def test_rank_ties_share_rank_with_gaps_and_nulls_last(spark):
     assert got == _brute_rank(rows)
 
 
+@pytest.mark.parametrize("bin_width", [1, 3, 1024])
+def test_binned_ranks_equal_brute_force(spark, bin_width):
+    import random
+
+    from quarry.operators.tags import value_ranks
+
+    rng = random.Random(7)
+    rows = [(rng.choice(["a", "b", None]), rng.choice([None, -4, 0, 1, 2, 3, 5, 8, 13, 21])) for _ in range(300)]
+    df = spark.createDataFrame(rows, "tag string, listeners_lastfm int")
+    ranks = {(r["tag"], r["listeners_lastfm"]): r["rank"]
+             for r in value_ranks(df, "tag", "listeners_lastfm", bin_width=bin_width).collect()}
+    expected = _brute_rank(rows)
+    assert Counter({(t, l, ranks[(t, l)]): c for (t, l, _), c in expected.items()}) == expected
+
+
 def test_tied_leaders_crowd_out_other_tags(spark):
     # tag "a" is commonest with 12 rows tied at the top; tag "b" has one leader with fewer listeners
     rows = [("a", f"n{i}", 50) for i in range(12)] + [("b", "m", 40), ("b", "k", 10)]
