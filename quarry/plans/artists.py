@@ -107,9 +107,15 @@ def top_tag_leaders_result(df: DataFrame) -> DataFrame:
     )
 
 
+def leader_order() -> list:
+    """Order of the leaders: rank, listeners descending (NULL last), tag, name (NULL first)."""
+    return [F.asc("rank"), F.desc_nulls_last("listeners_lastfm"), F.asc("tag"), F.asc_nulls_first("artist_lastfm")]
+
+
 def top_tag_listener_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Query 3, written as tab-separated text."""
-    return _write_result(top_tag_leaders_result(artists(spark, tables_dir)), "top-tag-leaders")
+    """Query 3, written as tab-separated text; returned in rank order (at most ten rows)."""
+    table = _write_result(top_tag_leaders_result(artists(spark, tables_dir)), "top-tag-leaders")
+    return table.orderBy(*leader_order())
 
 
 def composer_classical_result(df: DataFrame) -> DataFrame:

@@ -185,3 +185,9 @@ def test_load_appends_without_dedup(spark, small_dir, tmp_path):
     assert second == 2 * first
     assert A.load_export_files(spark, dump.limit(0), db, "artists").columns == ARTIST_COLUMNS
     spark.sql(f"DROP DATABASE {db} CASCADE")
+
+
+def test_leaders_come_back_in_rank_order(spark, odd_dir):
+    got = [tuple(r) for r in A.top_tag_listener_leaders(spark, odd_dir).collect()]
+    expected = [tuple(r) for r in duck_for(odd_dir).execute(A.TOP_TAG_LISTENER_LEADERS_SQL).fetchall()]
+    assert got == expected
