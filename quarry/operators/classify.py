@@ -123,21 +123,28 @@ def hard_auc(label: str, score: str) -> F.Column:
 
 def evaluate(scored: DataFrame, labels: Sequence[str]) -> list[tuple[str, float | None, float | None]]:
     """``(label, auc_hard, auc)`` per label: one aggregate for the hard scores and class counts,
-    then an exact (unbinned) ROC area per two-class label."""
+    then an exact (unbinned) ROC area per two-class label, the labels evaluated concurrently."""
+    labels = list(labels)
     aggs = []
     for l in labels:
         aggs += [hard_auc(l, f"{l}_prediction").alias(f"h_{l}"), F.sum(F.col(l)).alias(f"p_{l}")]
     aggs.append(F.count(F.lit(1)).alias("n"))
     row = scored.agg(*aggs).first()
+
+    def soft_auc(label: str) -> float | None:
+        pos = row[f"p_{label}"] or 0
+        if not 0 < pos < row["n"]:
+            return None
+        ev = BinaryClassificationEvaluator(rawPredictionCol=f"{label}_probability", labelCol=label,
+                                           metricName="areaUnderROC", numBins=0)
+        return float(ev.evaluate(scored.select(F.col(label).cast("double").alias(label), f"{label}_probability")))
+
+    worker = inheritable_thread_target(scored.sparkSession)(soft_auc)
+    with ThreadPoolExecutor(max_workers=max(1, len(labels))) as pool:
+        softs = list(pool.map(worker, labels))
     out = []
-    for l in labels:
+    for l, soft in zip(labels, softs):
         hard = row[f"h_{l}"]
-        pos = row[f"p_{l}"] or 0
-        soft = None
-        if 0 < pos < row["n"]:
-            ev = BinaryClassificationEvaluator(rawPredictionCol=f"{l}_probability", labelCol=l,
-                                               metricName="areaUnderROC", numBins=0)
-            soft = float(ev.evaluate(scored.select(F.col(l).cast("double").alias(l), f"{l}_probability")))
         out.append((l, None if hard is None else float(hard), soft))
     return out
 
