@@ -156,8 +156,8 @@ def sweep(spark: SparkSession, train: DataFrame, evaluation: DataFrame, labels:
           sizes: Sequence[int], featurize: Featurizer, sizes_at_once: int = 1) -> DataFrame:
     """Held-out ``(size, label, auc_hard, auc)`` for every feature size and label.
 
-    For each feature size the featurised training and evaluation sets are
-    cached once, the labels' classifiers are fitted on them concurrently (as
+    The prepared rows are cached for the whole sweep; for each feature size
+    the featurised training and evaluation sets are cached once, the labels' classifiers are fitted on them concurrently (as
     many at once as the driver heap allows for that size), and the caches are
     released when the size is done.  ``sizes_at_once > 1`` overlaps sizes too,
     at the cost of caching several featurised sets together.
@@ -179,8 +179,15 @@ def sweep(spark: SparkSession, train: DataFrame, evaluation: DataFrame, labels:
             train_f.unpersist()
             eval_f.unpersist()
 
-    worker = inheritable_thread_target(spark)(one_size)
-    with ThreadPoolExecutor(max_workers=max(1, min(sizes_at_once, len(sizes)))) as pool:
-        results = list(pool.map(worker, list(sizes)))
+    # every size featurises the same prepared rows: prepare them once
+    train = train.persist()
+    evaluation = evaluation.persist()
+    try:
+        worker = inheritable_thread_target(spark)(one_size)
+        with ThreadPoolExecutor(max_workers=max(1, min(sizes_at_once, len(sizes)))) as pool:
+            results = list(pool.map(worker, list(sizes)))
+    finally:
+        train.unpersist()
+        evaluation.unpersist()
     rows = [row for part in results for row in part]
     return spark.createDataFrame(rows, "size int, label string, auc_hard double, auc double")
