@@ -22,7 +22,6 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 #: Label columns of the comment table, in table order.
 LABELS = ["toxic", "severe_toxic", "obscene", "threat", "insult", "identity_hate"]
@@ -82,8 +81,6 @@ def fit_per_label(train: DataFrame, labels: Sequence[str] = LABELS, features_col
     def fit(label: str) -> LogisticRegressionModel:
         return logistic(label, features_col).fit(train)
 
-    fit = inheritable_thread_target(train.sparkSession)(fit)
-
     with ThreadPoolExecutor(max_workers=workers) as pool:
         models = list(pool.map(fit, labels))
     return dict(zip(labels, models))
@@ -139,9 +136,8 @@ def evaluate(scored: DataFrame, labels: Sequence[str]) -> list[tuple[str, float
                                            metricName="areaUnderROC", numBins=0)
         return float(ev.evaluate(scored.select(F.col(label).cast("double").alias(label), f"{label}_probability")))
 
-    worker = inheritable_thread_target(scored.sparkSession)(soft_auc)
     with ThreadPoolExecutor(max_workers=max(1, len(labels))) as pool:
-        softs = list(pool.map(worker, labels))
+        softs = list(pool.map(soft_auc, labels))
     out = []
     for l, soft in zip(labels, softs):
         hard = row[f"h_{l}"]
@@ -183,9 +179,11 @@ def sweep(spark: SparkSession, train: DataFrame, evaluation: DataFrame, labels:
     train = train.persist()
     evaluation = evaluation.persist()
     try:
-        worker = inheritable_thread_target(spark)(one_size)
-        with ThreadPoolExecutor(max_workers=max(1, min(sizes_at_once, len(sizes)))) as pool:
-            results = list(pool.map(worker, list(sizes)))
+        if sizes_at_once <= 1:
+            results = [one_size(size) for size in sizes]
+        else:
+            with ThreadPoolExecutor(max_workers=min(sizes_at_once, len(sizes))) as pool:
+                results = list(pool.map(one_size, list(sizes)))
     finally:
         train.unpersist()
         evaluation.unpersist()

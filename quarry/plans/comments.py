@@ -19,7 +19,6 @@ from pyspark.ml.feature import HashingTF, IDF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from quarry.functions.draws import split_label
 from quarry.operators.classify import (
@@ -208,7 +207,7 @@ def toxic_featurizer_comparison(spark: SparkSession, tables_dir: str) -> DataFra
     # the two sweeps are independent: run them side by side
     jobs = [lambda: word2vec_sweep(comments), lambda: tfidf_sweep(comments, sizes)]
     with ThreadPoolExecutor(max_workers=2) as pool:
-        w2v, tfidf = pool.map(lambda job: inheritable_thread_target(spark)(job)(), jobs)
+        w2v, tfidf = pool.map(lambda job: job(), jobs)
     table = (
         w2v.withColumn("extractor", F.lit("word2vec"))
         .unionByName(tfidf.withColumn("extractor", F.lit("tfidf")))
