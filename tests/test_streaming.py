@@ -42,3 +42,24 @@ def test_tag_stream_counts_equal_batch_counts(spark, odd_dir, tmp_path):
         got = running_tag_counts(spark, f"{root}/in/*/*.parquet", f"{root}/ck", f"{root}/out")
     batch = tag_counts(explode_tags(parse_export_lines(dump_lines(dump)), "tags_lastfm").where(F.col("tag").isNotNull()))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_scoring_stream_scores_every_row_once_across_a_restart(spark, small_dir, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    from quarry.plans import comments as C
+    from quarry.streaming.comment_scoring import stream_scores
+
+    table = C.user_comments(spark, small_dir)
+    root = str(tmp_path)
+    C.train_scoring_model(table, f"{root}/model")
+    wave = F.pmod(F.hash("comment_id"), F.lit(2))
+    first, second = table.where(wave == 0), table.where(wave == 1)
+    first.write.parquet(f"{root}/in/w0")
+    stream_scores(spark, f"{root}/model", f"{root}/in/*/*.parquet", f"{root}/ck", f"{root}/out")
+    second.write.parquet(f"{root}/in/w1")
+    out = stream_scores(spark, f"{root}/model", f"{root}/in/*/*.parquet", f"{root}/ck", f"{root}/out")
+    again = stream_scores(spark, f"{root}/model", f"{root}/in/*/*.parquet", f"{root}/ck", f"{root}/out")
+    batch = C.score_with_model(PipelineModel.load(f"{root}/model"), table)
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, batch.collect()))
+    assert again.count() == table.count()
