@@ -17,7 +17,9 @@ def running_tag_counts(spark: SparkSession, source: str, checkpoint: str, sink:
 
     Lines arrive as Parquet files of ``(line_id, file_name, line_no, line)``;
     each file's line 1 is its header.  The per-tag counts live in the state
-    store; each micro-batch rewrites the current table of counts.
+    store; each micro-batch writes only the tags whose counts changed (update
+    mode) under its own batch id, so storage grows with changes, not with the
+    number of tags times batches, and a re-run batch rewrites only itself.
     """
     reader = spark.readStream.schema(LINE_SCHEMA)
     if files_per_trigger:
@@ -30,7 +32,7 @@ def running_tag_counts(spark: SparkSession, source: str, checkpoint: str, sink:
         batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
     query = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -41,6 +43,6 @@ def running_tag_counts(spark: SparkSession, source: str, checkpoint: str, sink:
 
 
 def latest_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """Every tag's count as of the last batch that changed it."""
     history = spark.read.parquet(sink)
-    last = history.agg(F.max("batch")).scalar()
-    return history.where(F.col("batch") == last).select("tag", "tag_count")
+    return history.groupBy("tag").agg(F.max_by("tag_count", "batch").alias("tag_count"))
