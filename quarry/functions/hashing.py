@@ -83,11 +83,13 @@ def bucket_of(terms: list[str], num_features: int) -> np.ndarray:
 @pandas_udf(IntegerType())
 def _bucket_udf(terms: pd.Series, num_features: pd.Series) -> pd.Series:
     n = int(num_features.iloc[0]) if len(num_features) else 1
-    mask = terms.notna()
-    out = pd.Series(np.full(len(terms), -1, dtype=np.int32), index=terms.index)
-    if mask.any():
-        out[mask] = bucket_of(terms[mask].tolist(), n)
-    return out.where(mask, None).astype("Int32")
+    # terms repeat heavily within a batch: hash each distinct term once
+    codes, uniques = pd.factorize(terms)
+    if len(uniques) == 0:
+        return pd.Series([None] * len(terms), index=terms.index, dtype="Int32")
+    buckets = bucket_of(list(uniques), n)
+    out = pd.Series(buckets[np.maximum(codes, 0)], index=terms.index, dtype="Int32")
+    return out.mask(codes < 0)
 
 
 def term_bucket(term: str | Column, num_features: int) -> Column:

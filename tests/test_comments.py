@@ -166,3 +166,15 @@ def test_pipeline_preparation_equals_column_preparation(spark):
     via_stages = {r["comment_id"]: r["words"] for r in model.transform(df).collect()}
     via_columns = {r["comment_id"]: r["words"] for r in with_words(df).collect()}
     assert via_stages == via_columns
+
+
+def test_term_bucket_column_matches_hashing_tf_with_nulls(spark):
+    from quarry.functions.hashing import term_bucket
+
+    terms = ["cat", "", "a", "cat", None, "abcd", "café", "привет", None, "x" * 41]
+    df = spark.createDataFrame([(t,) for t in terms], "w string")
+    got = [r["b"] for r in df.select(term_bucket("w", 1024).alias("b")).collect()]
+    index = _indexer(1024)
+    assert got == [None if t is None else index(t) for t in terms]
+    nulls = spark.createDataFrame([(None,), (None,)], "w string").select(term_bucket("w", 8).alias("b"))
+    assert [r["b"] for r in nulls.collect()] == [None, None]
