@@ -1,7 +1,8 @@
 """Result sinks: tab-separated result lines and per-row prediction files.
 
-Result files replace earlier output at their path (``overwrite``), as a
-re-run job should; callers pass a path owned by the job.
+Sinks never delete: they write to a new folder and refuse an existing one.
+Jobs give every run its own output folder, so a re-run's result supersedes
+the earlier one without removing anything.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def tsv_lines(df: DataFrame) -> DataFrame:
 
 
 def write_tsv_result(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write ``df`` as tab-separated text, replacing earlier output at ``path``.
+    """Write ``df`` as tab-separated text into the new folder ``path``.
 
     ``single_file`` coalesces to one task; use it only for results of bounded
     size (one summary row, a top-k list, a per-group table).
@@ -36,9 +37,9 @@ def write_tsv_result(df: DataFrame, path: str, single_file: bool = True) -> None
     lines = tsv_lines(df)
     if single_file:
         lines = lines.coalesce(1)
-    lines.write.mode("overwrite").text(path)
+    lines.write.mode("errorifexists").text(path)
 
 
 def write_predictions(df: DataFrame, path: str, id_col: str, prediction_col: str = "prediction") -> None:
-    """One ``id,prediction`` line per row, no header, replacing earlier output."""
-    df.select(id_col, prediction_col).write.mode("overwrite").option("header", "false").csv(path)
+    """One ``id,prediction`` line per row, no header, into the new folder ``path``."""
+    df.select(id_col, prediction_col).write.mode("errorifexists").option("header", "false").csv(path)

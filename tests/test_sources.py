@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import pytest
+
 from quarry.sources.csv import (
     csv_field_scan,
     read_quoted_csv,
@@ -47,7 +49,9 @@ def test_tsv_result_lines_keep_nulls_and_arrays(spark, tmp_path):
     assert tsv_lines(df).first()[0] == 'x\t\\N\t[" a","b"]\t3'
     out = str(tmp_path / "r")
     write_tsv_result(df, out)
-    write_tsv_result(df, out)  # a re-run replaces the earlier output
+    assert spark.read.text(out).count() == 1
+    with pytest.raises(Exception):
+        write_tsv_result(df, out)  # existing output is never deleted
     assert spark.read.text(out).count() == 1
     write_predictions(spark.createDataFrame([(1, 0.5)], "id long, prediction double"), str(tmp_path / "p"), "id")
     assert spark.read.text(str(tmp_path / "p")).first()[0] == "1,0.5"
