@@ -98,16 +98,17 @@ def _light_links(sets: DataFrame, boundary: int) -> DataFrame:
                 n = len(shingles)
                 for m in range(-(-4 * n // 5), min(5 * n // 4, boundary) + 1):
                     small, large = sorted((n, m))
-                    rows += [(hash((small, large, chosen)), doc_id, n < m) for chosen in combinations(shingles, needed_overlap(n, m))]
+                    sides = {n == small, n != large}  # a set of equal size stands on both sides
+                    rows += [(hash((small, large, chosen)), doc_id, side) for chosen in combinations(shingles, needed_overlap(n, m)) for side in sides]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else ([], [], []), (pa.int64(), pa.int64(), pa.bool_()), strict=True)], ["subset", "doc_id", "small"])
 
     listed = sets.filter(F.col("n").between(1, boundary)).select("doc_id", "shingles").mapInArrow(subsets, "subset long, doc_id long, small boolean")
     listed = materialize(listed, fresh_path(sets.sparkSession, "listed-subsets"))
-    # For two different sizes, sets of either size are linked with those of the other one only.
+    # Sets are linked with those on the other side only: two large sets that share a small subset need not be alike.
     first = lambda small: F.min(F.when(F.col("small") == small, F.col("doc_id")))
     firsts = listed.groupBy("subset").agg(first(True).alias("first_small"), first(False).alias("first_large"), F.count("*").alias("n")).filter("n > 1")
     firsts = materialize(firsts, fresh_path(sets.sparkSession, "subset-firsts"))
-    return listed.join(firsts, "subset").select(F.col("doc_id").alias("a"), F.when(F.col("small"), F.col("first_large")).otherwise(F.coalesce("first_small", "first_large")).alias("b")).filter("b is not null")
+    return listed.join(firsts, "subset").select(F.col("doc_id").alias("a"), F.when(F.col("small"), F.col("first_large")).otherwise(F.col("first_small")).alias("b")).filter("b is not null")
 
 
 def _prefixes(sets: DataFrame) -> DataFrame:
