@@ -82,8 +82,9 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
-            table = pa.Table.from_batches([held, batch] if held is not None else [batch]).combine_chunks()
-            held = pa.RecordBatch.from_arrays([c.chunk(0) for c in table.slice(len(table) - 1).columns], names=table.column_names)
+            table = pa.table(batch.columns, names=batch.schema.names)  # all columns nullable, as in the rows held
+            table = pa.concat_tables([held, table] if held else [table]).combine_chunks()
+            held = table.slice(len(table) - 1)
             texts = table["text"].to_pylist()
             ranges, guest, ids = table["range"].to_numpy(), np.array(table["guest"].to_pylist()), table["doc_id"]
             rows = np.flatnonzero((ranges[:-1] == ranges[1:]) & ~guest[:-1])

@@ -60,8 +60,13 @@ def test_edited_texts_and_likeness(spark, tables_dir, odd_docs, no_docs):
     found = queries.document_fingerprints(spark, tables_dir).collect()
     assert sorted((r.doc_id, r.n_chars, r.edited_sha256) for r in found) == sorted(plain_edits([tuple(r) for r in docs.collect()]))
     assert np.mean([r.near_edited for r in found]) > np.mean([r.near_next for r in found]) + 0.2
-    odd = sorted(map(str, ((r.doc_id, r.n_chars, r.edited_sha256) for r in simhash.compare_with_edits(odd_docs).collect())))
-    assert odd == sorted(map(str, plain_edits([(r.doc_id, r.text) for r in odd_docs.collect()])))
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    for rows_in_batch in ("1", "3", "10000"):
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, rows_in_batch)
+        odd = sorted(map(str, ((r.doc_id, r.n_chars, r.edited_sha256) for r in simhash.compare_with_edits(odd_docs).collect())))
+        spark.conf.set(setting, before)
+        assert odd == sorted(map(str, plain_edits([(r.doc_id, r.text) for r in odd_docs.collect()])))
     assert simhash.compare_with_edits(no_docs).count() == 0
     one = simhash.compare_with_edits(odd_docs.filter("doc_id = 1")).first()
     assert one.near_next == 1.0
