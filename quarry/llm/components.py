@@ -14,7 +14,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     # Stored, so that a node with very many neighbours can be split over tasks in the join.
     least = around.groupBy("a").agg(F.min("b").alias("least"))
     least = materialize(least.withColumn("least", F.least("a", "least")), fresh_path(links.sparkSession, "least-neighbours"))
-    return around.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    return around.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -33,10 +33,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     spark = links.sparkSession
     store = lambda found: materialize(found, fresh_path(spark, "component-links"))
     links = store(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct())
-    state = None
     while True:
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state or not now[0]:
+        # Stars: each node has one link, and none leads on from where it ends. A link always ends at the smaller node.
+        ends = links.groupBy("a").agg(F.count("*").alias("links")).join(links.select(F.col("b").alias("a")).distinct().withColumn("end", F.lit(1)), "a", "left")
+        if ends.filter("links > 1 or end = 1").isEmpty():
             break
-        state, links = now, store(_small_star(store(_large_star(links))))
+        links = store(_small_star(store(_large_star(links))))
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
