@@ -1,5 +1,4 @@
-"""Column expressions shared by the operators; all run inside the JVM except
-the vectorised MurmurHash3 helper in :mod:`quarry.functions.hashing`."""
+"""Column expressions shared by the operators; all run inside the JVM."""
 
 from types import ModuleType
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -37,24 +38,10 @@ def logistic(label: str, features_col: str = "features", prefix: str | None = No
     )
 
 
-#: Driver heap share that concurrent fits may use, and the bytes one fit keeps per feature
-#: (coefficients, gradient, optimiser history and broadcast copies), plus a fixed overhead.
-FIT_HEAP_SHARE = 0.25
-FIT_BYTES_PER_FEATURE = 8 * 64
-FIT_OVERHEAD_BYTES = 16 * 1024 * 1024
-
-
-def fit_slots(spark: SparkSession, num_features: int) -> int:
-    """How many logistic fits of ``num_features`` features the driver heap holds at once."""
-    heap = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    per_fit = num_features * FIT_BYTES_PER_FEATURE + FIT_OVERHEAD_BYTES
-    return max(1, int(heap * FIT_HEAP_SHARE // per_fit))
-
-
-def feature_width(df: DataFrame, features_col: str = "features") -> int:
-    """Width of a vector column from its ML attribute metadata (0 when absent)."""
-    meta = df.schema[features_col].metadata.get("ml_attr", {})
-    return int(meta.get("num_attrs", 0))
+#: Logistic fits that run at once. Each keeps its optimiser state, some 500 bytes a feature, on the driver.
+PARALLEL_FITS = 3
+#: Probability from which the prediction is 1.
+PREDICT_AT = 0.5
 
 
 def cache_for_fitting(df: DataFrame) -> DataFrame:
@@ -63,19 +50,14 @@ def cache_for_fitting(df: DataFrame) -> DataFrame:
 
 
 def fit_per_label(train: DataFrame, labels: Sequence[str] = LABELS, features_col: str = "features",
-                  parallelism: int | None = None, num_features: int | None = None) -> dict[str, LogisticRegressionModel]:
+                  parallelism: int = PARALLEL_FITS) -> dict[str, LogisticRegressionModel]:
     """One fitted classifier per label column.
 
     The fits are independent, so several are submitted from threads at once:
     each optimiser iteration is a short job, and concurrent jobs keep the
-    executors busy.  Unless ``parallelism`` is given, the number of concurrent
-    fits is what the driver heap holds for vectors of ``num_features``
-    (each fit keeps its optimiser state on the driver).
+    executors busy.  ``parallelism`` is how many run at once.
     """
     labels = list(labels)
-    if parallelism is None:
-        width = num_features or feature_width(train, features_col) or 1 << 18
-        parallelism = fit_slots(train.sparkSession, width)
     workers = max(1, min(parallelism, len(labels)))
 
     def fit(label: str) -> LogisticRegressionModel:
@@ -94,6 +76,8 @@ def predict_per_label(models: dict[str, LogisticRegressionModel], df: DataFrame)
         out = out.withColumn(f"{label}_probability", vector_to_array(F.col(f"{label}_probability_vec"))[1]).drop(
             f"{label}_probability_vec", f"{label}_raw"
         )
+        # Spark's own threshold is strict
+        out = out.withColumn(f"{label}_prediction", (F.col(f"{label}_probability") >= PREDICT_AT).cast("double"))
     return out
 
 
@@ -145,27 +129,23 @@ def evaluate(scored: DataFrame, labels: Sequence[str]) -> list[tuple[str, float
     return out
 
 
-Featurizer = Callable[[int, DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
-
-
 def sweep(spark: SparkSession, train: DataFrame, evaluation: DataFrame, labels: Sequence[str],
-          sizes: Sequence[int], featurize: Featurizer, sizes_at_once: int = 1) -> DataFrame:
+          sizes: Sequence[int], stages_for: Callable[[int], list], sizes_at_once: int = 1) -> DataFrame:
     """Held-out ``(size, label, auc_hard, auc)`` for every feature size and label.
 
-    The prepared rows are cached for the whole sweep; for each feature size
-    the featurised training and evaluation sets are cached once, the labels' classifiers are fitted on them concurrently (as
-    many at once as the driver heap allows for that size), and the caches are
-    released when the size is done.  ``sizes_at_once > 1`` overlaps sizes too,
+    ``stages_for`` gives the ``pyspark.ml`` stages that turn words into
+    features of a size; they are fitted on the training rows.  The prepared
+    rows are cached for the whole sweep, and the featurised sets while the
+    labels' classifiers of their size are fitted.  ``sizes_at_once > 1`` overlaps sizes too,
     at the cost of caching several featurised sets together.
     """
     labels = list(labels)
 
     def one_size(size: int) -> list[tuple[int, str, float | None, float | None]]:
-        train_f, eval_f = featurize(size, train, evaluation)
-        train_f = cache_for_fitting(train_f.select("features", *labels))
-        eval_f = cache_for_fitting(eval_f.select("features", *labels))
+        featurizer = Pipeline(stages=stages_for(size)).fit(train)
+        train_f, eval_f = (cache_for_fitting(featurizer.transform(rows).select("features", *labels)) for rows in (train, evaluation))
         try:
-            models = fit_per_label(train_f, labels, num_features=int(size))
+            models = fit_per_label(train_f, labels)
             scored = predict_per_label(models, eval_f).persist()
             try:
                 return [(int(size), l, h, s) for l, h, s in evaluate(scored, labels)]

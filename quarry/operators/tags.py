@@ -123,17 +123,13 @@ def top_tag_leaders(tag_rows: DataFrame, metric: str, name_col: str, k: int = 10
 
     There is no ``rank = 1`` filter, so tied leaders of one tag may crowd out
     other tags.  A row of rank r is preceded by r - 1 better rows of its own
-    tag, so only values of rank <= limit can reach the output: those (at most
-    ``k * limit`` rows) are broadcast back onto the rows, and the final sort is
-    a bounded top-k.
+    tag, so only ranks up to ``limit`` can reach the output; Spark cuts each
+    tag's rows to those before they are shuffled.
     """
     top = top_tags(tag_counts(tag_rows, tag_col), k, tag_col)
     kept = rows_in_top_tags(tag_rows, top, tag_col)
-    best = value_ranks(kept, tag_col, metric).where(F.col("rank") <= limit).select(
-        F.col(tag_col).alias("_r_tag"), F.col(metric).alias("_r_metric"), "rank"
-    )
-    cond = [F.col(tag_col) == F.col("_r_tag"), F.col(metric).eqNullSafe(F.col("_r_metric"))]
-    ranked = kept.join(F.broadcast(best), on=cond, how="inner").select(tag_col, name_col, metric, "rank")
+    by_metric = Window.partitionBy(tag_col).orderBy(F.desc_nulls_last(metric))
+    ranked = kept.select(tag_col, name_col, metric, F.rank().over(by_metric).cast("bigint").alias("rank")).where(F.col("rank") <= limit)
     return ranked.orderBy(
         F.asc("rank"), F.desc_nulls_last(metric), F.asc(tag_col), F.asc_nulls_first(name_col)
     ).limit(limit)
@@ -163,14 +159,12 @@ def tag_pair_group_counts(df: DataFrame, id_col: str, tags_col: str, first: str,
                           by: str, count_col: str = "country_count") -> DataFrame:
     """Per group value, the number of (``second`` occurrence, row of the same id) matches for ids carrying ``first``.
 
-    Count = sum over ids of (occurrences of ``second``) x (rows of the id in the
-    group).  Both factors are aggregated before the join, so neither a hot id
-    nor a hot group is ever expanded row by row.
+    Each row brings its id's occurrences of ``second``, which are counted per id
+    before the join, so no row is repeated; groups are summed map-side.
     """
     occ = tag_pair_occurrences(df, id_col, tags_col, first, second)
-    rows_per_group = df.groupBy(id_col, by).agg(F.count(F.lit(1)).alias("_rows"))
-    joined = rows_per_group.join(occ, on=id_col, how="inner")
-    return joined.groupBy(by).agg(F.sum(F.col("_rows") * F.col("matches")).cast("bigint").alias(count_col))
+    joined = df.select(id_col, by).join(occ, on=id_col, how="inner")
+    return joined.groupBy(by).agg(F.sum("matches").cast("bigint").alias(count_col))
 
 
 def tag_pair_matches(df: DataFrame, id_col: str, tags_col: str, first: str, second: str,

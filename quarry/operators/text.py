@@ -11,11 +11,10 @@ can score batches and streams alike.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import SQLTransformer, StopWordsRemover, Word2Vec
+from pyspark.ml.feature import HashingTF, SQLTransformer, StopWordsRemover, Word2Vec
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.hashing import term_bucket
 from quarry.functions.text import NON_WORD_RUN, clean_text, tokens
 
 
@@ -47,35 +46,14 @@ def prep_stages(text_col: str = "comment_text", words_col: str = "words") -> lis
     return [SQLTransformer(statement=statement), stop_word_remover("_tokens", words_col)]
 
 
-def term_counts(docs: DataFrame, id_cols: list[str], words_col: str = "words",
-                num_features: int = 1024) -> DataFrame:
-    """``(id_cols..., bucket, count)`` for every non-zero hashed bucket of each document."""
-    terms = docs.select(*id_cols, F.explode(F.col(words_col)).alias("_term"))
-    buckets = terms.select(*id_cols, term_bucket(F.col("_term"), num_features).alias("bucket"))
-    return buckets.groupBy(*id_cols, "bucket").agg(F.count(F.lit(1)).cast("double").alias("count"))
+def hashed_counts(num_features: int, words_col: str = "words", out: str = "tf") -> HashingTF:
+    return HashingTF(inputCol=words_col, outputCol=out, numFeatures=num_features)
 
 
-def document_frequencies(counts: DataFrame, docs: DataFrame, train_filter, weight_col: str = "copies"):
-    """Training-only ``(bucket, df)`` table and the training row count ``m`` (a scalar subquery column).
-
-    ``m`` and ``df`` count training rows, each document weighted by
-    ``weight_col`` (its number of identical copies).  The table has at most one
-    row per bucket.
-    """
-    train_docs = docs.where(train_filter)
-    m = train_docs.agg(F.sum(weight_col)).scalar()
-    df_b = counts.where(train_filter).groupBy("bucket").agg(F.sum(weight_col).alias("df"))
-    return df_b, m
-
-
-def tfidf_rows(counts: DataFrame, df_b: DataFrame, m) -> DataFrame:
-    """Attach ``weight = count * ln((m + 1) / (df + 1))`` to every document bucket.
-
-    The document-frequency table has at most ``num_features`` rows and is broadcast.
-    """
-    joined = counts.join(F.broadcast(df_b), on="bucket", how="left")
-    idf = F.log((m.cast("double") + 1.0) / (F.coalesce(F.col("df"), F.lit(0)).cast("double") + 1.0))
-    return joined.withColumn("weight", F.col("count") * idf).drop("df")
+def bucket_rows(df: DataFrame, id_cols: list[str], vector_col: str, value: str) -> DataFrame:
+    """``(id_cols..., bucket, value)`` for every stored entry of a sparse vector column."""
+    sparse = F.unwrap_udt(vector_col)
+    return df.select(*id_cols, F.explode(F.map_from_arrays(sparse["indices"], sparse["values"])).alias("bucket", value))
 
 
 def word_counts(df: DataFrame, words_col: str = "words") -> DataFrame:

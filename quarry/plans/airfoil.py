@@ -61,8 +61,6 @@ PENALTY_COEFF = 0.05
 CLIPPED_STEPS = 22000
 CLIPPED_START = 1.0
 HISTORY_EVERY = 10
-#: Absolute-loss descent needs a full pass per step; the query reports its first steps.
-MAE_REPORT_STEPS = 5
 #: Train/test split: seed and training fraction.
 SPLIT_SEED = 42
 TRAIN_FRACTION = 0.8
@@ -174,6 +172,7 @@ def airfoil_standardize(spark: SparkSession, tables_dir: str, means=None, stds=N
     rows = usable_runs(spark, tables_dir)
     if means is None or stds is None:
         means, stds = scaler_statistics(rows)
+        means = [m or 0.0 for m in means]  # NULL only when no row is usable, and then no row comes out
     return standardized_features(rows, means, stds, with_mean=True)
 
 
@@ -237,10 +236,8 @@ def clipped_mae_fits(rows: DataFrame, steps: int = CLIPPED_STEPS, penalties=PENA
         scaled.unpersist()
 
 
-def clipped_mae_fit(spark: SparkSession, tables_dir: str, steps: int = MAE_REPORT_STEPS) -> DataFrame:
-    """Absolute-loss fits per penalty.  Every step rescans the rows, so the query
-    reports the weights after its first ``steps`` steps (the trainer itself
-    defaults to 22,000)."""
+def clipped_mae_fit(spark: SparkSession, tables_dir: str, steps: int = CLIPPED_STEPS) -> DataFrame:
+    """Absolute-loss fits per penalty after ``steps`` steps, each a full pass over the rows."""
     return _weight_rows(spark, clipped_mae_fits(usable_runs(spark, tables_dir), steps))
 
 
@@ -316,7 +313,7 @@ def l1_regression_job(spark: SparkSession, train_path: str, test_path: str, out_
     preds.write.parquet(f"{out_path}/table")
     stored = spark.read.parquet(f"{out_path}/table")
     write_predictions(stored, f"{out_path}/predictions", "run_id")
-    write_tsv_result(r2_at(stored, "label", "prediction"), f"{out_path}/r2")
+    write_tsv_result(r2_at(stored, "label", "prediction"), f"{out_path}/r2", single_file=True)
     history_rows(spark, fit.history).write.parquet(f"{out_path}/history")
     return stored
 

@@ -58,24 +58,20 @@ def top_ten_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten commonest tags with their counts.
-
-    Counting is hash aggregation with map-side combining, bounded in memory by
-    spilling, and the counts are exact, so they meet any error allowance.
-    """
-    top = top_ten_tags(spark, tables_dir)
-    return top.select("tag", F.col("tag_count").alias("approx_count"))
+    """About the ten commonest tags with their counts, from one pass with a sketch of fixed size."""
+    top = explode_tags(artists(spark, tables_dir), TAGS).agg(F.expr("approx_top_k(tag, 10)").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias("tag"), F.col("t.count").alias("approx_count"))
 
 
 def _result_dir(spark: SparkSession, name: str) -> str:
     return fresh_path(spark, name)
 
 
-def _write_result(result: DataFrame, name: str) -> DataFrame:
-    """Materialise a small result, write it as tab-separated text, return the stored table."""
+def _write_result(result: DataFrame, name: str, order: list | None = None) -> DataFrame:
+    """Materialise a small result, write it as tab-separated text in ``order``, return the stored table."""
     out = _result_dir(result.sparkSession, name)
     table = materialize(result, out + "/table")
-    write_tsv_result(table, out + "/result")
+    write_tsv_result(table.orderBy(*order) if order else table, out + "/result", single_file=True)
     return table
 
 
@@ -114,19 +110,23 @@ def leader_order() -> list:
 
 def top_tag_listener_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Query 3, written as tab-separated text; returned in rank order (at most ten rows)."""
-    table = _write_result(top_tag_leaders_result(artists(spark, tables_dir)), "top-tag-leaders")
+    table = _write_result(top_tag_leaders_result(artists(spark, tables_dir)), "top-tag-leaders", leader_order())
     return table.orderBy(*leader_order())
 
 
+def country_order() -> list:
+    return [F.desc("country_count"), F.asc_nulls_first("country_mb")]
+
+
 def composer_classical_result(df: DataFrame) -> DataFrame:
     counts = tag_pair_group_counts(df, "mdid", TAGS, PAIR_FIRST, PAIR_SECOND, "country_mb")
-    return counts.orderBy(F.desc("country_count"), F.asc_nulls_first("country_mb"))
+    return counts.orderBy(*country_order())
 
 
 def composer_classical_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Query 4, written as tab-separated text, largest group first."""
-    table = _write_result(composer_classical_result(artists(spark, tables_dir)), "composer-classical")
-    return table.orderBy(F.desc("country_count"), F.asc_nulls_first("country_mb"))
+    table = _write_result(composer_classical_result(artists(spark, tables_dir)), "composer-classical", country_order())
+    return table.orderBy(*country_order())
 
 
 def tag_listener_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,7 +160,7 @@ def composer_classical_occurrences(spark: SparkSession, tables_dir: str) -> Data
 def composer_classical_result_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Query 4 written as tab-separated text, read back line by line."""
     out = _result_dir(spark, "composer-classical-lines")
-    write_tsv_result(composer_classical_result(artists(spark, tables_dir)), out)
+    write_tsv_result(composer_classical_result(artists(spark, tables_dir)), out, single_file=True)
     return spark.read.text(out)
 
 
@@ -281,11 +281,6 @@ SELECT tag, count(*) AS tag_count FROM {_TAG_ROWS} WHERE tag IS NOT NULL
 GROUP BY tag ORDER BY tag_count DESC, tag LIMIT 1
 """
 
-APPROX_TOP_TAGS_SQL = f"""
-SELECT tag, count(*) AS approx_count FROM {_TAG_ROWS} WHERE tag IS NOT NULL
-GROUP BY tag ORDER BY approx_count DESC, tag LIMIT 10
-"""
-
 MOST_SCROBBLED_ARTIST_SQL = """
 SELECT * FROM artists ORDER BY scrobbles_lastfm DESC NULLS LAST, mdid LIMIT 1
 """

@@ -15,7 +15,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, IDF
+from pyspark.ml.feature import IDF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from quarry.functions.draws import split_label
 from quarry.operators.classify import (
     LABELS,
+    PREDICT_AT,
     cache_for_fitting,
     fit_per_label,
     hard_auc,
@@ -31,10 +32,9 @@ from quarry.operators.classify import (
     sweep,
 )
 from quarry.operators.text import (
-    document_frequencies,
+    bucket_rows,
+    hashed_counts,
     prep_stages,
-    term_counts,
-    tfidf_rows,
     with_clean_text,
     with_tokens,
     with_words,
@@ -48,12 +48,12 @@ from quarry.sources.tables import read_table
 SPLIT_SEED = 42
 TRAIN_FRACTION = 0.8
 DEFAULT_BUCKETS = 1024
-#: Feature sizes of the sweeps: hashed buckets 4 * 16^k up to 262144, word-vector sizes 10..50.
-TFIDF_SIZES = [4 * 16 ** k for k in range(5)]
+#: Feature sizes of the sweeps: hashed buckets and word-vector sizes.
+TFIDF_SIZES = [4, 64, 1024, 16384, 262144]
 WORD2VEC_SIZES = [10, 20, 30, 40, 50]
 DOC_VECTOR_SIZE = 10
-#: Word-vector training partitions: parallel, but few enough that the averaged updates stay useful.
-MAX_WORD2VEC_PARTITIONS = 64
+#: Training rows in a partition of the word vectors' fit.
+WORD2VEC_PARTITION_ROWS = 10_000
 COMMENT_SCHEMA = (
     "comment_id string, comment_text string, "
     + ", ".join(f"{l} int" for l in LABELS)
@@ -123,18 +123,15 @@ def roc_auc_per_label(spark: SparkSession, tables_dir: str, score: str = "toxic"
 
 def hashed_term_counts(spark: SparkSession, tables_dir: str, num_features: int = DEFAULT_BUCKETS) -> DataFrame:
     docs = with_words(distinct_comments(user_comments(spark, tables_dir)))
-    return term_counts(docs, ["comment_id"], num_features=num_features)
+    return bucket_rows(hashed_counts(num_features).transform(docs), ["comment_id"], "tf", "count")
 
 
 def tfidf_features(spark: SparkSession, tables_dir: str, num_features: int = DEFAULT_BUCKETS) -> DataFrame:
-    """TF-IDF per comment and bucket; document frequencies come from training rows only."""
-    docs = with_words(with_comment_split(distinct_comments(user_comments(spark, tables_dir))))
-    # the counts feed both the weights and the document frequencies: store them once
-    counts = materialize(term_counts(docs, ["comment_id", "split", "copies"], num_features=num_features),
-                         fresh_path(spark, "term-counts"))
-    is_train = F.col("split") == "train"
-    df_b, m = document_frequencies(counts, docs, is_train)
-    return tfidf_rows(counts, df_b, m).select("comment_id", "split", "bucket", "weight")
+    """TF-IDF per comment and bucket; document frequencies come from training rows only, copies included."""
+    comments = with_comment_split(user_comments(spark, tables_dir))
+    model = Pipeline(stages=tfidf_stages(num_features)).fit(with_words(comments.where(F.col("split") == "train")))
+    docs = with_words(with_comment_split(distinct_comments(comments)))
+    return bucket_rows(model.transform(docs), ["comment_id", "split"], "features", "weight")
 
 
 def word2vec_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,27 +143,20 @@ def word2vec_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word2vec_document_vectors(spark: SparkSession, tables_dir: str, size: int = DOC_VECTOR_SIZE) -> DataFrame:
     """Word vectors learned on training rows, averaged per comment (unknown words count in the divisor)."""
     rows = with_words(with_comment_split(user_comments(spark, tables_dir)))
-    model = word2vec(size, num_partitions=word2vec_partitions(spark)).fit(
-        rows.where(F.col("split") == "train")
-    )
+    train = rows.where(F.col("split") == "train")
+    model = word2vec(size, num_partitions=word2vec_partitions(train)).fit(train)
     return model.transform(rows).select("comment_id", "split", vector_to_array("features").alias("vector"))
 
 
 # ------------------------------------------------------------------ classifiers
 
-def tfidf_featurizer(size: int, train: DataFrame, evaluation: DataFrame):
-    model = Pipeline(stages=[HashingTF(inputCol="words", outputCol="tf", numFeatures=size),
-                             IDF(inputCol="tf", outputCol="features")]).fit(train)
-    return model.transform(train), model.transform(evaluation)
-
+def tfidf_stages(num_features: int) -> list:
+    return [hashed_counts(num_features), IDF(inputCol="tf", outputCol="features")]
 
-def word2vec_partitions(spark: SparkSession) -> int:
-    return max(1, min(spark.sparkContext.defaultParallelism, MAX_WORD2VEC_PARTITIONS))
 
-
-def word2vec_featurizer(size: int, train: DataFrame, evaluation: DataFrame):
-    model = word2vec(size, num_partitions=word2vec_partitions(train.sparkSession)).fit(train)
-    return model.transform(train), model.transform(evaluation)
+def word2vec_partitions(rows: DataFrame) -> int:
+    """Training partitions of the word vectors: they depend on the number of rows alone, and so do the vectors."""
+    return max(1, -(-rows.count() // WORD2VEC_PARTITION_ROWS))
 
 
 def prepared_splits(comments: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -176,12 +166,13 @@ def prepared_splits(comments: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def tfidf_sweep(comments: DataFrame, sizes=TFIDF_SIZES) -> DataFrame:
     train, evaluation = prepared_splits(comments)
-    return sweep(comments.sparkSession, train, evaluation, LABELS, sizes, tfidf_featurizer)
+    return sweep(comments.sparkSession, train, evaluation, LABELS, sizes, tfidf_stages)
 
 
 def word2vec_sweep(comments: DataFrame, sizes=WORD2VEC_SIZES) -> DataFrame:
     train, evaluation = prepared_splits(comments)
-    return sweep(comments.sparkSession, train, evaluation, LABELS, sizes, word2vec_featurizer)
+    partitions = word2vec_partitions(train)
+    return sweep(comments.sparkSession, train, evaluation, LABELS, sizes, lambda size: [word2vec(size, num_partitions=partitions)])
 
 
 def read_comment_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -218,7 +209,8 @@ def toxic_featurizer_comparison(spark: SparkSession, tables_dir: str) -> DataFra
 
 def tfidf_train_eval(spark: SparkSession, tables_dir: str, num_features: int = DEFAULT_BUCKETS):
     train, evaluation = prepared_splits(user_comments(spark, tables_dir))
-    return tfidf_featurizer(num_features, train, evaluation)
+    model = Pipeline(stages=tfidf_stages(num_features)).fit(train)
+    return model.transform(train), model.transform(evaluation)
 
 
 def multilabel_logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,7 +218,7 @@ def multilabel_logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     train_f, _ = tfidf_train_eval(spark, tables_dir)
     train_f = cache_for_fitting(train_f.select("features", *LABELS))
     try:
-        models = fit_per_label(train_f, LABELS, num_features=DEFAULT_BUCKETS)
+        models = fit_per_label(train_f, LABELS)
     finally:
         train_f.unpersist()
     rows = [
@@ -241,7 +233,7 @@ def multilabel_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     train_f, eval_f = tfidf_train_eval(spark, tables_dir)
     train_f = cache_for_fitting(train_f.select("features", *LABELS))
     try:
-        models = fit_per_label(train_f, LABELS, num_features=DEFAULT_BUCKETS)
+        models = fit_per_label(train_f, LABELS)
     finally:
         train_f.unpersist()
     return long_predictions(predict_per_label(models, eval_f), LABELS, "comment_id")
@@ -249,10 +241,7 @@ def multilabel_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def featurizing_pipeline(num_features: int = DEFAULT_BUCKETS) -> Pipeline:
     """Text preparation and TF-IDF as one pipeline."""
-    return Pipeline(stages=prep_stages("comment_text", "words") + [
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features"),
-    ])
+    return Pipeline(stages=prep_stages("comment_text", "words") + tfidf_stages(num_features))
 
 
 def train_scoring_model(comments: DataFrame, path: str, num_features: int = DEFAULT_BUCKETS) -> PipelineModel:
@@ -266,7 +255,7 @@ def train_scoring_model(comments: DataFrame, path: str, num_features: int = DEFA
     featurizer = featurizing_pipeline(num_features).fit(train)
     featurized = cache_for_fitting(featurizer.transform(train).select("features", *LABELS))
     try:
-        models = fit_per_label(featurized, LABELS, num_features=num_features)
+        models = fit_per_label(featurized, LABELS)
     finally:
         featurized.unpersist()
     model = PipelineModel(stages=list(featurizer.stages) + [models[l] for l in LABELS])
@@ -279,8 +268,8 @@ def score_with_model(model: PipelineModel, comments: DataFrame) -> DataFrame:
     scored = model.transform(comments)
     cols = [F.col("comment_id")]
     for l in LABELS:
-        cols += [vector_to_array(F.col(f"{l}_probability_vec"))[1].alias(f"{l}_probability"),
-                 F.col(f"{l}_prediction").cast("int").alias(f"{l}_prediction")]
+        probability = vector_to_array(F.col(f"{l}_probability_vec"))[1]
+        cols += [probability.alias(f"{l}_probability"), (probability >= PREDICT_AT).cast("int").alias(f"{l}_prediction")]
     return scored.select(*cols)
 
 

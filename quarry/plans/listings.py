@@ -230,7 +230,7 @@ def price_variance_job(exports: DataFrame, out_path: str, file_col: str = "file_
 
 def _write_and_return(result: DataFrame, out_path: str) -> DataFrame:
     table = materialize(result, out_path + "/table")
-    write_tsv_result(table, out_path + "/result")
+    write_tsv_result(table, out_path + "/result", single_file=True)
     return table
 
 

@@ -2,14 +2,13 @@
 
 Jobs never pick a machine-local folder on a cluster: durable intermediate
 output (checkpoints, staged tables, saved models, result files) goes under the
-folder the cluster names in ``spark.checkpoint.dir``.  Only when that setting
-is absent (a laptop or a test run) does :func:`work_root` make a temporary
-folder and register it as the checkpoint folder.
+folder the cluster names in ``spark.checkpoint.dir``.  When that setting is
+absent, a folder in the session's warehouse, which all executors share too,
+takes its place.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,13 +41,13 @@ def builder(master: str | None = None, app_name: str = "quarry", shuffle_partiti
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a temporary folder only if unset."""
+    """The shared checkpoint folder of the session, or one in the warehouse if that is unset."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
-            root = tempfile.mkdtemp(prefix="quarry-")
+            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/quarry-checkpoints"
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
     return root

@@ -28,7 +28,7 @@ def tsv_lines(df: DataFrame) -> DataFrame:
     return df.select(F.concat_ws("\t", *[_as_text(df, n) for n in df.columns]).alias("value"))
 
 
-def write_tsv_result(df: DataFrame, path: str, single_file: bool = True) -> None:
+def write_tsv_result(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as tab-separated text into the new folder ``path``.
 
     ``single_file`` coalesces to one task; use it only for results of bounded

@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_for
+from duck_rows import assert_same_rows, duck_for
 from quarry.operators.regression import (
     clipped_descent,
     descent_per_pass,
@@ -224,3 +224,11 @@ def test_in_place_scaling_overwrites_input(spark):
     out = VectorStandardScaler(inputCol="features", outputCol="features").fit(df).transform(df)
     assert out.columns == ["features"]
     assert sorted(_array(r)[0] for r in out.collect()) == pytest.approx([-0.70711, 0.70711], abs=TOL)
+
+
+def test_standardize_without_usable_rows(spark, small_dir, tmp_path):
+    """No row comes out when every measured value is missing."""
+    runs = spark.read.parquet(f"{small_dir}/noise_runs.parquet")
+    empty = runs.select("run_id", *[F.lit(None).cast("double").alias(c) for c in runs.columns if c != "run_id"])
+    empty.write.parquet(f"{tmp_path}/noise_runs.parquet")
+    assert R.airfoil_standardize(spark, str(tmp_path)).count() == 0

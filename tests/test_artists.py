@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_for
+from duck_rows import assert_same_rows, duck_for
 from quarry.operators.tags import (
     explode_tags,
     rank_within_tag,
@@ -107,7 +107,6 @@ def test_pair_counts_multiply_repeats(spark):
     ("tag_occurrence_counts", A.TAG_OCCURRENCE_COUNTS_SQL),
     ("top_ten_tags", A.TOP_TEN_TAGS_SQL),
     ("most_common_tag", A.MOST_COMMON_TAG_SQL),
-    ("approx_top_tags", A.APPROX_TOP_TAGS_SQL),
     ("top_tag_listener_leaders", A.TOP_TAG_LISTENER_LEADERS_SQL),
     ("tag_listener_rank", A.TAG_LISTENER_RANK_SQL),
     ("rows_in_top_ten_tags", A.ROWS_IN_TOP_TAGS_SQL),
@@ -191,3 +190,12 @@ def test_leaders_come_back_in_rank_order(spark, odd_dir):
     got = [tuple(r) for r in A.top_tag_listener_leaders(spark, odd_dir).collect()]
     expected = [tuple(r) for r in duck_for(odd_dir).execute(A.TOP_TAG_LISTENER_LEADERS_SQL).fetchall()]
     assert got == expected
+
+
+def test_approx_top_tags_are_close_to_exact_counts(spark, small_dir):
+    exact = dict(A.tag_occurrence_counts(spark, small_dir).select("tag", "tag_count").collect())
+    found = dict(A.approx_top_tags(spark, small_dir).collect())
+    rows = sum(exact.values())
+    tenth = sorted(exact.values(), reverse=True)[9]
+    assert len(found) == 10
+    assert all(abs(n - exact[tag]) <= 0.01 * rows and exact[tag] >= tenth - 0.01 * rows for tag, n in found.items())

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_for
+from duck_rows import assert_same_rows, duck_for
 from quarry.operators.classify import evaluate, hard_auc
 from quarry.operators.text import with_clean_text, with_tokens, with_words
 from quarry.plans import comments as C
@@ -168,13 +168,17 @@ def test_pipeline_preparation_equals_column_preparation(spark):
     assert via_stages == via_columns
 
 
-def test_term_bucket_column_matches_hashing_tf_with_nulls(spark):
-    from quarry.functions.hashing import term_bucket
+def test_probability_of_one_half_predicts_one(spark):
+    """A model without coefficients gives every row probability 0.5."""
+    from pyspark.ml.linalg import Vectors
 
-    terms = ["cat", "", "a", "cat", None, "abcd", "café", "привет", None, "x" * 41]
-    df = spark.createDataFrame([(t,) for t in terms], "w string")
-    got = [r["b"] for r in df.select(term_bucket("w", 1024).alias("b")).collect()]
-    index = _indexer(1024)
-    assert got == [None if t is None else index(t) for t in terms]
-    nulls = spark.createDataFrame([(None,), (None,)], "w string").select(term_bucket("w", 8).alias("b"))
-    assert [r["b"] for r in nulls.collect()] == [None, None]
+    from quarry.operators.classify import fit_per_label, predict_per_label
+
+    rows = spark.createDataFrame([(Vectors.dense([0.0]), 0), (Vectors.dense([0.0]), 1)], ["features", "toxic"])
+    scored = predict_per_label(fit_per_label(rows, ["toxic"]), rows).collect()
+    assert [(r.toxic_probability, r.toxic_prediction) for r in scored] == [(0.5, 1.0)] * 2
+
+
+def test_word_vector_partitions_depend_on_rows_alone(spark):
+    rows = spark.range(25_000)
+    assert C.word2vec_partitions(rows.repartition(2)) == C.word2vec_partitions(rows.repartition(9)) == 3

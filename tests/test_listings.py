@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_for
+from duck_rows import assert_same_rows, duck_for
 from quarry.operators.moments import (
     count_mean,
     count_mean_variance,
