@@ -156,16 +156,18 @@ class PieceVocabulary:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and the texts' offsets among them; nulls have none."""
         data, offsets = text_bytes(texts)
-        runs = [self._encode_run(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in document_runs(offsets, 4 << 20)]
+        runs = [self._encode_run(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in document_runs(offsets)]
         sizes = np.concatenate([np.zeros(1, np.int64), *(np.diff(bounds) for _, bounds in runs)])
         return np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in runs)]), np.cumsum(sizes)
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
         """Texts of the id sequences that ``bounds`` delimits; bytes that aren't UTF-8 become U+FFFD."""
-        data, at = gathered(self.bytes, self.byte_bounds, ids)
-        raw, ends = data.tobytes(), at[bounds].tolist()
-        skip = len(self.prefix)
-        return [raw[a + skip * (raw[a : a + 1] == b" ") : b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
+        skip, out = len(self.prefix), []
+        for first, last in document_runs(bounds, 1 << 18):
+            data, at = gathered(self.bytes, self.byte_bounds, ids[bounds[first] : bounds[last]])
+            raw, ends = data.tobytes(), at[bounds[first : last + 1] - bounds[first]].tolist()
+            out += [raw[a + skip * (raw[a : a + 1] == b" ") : b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
+        return out
 
 
 @cache
