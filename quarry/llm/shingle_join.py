@@ -13,6 +13,7 @@ linked with any, and a fixed third of all possible shingles is enough to see tha
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 from math import comb
 
@@ -28,8 +29,8 @@ from quarry.session import fresh_path, materialize
 SHINGLE_WORDS = 5
 #: One in so many possible shingles is counted to clear documents.
 COUNTED = 3
-#: Steps of inverted-list neighbours that are compared before the lists are compared in full.
-NEIGHBOUR_ROUNDS, NEIGHBOURS = 2, 3
+#: Before the inverted lists are compared in full, each set is compared with so many neighbours, in so many orders.
+NEIGHBOURS, NEIGHBOUR_ORDERS = 3, 2
 
 
 def needed_overlap(a: int, b: int) -> int:
@@ -134,7 +135,7 @@ def _verified(pairs: DataFrame, prefixes: DataFrame) -> DataFrame:
     return materialize(both.filter(180 * overlap >= 80 * (F.col("n_a") + F.col("n_b"))).select("a", "b"), fresh_path(pairs.sparkSession, "verified-links"))
 
 
-def _neighbour_pairs(postings: DataFrame, turn: int) -> DataFrame:
+def _neighbour_pairs(scanned: DataFrame, turn: int) -> DataFrame:
     """Pairs of near neighbours in the inverted lists, in an order that changes with ``turn``.
 
     The lists are dealt out by ranges, so a long list is spread over tasks.
@@ -142,16 +143,15 @@ def _neighbour_pairs(postings: DataFrame, turn: int) -> DataFrame:
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shingle, doc, n, label = (batch[c].to_numpy() for c in ("shingle", "doc_id", "n", "label"))
+            shingle, doc, n = (batch[c].to_numpy() for c in ("shingle", "doc_id", "n"))
             for step in range(1, NEIGHBOURS + 1):
-                near = (shingle[step:] == shingle[:-step]) & (label[step:] != label[:-step])
-                near &= 5 * np.minimum(n[step:], n[:-step]) >= 4 * np.maximum(n[step:], n[:-step])
+                near = (shingle[step:] == shingle[:-step]) & (5 * np.minimum(n[step:], n[:-step]) >= 4 * np.maximum(n[step:], n[:-step]))
                 x, y = doc[step:][near], doc[:-step][near]
                 found = pa.table({"a": np.minimum(x, y), "b": np.maximum(x, y)}).group_by(["a", "b"]).aggregate([])
                 yield from found.to_batches()
 
     order = F.xxhash64("doc_id", F.lit(turn))
-    dealt = postings.withColumn("turn", order).repartitionByRange("shingle", "turn").sortWithinPartitions("shingle", "turn")
+    dealt = scanned.withColumn("turn", order).repartitionByRange("shingle", "turn").sortWithinPartitions("shingle", "turn")
     return dealt.mapInArrow(pairs, "a long, b long")
 
 
@@ -165,23 +165,19 @@ def _heavy_links(sets: DataFrame) -> DataFrame:
     spark = sets.sparkSession
     prefixes = _prefixes(sets)
     scanned = prefixes.select("doc_id", "n", F.explode(F.slice("shared", F.lit(1), F.col("scanned"))).alias("shingle"))
-    links = spark.createDataFrame([], "a long, b long")
-    for turn in range(NEIGHBOUR_ROUNDS + 1):
-        groups = connected_components(links) if turn else links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        groups = materialize(groups, fresh_path(spark, "list-groups"))
-        labelled = scanned.join(groups, scanned["doc_id"] == groups["node"], "left").select("shingle", "doc_id", "n", F.coalesce("component", "doc_id").alias("label"))
-        mixed_lists = labelled.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high").select("shingle")
-        mixed_lists = materialize(mixed_lists, fresh_path(spark, "mixed-lists"))
-        postings = materialize(labelled.join(mixed_lists, "shingle", "left_semi"), fresh_path(spark, "postings"))
-        if turn < NEIGHBOUR_ROUNDS:
-            links = links.union(_verified(_neighbour_pairs(postings, turn), prefixes))
-    largest = postings.groupBy("shingle", "label").agg(F.count("*").alias("n")).groupBy("shingle").agg(F.max_by("label", F.struct("n", "label")).alias("largest"))
-    largest = materialize(largest, fresh_path(spark, "largest-groups"))
+    near = reduce(DataFrame.union, [_neighbour_pairs(scanned, turn) for turn in range(NEIGHBOUR_ORDERS)])
+    groups = materialize(connected_components(_verified(near, prefixes)), fresh_path(spark, "list-groups"))
+
+    labelled = scanned.join(groups, scanned["doc_id"] == groups["node"], "left").select("shingle", "doc_id", "n", F.coalesce("component", "doc_id").alias("label"))
+    postings = materialize(labelled, fresh_path(spark, "postings"))
+    sizes = postings.groupBy("shingle", "label").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("shingle").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count("*").alias("labels")).filter("labels > 1")
+    largest = materialize(largest.select("shingle", "largest"), fresh_path(spark, "largest-groups"))
     rest = materialize(postings.join(largest, "shingle").filter("label <> largest").drop("largest"), fresh_path(spark, "other-postings"))
     x, y = rest.alias("x"), postings.alias("y")
     alike = F.expr("x.shingle = y.shingle and x.label <> y.label and 5 * least(x.n, y.n) >= 4 * greatest(x.n, y.n)")
     pairs = x.join(y, alike).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-    return links.union(_verified(pairs, prefixes))
+    return groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_verified(pairs, prefixes))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
