@@ -31,6 +31,8 @@ SHINGLE_WORDS = 5
 COUNTED = 3
 #: Before the inverted lists are compared in full, each set is compared with so many neighbours, in so many orders.
 NEIGHBOURS, NEIGHBOUR_ORDERS = 3, 2
+#: 64-bit words in a set's parity bits: enough to tell sets of up to about a thousand shingles apart.
+PARITY_WORDS = 8
 
 
 def needed_overlap(a: int, b: int) -> int:
@@ -38,6 +40,29 @@ def needed_overlap(a: int, b: int) -> int:
     return -(-4 * (a + b) // 9)
 
 
+def _parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """For each bit, whether the set has an odd number of shingles that hash to it.
+
+    Each shingle that only one of two sets has changes one bit, so the sets differ in at least as many
+    shingles as their parities differ in bits.
+    """
+    counts = np.bincount((mixed(shingles) % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits(counts & 1).view(np.int64)
+
+
+def _with_parity(sets: DataFrame) -> DataFrame:
+    """``sets`` with the column ``parity``."""
+
+    def parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [_parity_bits(s.values.to_numpy().view(np.uint64)) for s in batch["shingles"]]
+            ends = np.arange(len(own) + 1, dtype=np.int32) * PARITY_WORDS
+            parity = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int64), *own])))
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("doc_id", "n", "shingles")), parity], ["doc_id", "n", "shingles", "parity"])
+
+    return sets.select("doc_id", "n", "shingles").mapInArrow(parities, "doc_id long, n long, shingles array<long>, parity array<long>")
+
+
 def _sets(docs: DataFrame, every: int = 1) -> DataFrame:
     """``doc_id``, set size ``n``, the sorted different shingle hashes (one in ``every`` possible) and a hash of the set."""
 
@@ -113,7 +138,7 @@ def _light_links(sets: DataFrame, boundary: int) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame) -> DataFrame:
-    """Sets that share one of their rarest shingles: ``doc_id``, ``n``, ``shared`` shingles (rarest first), ``scanned``.
+    """Sets that share one of their rarest shingles: ``doc_id``, ``n``, ``parity``, ``shared`` shingles (rarest first), ``scanned``.
 
     A set's shingles that no other set has come first in its prefix; ``scanned`` is how many of ``shared`` follow.
     """
@@ -124,7 +149,8 @@ def _prefixes(sets: DataFrame) -> DataFrame:
     found = rows.join(often, "shingle").groupBy("doc_id", "n").agg(shared.alias("shared"))
     found = found.select("doc_id", "n", F.transform("shared", lambda s: s["shingle"]).alias("shared"))
     found = found.withColumn("scanned", (_distinctive(F.col("n")) - (F.col("n") - F.size("shared"))).cast("int"))
-    return materialize(found.filter("scanned > 0"), fresh_path(spark, "prefixes"))
+    parity = _with_parity(sets).select("doc_id", "parity")
+    return materialize(found.filter("scanned > 0").join(parity, "doc_id"), fresh_path(spark, "prefixes"))
 
 
 def _verified(pairs: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -144,14 +170,16 @@ def _neighbour_pairs(scanned: DataFrame, turn: int) -> DataFrame:
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shingle, doc, n = (batch[c].to_numpy() for c in ("shingle", "doc_id", "n"))
+            parity = batch["parity"].flatten().to_numpy().view(np.uint64).reshape(-1, PARITY_WORDS)
             for step in range(1, NEIGHBOURS + 1):
-                near = (shingle[step:] == shingle[:-step]) & (5 * np.minimum(n[step:], n[:-step]) >= 4 * np.maximum(n[step:], n[:-step]))
+                differ = np.bitwise_count(parity[step:] ^ parity[:-step]).sum(axis=1, dtype=np.int64)
+                near = (shingle[step:] == shingle[:-step]) & (9 * differ <= n[step:] + n[:-step])
                 x, y = doc[step:][near], doc[:-step][near]
                 found = pa.table({"a": np.minimum(x, y), "b": np.maximum(x, y)}).group_by(["a", "b"]).aggregate([])
                 yield from found.to_batches()
 
     order = F.xxhash64("doc_id", F.lit(turn))
-    dealt = scanned.withColumn("turn", order).repartitionByRange("shingle", "turn").sortWithinPartitions("shingle", "turn")
+    dealt = scanned.drop("left").withColumn("turn", order).repartitionByRange("shingle", "turn").sortWithinPartitions("shingle", "turn")
     return dealt.mapInArrow(pairs, "a long, b long")
 
 
@@ -164,18 +192,21 @@ def _heavy_links(sets: DataFrame) -> DataFrame:
     """
     spark = sets.sparkSession
     prefixes = _prefixes(sets)
-    scanned = prefixes.select("doc_id", "n", F.explode(F.slice("shared", F.lit(1), F.col("scanned"))).alias("shingle"))
+    scanned = prefixes.select("doc_id", "n", "parity", (F.col("n") - F.size("shared")).alias("own"), F.posexplode(F.slice("shared", F.lit(1), F.col("scanned"))).alias("place", "shingle"))
+    # The shingle and those after it, rarest first: no more can be common to two sets if it is the first that is.
+    scanned = scanned.withColumn("left", F.col("n") - F.col("own") - F.col("place")).drop("own", "place")
     near = reduce(DataFrame.union, [_neighbour_pairs(scanned, turn) for turn in range(NEIGHBOUR_ORDERS)])
     groups = materialize(connected_components(_verified(near, prefixes)), fresh_path(spark, "list-groups"))
 
-    labelled = scanned.join(groups, scanned["doc_id"] == groups["node"], "left").select("shingle", "doc_id", "n", F.coalesce("component", "doc_id").alias("label"))
+    labelled = scanned.join(groups, scanned["doc_id"] == groups["node"], "left").select("shingle", "doc_id", "n", "left", "parity", F.coalesce("component", "doc_id").alias("label"))
     postings = materialize(labelled, fresh_path(spark, "postings"))
     sizes = postings.groupBy("shingle", "label").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("shingle").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count("*").alias("labels")).filter("labels > 1")
     largest = materialize(largest.select("shingle", "largest"), fresh_path(spark, "largest-groups"))
     rest = materialize(postings.join(largest, "shingle").filter("label <> largest").drop("largest"), fresh_path(spark, "other-postings"))
     x, y = rest.alias("x"), postings.alias("y")
-    alike = F.expr("x.shingle = y.shingle and x.label <> y.label and 5 * least(x.n, y.n) >= 4 * greatest(x.n, y.n)")
+    differ = " + ".join(f"bit_count(x.parity[{i}] ^ y.parity[{i}])" for i in range(PARITY_WORDS))
+    alike = F.expr(f"x.shingle = y.shingle and x.label <> y.label and 9 * least(x.left, y.left) >= 4 * (x.n + y.n) and 9 * ({differ}) <= x.n + y.n")
     pairs = x.join(y, alike).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
     return groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_verified(pairs, prefixes))
 

@@ -5,7 +5,9 @@ import random
 import re
 from collections import defaultdict
 
-from quarry.llm import queries
+import numpy as np
+
+from quarry.llm import queries, shingle_join
 from quarry.llm.block_names import exact_copies, without_copies
 from quarry.llm.components import connected_components
 from quarry.llm.shingle_join import near_duplicates, needed_overlap, without_near_duplicates
@@ -108,3 +110,12 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 200 + i) for i in range(50)] + [(7, 7)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in [100, *range(200, 250)]}
+
+
+def test_parity_bits_never_differ_in_more_places_than_the_sets():
+    draw = np.random.default_rng(3)
+    for size in (0, 1, 40, 900):
+        for changed in (0, 1, size // 10, size):
+            one = draw.integers(0, 1 << 63, size + changed, dtype=np.uint64)
+            a, b = (shingle_join._parity_bits(s).view(np.uint64) for s in (one[:size], one[changed:]))
+            assert np.bitwise_count(a ^ b).sum() <= len(np.setxor1d(one[:size], one[changed:]))
