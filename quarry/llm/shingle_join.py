@@ -33,6 +33,8 @@ COUNTED = 3
 NEIGHBOURS, NEIGHBOUR_ORDERS = 3, 2
 #: 64-bit words in a set's parity bits: enough to tell sets of up to about a thousand shingles apart.
 PARITY_WORDS = 8
+#: Documents are picked by broadcast bitmaps of 4 KB for 32,768 ids each, unless that takes more than 64 MB.
+MOST_BITMAPS = 16384
 
 
 def needed_overlap(a: int, b: int) -> int:
@@ -91,8 +93,8 @@ def _distinctive(n: Column) -> Column:
     return n - F.ceil(4 * n / 5) + 1
 
 
-def _open_documents(docs: DataFrame) -> DataFrame:
-    """Sizes of all sets, and whether the counted shingles leave it open that the document is linked."""
+def _cleared_documents(docs: DataFrame) -> DataFrame:
+    """Ids of documents that have enough counted shingles to themselves to be linked with none."""
     spark = docs.sparkSession
     counted = _sets(docs.filter("doc_id is not null"), COUNTED).select("doc_id", "n", F.explode("shingles").alias("shingle"))
     once = counted.groupBy("shingle").agg(F.count("*").alias("docs"), F.min("doc_id").alias("doc_id"), F.min("n").alias("n")).filter("docs = 1")
@@ -100,6 +102,17 @@ def _open_documents(docs: DataFrame) -> DataFrame:
     return materialize(own.filter(F.col("own") >= _distinctive(F.col("n"))).select("doc_id"), fresh_path(spark, "cleared-documents"))
 
 
+def _picked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` is in ``ids``, without a shuffle of the texts if bitmaps of the ids are small."""
+    ids = ids.withColumn("bucket", F.bitmap_bucket_number("doc_id"))
+    if ids.select("bucket").distinct().count() > MOST_BITMAPS:
+        return docs.join(ids.select("doc_id"), "doc_id", "left_semi")
+    bitmaps = ids.groupBy("bucket").agg(F.bitmap_construct_agg(F.bitmap_bit_position("doc_id")).alias("bits"))
+    placed = docs.withColumn("bucket", F.bitmap_bucket_number("doc_id")).withColumn("place", F.bitmap_bit_position("doc_id"))
+    is_set = F.expr("getbit(cast(conv(hex(substring(bits, cast(place div 8 as int) + 1, 1)), 16, 10) as int), cast(place % 8 as int)) = 1")
+    return placed.join(F.broadcast(bitmaps), "bucket").filter(is_set).select(docs.columns)
+
+
 def _boundary(sizes: dict[int, int]) -> int:
     """Largest size up to which listing subsets costs no more than scanning, for this histogram of sizes.
 
@@ -220,15 +233,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     document. Rows without an id are compared with nothing and have no component. Other columns are ignored.
     """
     spark = docs.sparkSession
-    cleared = _open_documents(docs)
-    sizes = _sets(docs, 1 << 62).select("doc_id", "n")
-    open_docs = docs.select("doc_id", "text").filter("doc_id is not null").join(cleared, "doc_id", "left_anti")
-    sets = materialize(_sets(open_docs).filter("n > 0"), fresh_path(spark, "shingle-sets"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    sizes = materialize(_sets(docs, 1 << 62).select("doc_id", "n", "whole"), fresh_path(spark, "set-sizes"))
     # Equal sets are linked with their first document, which alone goes on.
-    firsts = materialize(sets.groupBy("n", "whole").agg(F.min("doc_id").alias("first")), fresh_path(spark, "equal-sets"))
-    equal = sets.select("doc_id", "n", "whole").join(firsts, ["n", "whole"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    different = sets.join(firsts.select(F.col("first").alias("doc_id"), "n", "whole"), ["doc_id", "n", "whole"], "left_semi")
-    different = materialize(different.select("doc_id", "n", "shingles"), fresh_path(spark, "different-sets"))
+    firsts = sizes.filter("doc_id is not null and n > 0").groupBy("n", "whole").agg(F.min("doc_id").alias("first"), F.count("*").alias("sets"))
+    firsts = materialize(firsts, fresh_path(spark, "equal-sets"))
+    equal = sizes.join(firsts.filter("sets > 1"), ["n", "whole"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b")).filter("a is not null")
+    open_ids = firsts.select(F.col("first").alias("doc_id")).distinct().join(_cleared_documents(docs), "doc_id", "left_anti")
+    open_ids = materialize(open_ids, fresh_path(spark, "open-documents"))
+    different = materialize(_sets(_picked(docs, open_ids)).filter("n > 0").select("doc_id", "n", "shingles"), fresh_path(spark, "different-sets"))
 
     small = {r["n"]: r["count"] for r in different.filter("n <= 30").groupBy("n").count().collect()}
     boundary = _boundary(small)
