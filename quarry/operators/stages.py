@@ -114,7 +114,9 @@ class VectorStandardScalerModel(Model, _ScalerParams, DefaultParamsWritable, Def
             if scale:
                 x = x / F.lit(s) if s != 0.0 else F.lit(0.0)
             items.append(x)
-        return dataset.withColumn(self.getOutputCol(), array_to_vector(F.array(*items)))
+        scaled = dataset.withColumn(self.getOutputCol(), array_to_vector(F.array(*items)))
+        # The width spares later stages a job that looks at the first row, and lets them take empty input.
+        return scaled.withMetadata(self.getOutputCol(), {"ml_attr": {"num_attrs": len(items)}})
 
 
 class _GDParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter, HasStepSize):

@@ -211,9 +211,12 @@ def _weight_rows(spark: SparkSession, fits: dict[str, np.ndarray]) -> DataFrame:
     return spark.createDataFrame(data, "penalty string, position int, weight double")
 
 
-def clipped_mse_fits(rows: DataFrame, steps: int = CLIPPED_STEPS, penalties=PENALTIES) -> dict[str, np.ndarray]:
-    """Clipped squared-loss descent per penalty on column-normalised rows (one aggregate in total)."""
-    stats = gram_stats(rows, FEATURES, LABEL).normalized()
+def clipped_mse_fits(rows: DataFrame, steps: int = CLIPPED_STEPS, penalties=PENALTIES,
+                     normalize: bool = True) -> dict[str, np.ndarray]:
+    """Clipped squared-loss descent per penalty (one aggregate in total), on column-normalised rows by default."""
+    stats = gram_stats(rows, FEATURES, LABEL)
+    if normalize:
+        stats = stats.normalized()
     return {
         pen: clipped_descent(stats, pen, CLIPPED_RATE, steps, PENALTY_COEFF, CLIPPED_START).weights
         for pen in penalties
@@ -224,11 +227,12 @@ def clipped_mse_fit(spark: SparkSession, tables_dir: str, steps: int = CLIPPED_S
     return _weight_rows(spark, clipped_mse_fits(usable_runs(spark, tables_dir), steps))
 
 
-def clipped_mae_fits(rows: DataFrame, steps: int = CLIPPED_STEPS, penalties=PENALTIES) -> dict[str, np.ndarray]:
-    """Clipped absolute-loss descent for every penalty; each step is one pass over the cached,
-    normalised rows that serves all penalties."""
-    norms = column_norms(rows, FEATURES)
-    scaled = rows.select(*scaled_columns(FEATURES, norms), LABEL).persist()
+def clipped_mae_fits(rows: DataFrame, steps: int = CLIPPED_STEPS, penalties=PENALTIES,
+                     normalize: bool = True) -> dict[str, np.ndarray]:
+    """Clipped absolute-loss descent for every penalty; each step is one pass over the cached rows,
+    normalised by default, that serves all penalties."""
+    columns = scaled_columns(FEATURES, column_norms(rows, FEATURES)) if normalize else FEATURES
+    scaled = rows.select(*columns, LABEL).persist()
     try:
         return descent_per_pass_multi(scaled, FEATURES, LABEL, list(penalties), "mae", CLIPPED_RATE, steps,
                                       PENALTY_COEFF, CLIPPED_START)

@@ -3,8 +3,9 @@
 Writers double embedded quotes (``escape='"'``) and never trim white space, so
 text survives a round trip exactly; readers parse quoted fields that hold
 commas, quotes and newlines (``multiLine``).  A multi-line CSV file cannot be
-split between tasks, so large inputs should come as many files; every reader
-here takes an explicit schema, which avoids an inference pass over the data.
+split between tasks, so large inputs should come as many files.  Readers take
+an explicit schema, which avoids an inference pass over the data; only
+:func:`read_quoted_csv` can do without one.
 """
 
 from __future__ import annotations
@@ -36,16 +37,16 @@ def write_quoted_csv(df: DataFrame, path: str, header: bool = False, partition_b
     w.csv(path)
 
 
-def read_quoted_csv(spark: SparkSession, path: str, schema: StructType | str, header: bool = False) -> DataFrame:
-    """Read quote-aware, multi-line CSV under a fixed schema."""
-    return (
+def read_quoted_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, header: bool = False) -> DataFrame:
+    """Read quote-aware, multi-line CSV under a fixed schema, or infer the types in an extra pass if it is None."""
+    reader = (
         spark.read.options(**EXACT_CSV_OPTIONS)
         .option("multiLine", "true")
         .option("header", str(header).lower())
         .option("mode", "PERMISSIVE")
-        .schema(schema)
-        .csv(path)
     )
+    reader = reader.option("inferSchema", "true") if schema is None else reader.schema(schema)
+    return reader.csv(path)
 
 
 def csv_field_scan(spark: SparkSession, path: str, width: int, fields: dict[str, int]) -> DataFrame:

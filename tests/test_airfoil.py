@@ -232,3 +232,25 @@ def test_standardize_without_usable_rows(spark, small_dir, tmp_path):
     empty = runs.select("run_id", *[F.lit(None).cast("double").alias(c) for c in runs.columns if c != "run_id"])
     empty.write.parquet(f"{tmp_path}/noise_runs.parquet")
     assert R.airfoil_standardize(spark, str(tmp_path)).count() == 0
+
+
+def test_clipped_fits_without_normalisation_equal_row_by_row_descent(spark, small_dir):
+    rows = R.usable_runs(spark, small_dir)
+    data = np.array(rows.select(*R.FEATURES, R.LABEL).collect(), dtype=float)
+    x, y = data[:, :-1], data[:, -1]
+    for fits, gradient in (
+        (R.clipped_mse_fits, lambda e: 2 * x.T @ e / len(y)),
+        (R.clipped_mae_fits, lambda e: x.T @ np.sign(e) / len(y)),
+    ):
+        w = np.full(x.shape[1], R.CLIPPED_START)
+        for _ in range(4):
+            g = gradient(x @ w - y)
+            w = w - R.CLIPPED_RATE * g / max(1.0, np.linalg.norm(g))
+        found = fits(rows, steps=4, penalties=("no_reg",), normalize=False)["no_reg"]
+        np.testing.assert_allclose(found, w, rtol=1e-8)
+
+
+def test_scaled_vectors_keep_their_width(spark):
+    model = VectorStandardScalerModel(mean=[1.0, 2.0], std=[1.0, 0.5])
+    scaled = model.transform(_vectors(spark, [[1.0, 2.0]]).filter("false"))
+    assert scaled.schema[model.getOutputCol()].metadata["ml_attr"]["num_attrs"] == 2

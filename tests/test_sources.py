@@ -59,3 +59,11 @@ def test_tsv_result_lines_keep_nulls_and_arrays(spark, tmp_path):
 
 def test_string_schema_names():
     assert [f.name for f in string_schema(["a", "b"]).fields] == ["a", "b"]
+
+
+def test_quoted_csv_without_a_schema_infers_types(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 'a "b",\nc', 0.5), (2, "d", 1.25)], "id int, text string, share double")
+    write_quoted_csv(rows, str(tmp_path / "t"), header=True)
+    found = read_quoted_csv(spark, str(tmp_path / "t"), header=True)
+    assert found.dtypes == [("id", "int"), ("text", "string"), ("share", "double")]
+    assert sorted(found.collect()) == sorted(rows.collect())
