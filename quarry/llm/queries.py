@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import block_names, labels, language, packing, pieces, quality, toxicity, url_rules, warc
 from quarry.llm.shingle_join import near_duplicates
-from quarry.llm.simhash import compare_with_edits, within_radius
+from quarry.llm.simhash import compare_with_edits, count_within_radius
 from quarry.session import fresh_path, materialize
 from quarry.sources.tables import read_table
 
@@ -30,6 +30,9 @@ SITE_RULES = (
 PREDICT_AT = 0.7
 #: The byte-level tokenizer's end-of-text marker, which keeps its id where it occurs in a text.
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+#: Bits by which fingerprints of edited copies differ at most. Of the different texts whose five-word shingles
+#: have a Jaccard similarity of 0.8 or more, 99.8% lie within it (median 13); unrelated texts hardly ever do.
+NEAR_BITS = 23
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -105,12 +108,12 @@ def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of all documents and of edited copies.
 
-    For every fiftieth id, ``near_documents`` is the number of documents within three bits, itself included.
+    For every fiftieth id, ``near_documents`` is the number of documents within ``NEAR_BITS``, itself included.
     """
     found = compare_with_edits(read_table(spark, tables_dir, "documents"))
     marks = materialize(found, fresh_path(spark, "fingerprints"))
     asked = F.col("doc_id") % 50 == 0
-    near = within_radius(marks, marks.filter(asked)).groupBy("fingerprint").agg(F.sum("n").alias("near_documents"))
+    near = count_within_radius(marks, marks.filter(asked), NEAR_BITS).withColumnRenamed("n", "near_documents")
     near = materialize(near, fresh_path(spark, "near-fingerprints"))
     return marks.join(near, "fingerprint", "left").select(*marks.columns, F.when(asked, F.col("near_documents")).alias("near_documents"))
 

@@ -1,19 +1,19 @@
 """SimHash fingerprints of documents, and search for all fingerprints within a Hamming radius.
 
 Each three-word shingle is a term; its hash votes on every bit, as often as the term occurs. To search,
-fingerprints are cut into blocks. For each choice of blocks that a fingerprint within the radius must
-share in full, a table is keyed by those blocks, and its matches are compared bit by bit.
+fingerprints are cut into blocks of 16 bits, each with a table of the fingerprints by the block's value.
+Two fingerprints within the radius differ little in at least one block, so looking up all values that
+differ in a few bits finds every one; what is found is compared in full.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-from itertools import combinations
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -21,6 +21,10 @@ from quarry.llm.text_arrays import document_runs, mixed, shingle_hashes, text_by
 
 BITS = 128
 TERM_WORDS = 3
+#: Bits of a block.
+BLOCK_BITS = 16
+#: Different fingerprints that one task searches at a time, and how many it looks up in them.
+SEARCHED_ROWS, ASKED_ROWS = 1 << 19, 1 << 16
 
 
 def fingerprints(texts: pa.Array) -> np.ndarray:
@@ -110,27 +114,84 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     return _in_descending_runs(texts).mapInArrow(compare, schema)
 
 
-def _distance(a: str, b: str) -> Column:
-    """Different bits of two hexadecimal fingerprints, compared in parts of 32 bits."""
-    part = lambda c, i: F.conv(F.substring(c, 8 * i + 1, 8), 16, 10).cast("long")
-    return sum((F.bit_count(part(a, i).bitwiseXOR(part(b, i))) for i in range(1, BITS // 32)), F.bit_count(part(a, 0).bitwiseXOR(part(b, 0))))
+def _lookups(radius: int) -> np.ndarray:
+    """What to flip in a fingerprint's blocks to find all others within ``radius``; the block's number stands above its bits.
 
+    The bits by which each block may differ, plus one each, add up to ``radius + 1``: fingerprints that
+    differ by more than that in every block lie outside the radius.
+    """
+    blocks = BITS // BLOCK_BITS
+    ones = np.bitwise_count(np.arange(1 << BLOCK_BITS))
+    shares = [(radius + 1 + i) // blocks for i in range(blocks)]
+    return np.concatenate([np.flatnonzero(ones < share) + (i << BLOCK_BITS) for i, share in enumerate(shares)])
+
+
+def neighbours(marks: np.ndarray, asked: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each row of ``asked``, the places of all rows of ``marks`` within ``radius`` bits, and their distances."""
+    blocks = BITS // BLOCK_BITS
+    numbered = lambda x: x.view(np.uint16).astype(np.int64) + (np.arange(blocks) << BLOCK_BITS)
+    values = numbered(marks).T.ravel()
+    places = np.argsort(values, kind="stable") % max(len(marks), 1)
+    bounds = np.r_[0, np.cumsum(np.bincount(values, minlength=blocks << BLOCK_BITS))]
+    flips = _lookups(radius)
+    block, flips = flips >> BLOCK_BITS, flips & ((1 << BLOCK_BITS) - 1)
+    words = marks.view(np.uint64)
+    for own, row in zip(asked.view(np.uint64), numbered(asked), strict=True):
+        wanted = row[block] ^ flips
+        starts, sizes = bounds[wanted], bounds[wanted + 1] - bounds[wanted]
+        found = places[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+        near = np.unique(found[np.bitwise_count(words[found] ^ own).sum(axis=1) <= radius])
+        yield near, np.bitwise_count(words[near] ^ own).sum(axis=1, dtype=np.int64)
+
+
+def _search(marks: DataFrame, queries: DataFrame, answer: Callable[[pa.Table, pa.Table, np.ndarray, np.ndarray], pa.Table], schema: str) -> DataFrame:
+    """``answer`` for each part of the different fingerprints of ``marks`` with each part of those of ``queries``.
+
+    Equal fingerprints are counted first, so large groups of copies are single rows. Parts are dealt by
+    hash and have a bounded size, however many fingerprints there are.
+    """
+    parts, slices = -(-marks.count() // SEARCHED_ROWS) or 1, -(-queries.count() // ASKED_ROWS) or 1
+    dealt = lambda n: F.pmod(F.xxhash64("fingerprint"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    table = marks.filter("fingerprint is not null").groupBy("fingerprint").agg(F.count("*").alias("n"))
+    table = table.select("fingerprint", "n", dealt(parts).alias("part"), every(slices).alias("slice"))
+    asked = queries.filter("fingerprint is not null").select("fingerprint").distinct()
+    asked = asked.select("fingerprint", every(parts).alias("part"), dealt(slices).alias("slice"))
+    bits = lambda t: np.frombuffer(bytes.fromhex("".join(t["fingerprint"].to_pylist())), np.uint8).reshape(-1, BITS // 8)
+
+    def search(table: pa.Table, asked: pa.Table) -> pa.Table:
+        return answer(table, asked, bits(table), bits(asked))
+
+    return table.groupBy("part", "slice").cogroup(asked.groupBy("part", "slice")).applyInArrow(search, schema)
 
-def within_radius(marks: DataFrame, queries: DataFrame, radius: int = 3, blocks: int = 4) -> DataFrame:
+
+def within_radius(marks: DataFrame, queries: DataFrame, radius: int = 3) -> DataFrame:
     """For each different ``fingerprint`` of ``queries``, all of ``marks`` that differ in at most ``radius`` bits.
 
     Returns ``fingerprint``, ``near`` (a fingerprint of ``marks``), ``distance`` and ``n`` (how many rows of
-    ``marks`` have it). Equal fingerprints are counted first, so large groups of copies are single rows.
-    Fingerprints differ in at most ``radius`` of the ``blocks`` (of equal length, more than ``radius``), so they
-    share one of the choices of the rest.
+    ``marks`` have it).
     """
-    width = BITS // 4 // blocks
-    if blocks <= radius or width * blocks * 4 != BITS:
-        raise ValueError("the number of blocks must be larger than the radius and divide the fingerprint")
-    choices = list(combinations(range(blocks), blocks - radius))
-    key = lambda choice: F.concat(F.lit(f"{choice}"), *[F.substring("fingerprint", width * i + 1, width) for i in choice])
-    keys = F.explode(F.array(*map(key, choices))).alias("key")
-    table = marks.groupBy("fingerprint").agg(F.count("*").alias("n")).select(F.col("fingerprint").alias("near"), "n", keys)
-    asked = queries.select("fingerprint").distinct().select("fingerprint", keys)
-    found = asked.join(table, "key").withColumn("distance", _distance("fingerprint", "near")).filter(F.col("distance") <= radius)
-    return found.select("fingerprint", "near", "distance", "n").distinct()
+
+    def pairs(table: pa.Table, asked: pa.Table, marks: np.ndarray, wanted: np.ndarray) -> pa.Table:
+        found = list(neighbours(marks, wanted, radius))
+        near = pa.array(np.concatenate([np.zeros(0, np.int64), *[places for places, _ in found]]))
+        own = pa.array(np.repeat(np.arange(len(found)), [len(places) for places, _ in found]))
+        distance = pa.array(np.concatenate([np.zeros(0, np.int64), *[d for _, d in found]]))
+        columns = [asked["fingerprint"].take(own), table["fingerprint"].take(near), distance, table["n"].take(near)]
+        return pa.table(columns, names=["fingerprint", "near", "distance", "n"])
+
+    return _search(marks, queries, pairs, "fingerprint string, near string, distance long, n long")
+
+
+def count_within_radius(marks: DataFrame, queries: DataFrame, radius: int) -> DataFrame:
+    """For each different ``fingerprint`` of ``queries``, the number ``n`` of rows of ``marks`` within ``radius`` bits.
+
+    Pairs are counted where they are found, so large groups of similar documents make no more rows.
+    """
+
+    def counts(table: pa.Table, asked: pa.Table, marks: np.ndarray, wanted: np.ndarray) -> pa.Table:
+        rows = table["n"].to_numpy()
+        found = pa.array([int(rows[places].sum()) for places, _ in neighbours(marks, wanted, radius)], pa.int64())
+        return pa.table([asked["fingerprint"], found], names=["fingerprint", "n"])
+
+    return _search(marks, queries, counts, "fingerprint string, n long").groupBy("fingerprint").agg(F.sum("n").alias("n"))

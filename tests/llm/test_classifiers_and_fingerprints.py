@@ -84,3 +84,34 @@ def test_search_finds_all_fingerprints_within_the_radius(spark):
     found = {(r.fingerprint, r.near): (r.distance, r.n) for r in simhash.within_radius(table, table).collect()}
     distance = np.unpackbits(marks[:, None] ^ marks[None], axis=2).sum(axis=2)
     assert found == {(names[i], names[j]): (distance[i, j], names.count(names[j])) for i, j in np.argwhere(distance <= 3)}
+
+
+def test_edited_copies_count_as_near_documents(spark, tmp_path, monkeypatch):
+    """The texts are made up for the test: four copies with one to four changed words each, and unrelated ones."""
+    make = np.random.default_rng(5)
+    text = lambda: [f"w{i}" for i in make.integers(0, 5000, 300)]
+    first = text()
+    rows = [(0, " ".join(first))]
+    for i in range(1, 5):
+        edited = list(first)
+        for place in make.choice(300, i, replace=False):
+            edited[place] = "changed"
+        rows.append((i, " ".join(edited)))
+    rows += [(i, " ".join(text())) for i in range(5, 101)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(simhash, "SEARCHED_ROWS", 30)
+    monkeypatch.setattr(simhash, "ASKED_ROWS", 40)
+    found = {r.doc_id: r.near_documents for r in queries.document_fingerprints(spark, str(tmp_path)).collect()}
+    assert {i: n for i, n in found.items() if n is not None} == {0: 5, 50: 1, 100: 1}
+
+
+def test_lookups_find_every_neighbour_at_any_radius():
+    make = np.random.default_rng(6)
+    marks = np.repeat(make.integers(0, 256, (20, simhash.BITS // 8), dtype=np.uint8), 40, axis=0)
+    flips = make.random((len(marks), simhash.BITS)) < make.uniform(0, 0.3, (len(marks), 1))
+    marks ^= np.packbits(flips, axis=1)
+    distance = np.unpackbits(marks[:, None] ^ marks[None], axis=2).sum(axis=2)
+    for radius in (0, 3, 7, 20, queries.NEAR_BITS, 30):
+        for own, (places, bits) in zip(distance, simhash.neighbours(marks, marks, radius), strict=True):
+            assert places.tolist() == np.flatnonzero(own <= radius).tolist()
+            assert bits.tolist() == own[places].tolist()
