@@ -3,6 +3,8 @@
 Every letter has a fixed random vector of +1 and -1. An n-gram's vector binds its letters' vectors,
 each rotated by its place, by multiplication. A text is the bundle (sum) of its n-grams' vectors, and a
 language the bundle of its texts. A text gets the language whose prototype has the largest cosine.
+That only compares the languages with each other; whether a text is in one of them at all shows in its
+cosine with the whole bundle, set against what that language's texts of the same length have.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, FloatType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, FloatType, LongType, StringType, StructField, StructType
 
 from quarry.llm.labels import bounded_sample
 from quarry.llm.text_arrays import code_points, document_runs, text_bytes
@@ -31,6 +33,10 @@ SYMBOLS = 64
 #: How sharply the score tells the best language from the others.
 SHARPNESS = 30.0
 UNDETERMINED = "und"
+#: A text is foreign to its best language below this share of the median cosine of that language's texts.
+LEAST_LIKENESS = 0.4
+#: Classes of text length; each holds texts of up to twice as many letters as the one before.
+LENGTHS = 40
 
 
 @cache
@@ -98,10 +104,11 @@ PREDICTION = StructType([StructField("lang", StringType()), StructField("score",
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages and their prototypes (unit rows), less what all languages share."""
+    """Languages, their prototypes (unit rows) less what all languages share, and their whole bundles (unit rows)."""
 
     languages: list[str]
     prototypes: np.ndarray
+    bundles: np.ndarray
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         vectors, letters = text_vectors(texts)
@@ -122,23 +129,76 @@ class LanguageModel:
 
         return F.arrow_udf(identify, PREDICTION)(text)
 
+    def likeness(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Number of each text's best language (-1 without letters), class of its length, and cosine with that language's bundle."""
+        vectors, letters = text_vectors(texts)
+        lengths = np.minimum(np.log2(letters + 1).astype(np.int64), LENGTHS - 1)
+        if not self.languages:
+            return np.full(len(vectors), -1), lengths, np.zeros(len(vectors))
+        best = (vectors @ self.prototypes.T.astype(np.float32)).argmax(axis=1)
+        return np.where(letters > 0, best, -1), lengths, (vectors * self.bundles[best]).sum(axis=1, dtype=float)
+
+
+@dataclass(frozen=True)
+class KnownLanguages:
+    """A model and the least likeness of a text to its best language: [language, class of length]."""
+
+    model: LanguageModel
+    limits: np.ndarray
+
+    def include(self, text: str | Column) -> Column:
+        """Whether the text is in one of the languages; false if it is null or has no letter."""
+
+        def include(texts: pa.Array) -> pa.Array:
+            best, lengths, cosines = self.model.likeness(texts)
+            found = best >= 0
+            found[found] = cosines[found] >= self.limits[best[found], lengths[found]]
+            return pa.array(found)
+
+        return F.arrow_udf(include, BooleanType())(text)
+
+
+def _labelled(docs: DataFrame, max_rows: int) -> DataFrame:
+    return bounded_sample(docs.select("doc_id", "text", "lang").filter("text is not null and lang is not null"), max_rows)
+
 
 def fit_languages(docs: DataFrame, max_rows: int = FIT_ROWS) -> LanguageModel:
     """Prototypes from up to ``max_rows`` of ``docs`` (``doc_id``, ``text``, ``lang``) with text and language.
 
     Texts become vectors and are summed by language on the executors; the driver gets one vector a language.
     """
-    known = docs.select("doc_id", "text", "lang").filter("text is not null and lang is not null")
-    places = bounded_sample(known, max_rows).select("lang", F.posexplode(vector_column("text")).alias("place", "value"))
+    places = _labelled(docs, max_rows).select("lang", F.posexplode(vector_column("text")).alias("place", "value"))
     sums = places.groupBy("lang", "place").agg(F.sum("value").alias("value")).toPandas()
     if not len(sums):
-        return LanguageModel([], np.zeros((0, DIMENSIONS)))
+        return LanguageModel([], np.zeros((0, DIMENSIONS)), np.zeros((0, DIMENSIONS)))
     table = sums.pivot(index="lang", columns="place", values="value").sort_index()
-    return LanguageModel(list(table.index), centred(table.to_numpy()))
+    return LanguageModel(list(table.index), centred(table.to_numpy()), _unit(table.to_numpy()))
+
+
+def fit_known_languages(docs: DataFrame, max_rows: int = FIT_ROWS) -> KnownLanguages:
+    """Fit the languages, then measure how like them their own texts are, by length.
+
+    Lengths without texts lie between their neighbours; texts shorter than all that were learned from are not judged.
+    """
+    model = fit_languages(docs, max_rows)
+
+    def measure(texts: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(list(map(pa.array, model.likeness(texts))), ["best", "length", "cosine"])
+
+    schema = StructType([StructField("best", LongType()), StructField("length", LongType()), StructField("cosine", DoubleType())])
+    own = _labelled(docs, max_rows).select(F.arrow_udf(measure, schema)("text").alias("own")).select("own.*").filter("best >= 0")
+    medians = own.groupBy("best", "length").agg(F.percentile_approx("cosine", 0.5).alias("cosine")).orderBy("length").toPandas()
+    limits = np.zeros((len(model.languages), LENGTHS))
+    for best, rows in medians.groupby("best"):
+        limits[best] = LEAST_LIKENESS * np.interp(np.arange(LENGTHS), rows["length"], rows["cosine"], left=0.0)
+    return KnownLanguages(model, limits)
+
+
+def _unit(x: np.ndarray) -> np.ndarray:
+    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
 
 def centred(sums: np.ndarray) -> np.ndarray:
     """Unit prototypes from summed vectors; with several languages, their mean is taken off first."""
-    unit = lambda x: x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
-    prototypes = unit(sums)
-    return unit(prototypes - prototypes.mean(axis=0)) if len(prototypes) > 1 else prototypes
+    prototypes = _unit(sums)
+    return _unit(prototypes - prototypes.mean(axis=0)) if len(prototypes) > 1 else prototypes

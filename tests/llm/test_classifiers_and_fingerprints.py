@@ -5,6 +5,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 
+import corpus_pipeline
 from quarry.llm import language, quality, queries, simhash, toxicity
 
 
@@ -115,3 +116,20 @@ def test_lookups_find_every_neighbour_at_any_radius():
         for own, (places, bits) in zip(distance, simhash.neighbours(marks, marks, radius), strict=True):
             assert places.tolist() == np.flatnonzero(own <= radius).tolist()
             assert bits.tolist() == own[places].tolist()
+
+
+def test_texts_in_other_languages_are_left_out(spark, tables_dir):
+    """The added texts are in languages that the tables don't hold; the last is made-up letter junk."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang")
+    letters = np.random.default_rng(8).choice(list("abcdefghijklmnopqrstuvwxyz"), (60, 6))
+    others = [
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью.",
+        "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι στην αξιοπρέπεια και τα δικαιώματα.",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
+        " ".join(map("".join, letters)),
+    ]
+    added = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(others)], "doc_id long, text string, lang string")
+    kept = [r.doc_id for r in corpus_pipeline.known_language(spark, docs.unionByName(added), tables_dir).select("doc_id").collect()]
+    assert min(kept) >= 0
+    assert len(kept) >= 0.98 * docs.count()
