@@ -1,7 +1,8 @@
 """Toxicity by a weighted lexicon, matched in one Aho-Corasick pass over folded text.
 
 Folding undoes disguises: letters lose case and accents, look-alike letters of other alphabets and
-digits written for letters become the Latin letter, and everything else separates words. Lexicon
+digits written for letters become the Latin letter, styled letters become plain, combining marks and
+invisible characters are dropped, and everything else separates words. Lexicon
 entries are whole words or beginnings of words with a weight. Exception phrases, two-word phrases
 around an entry that only harmless texts use, take the weight back. The sum is set against the text's
 length, and a logistic function turns both into a score.
@@ -9,6 +10,7 @@ length, and a logistic function turns both into a score.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from collections import Counter
 from collections.abc import Iterable
@@ -39,16 +41,20 @@ LEAST_RATIO = 30.0
 HOMOGLYPHS = dict(zip("авеіјкмнорсԁѕтухѵԛԝαβεικνορτυχ", "abeijkmhopcdstyxvqwabeiknoptux", strict=True))
 #: Digits and signs written for letters; "1" and "l" both become "i".
 SUBSTITUTIONS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "l": "i"}
+#: Letters by category that show nothing.
+FILLERS = "\u115f\u1160"
 
 
 @cache
 def _folded() -> np.ndarray:
-    """What each code point of the basic plane becomes: a letter, or a space."""
-    table = np.full(1 << 16, 32, np.uint32)
-    for code in range(1 << 16):
+    """What each code point becomes: a letter, a space, or 0 if it is dropped."""
+    table = np.full(sys.maxunicode + 1, 32, np.uint32)
+    for code in range(len(table)):
         char = unicodedata.normalize("NFKD", chr(code))[0].lower()[0]
         char = SUBSTITUTIONS.get(char := HOMOGLYPHS.get(char, char), char)
-        if char.isalpha():
+        if char in FILLERS or unicodedata.category(char) in ("Mn", "Mc", "Me", "Cf"):
+            table[code] = 0
+        elif char.isalpha():
             table[code] = ord(char)
     return table
 
@@ -59,8 +65,9 @@ def folded_run(data: np.ndarray, offsets: np.ndarray) -> tuple[str, np.ndarray]:
     Every text begins and ends with a space.
     """
     codes, bounds = code_points(data, offsets)
-    table = _folded()
-    marks = table[np.minimum(codes, len(table) - 1)]
+    marks = _folded()[codes]
+    shown = marks > 0
+    marks, bounds = marks[shown], np.r_[0, np.cumsum(shown)][bounds]
     marks = np.insert(marks, bounds[:-1], 32)
     bounds = bounds + np.arange(len(bounds))
     keep = (marks != 32) | np.r_[True, marks[:-1] != 32]

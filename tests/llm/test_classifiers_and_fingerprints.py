@@ -39,6 +39,16 @@ def test_toxic_words_are_found_in_disguise():
     assert (model.statistics(pa.array(texts))[:, 0] > 0).tolist() == [True, True, True, False, False, False, False]
 
 
+def test_styled_letters_marks_and_invisible_characters_hide_no_words():
+    """The insult and its disguises are made up for the test."""
+    model = toxicity.ToxicityModel({f" {toxicity.fold('blorky')} ": 5.0})
+    styled = ["".join(chr(first + ord(c) - 97) for c in "blorky") for first in (0x1D41A, 0x1D4EA, 0x1D5BA, 0x1D68A)]
+    cut = [between.join("blorky") for between in ("\u0301", "\u200b", "\u200d", "\u2060", "\u00ad", "\ufeff", "\u3164")]
+    texts = [f"you {word}!" for word in styled + cut] + ["\u0301\u200b", "b l o r k y", "\U0001f600 blor\U0001f600ky"]
+    assert (model.statistics(pa.array(texts))[:, 0] > 0).tolist() == [True] * 11 + [False] * 3
+    assert toxicity.fold("cafe\u0301 \u200b caf\u00e9") == "cafe cafe"
+
+
 def test_discriminant_matches_gaussian_densities():
     make = np.random.default_rng(1)
     x = np.vstack([make.normal(0, 1, (4000, quality.N_STATISTICS)), make.normal(1, 2, (4000, quality.N_STATISTICS))])
