@@ -9,6 +9,7 @@ cosine with the whole bundle, set against what that language's texts of the same
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from dataclasses import dataclass
 from functools import cache
@@ -41,9 +42,9 @@ LENGTHS = 40
 
 @cache
 def _symbol_of() -> np.ndarray:
-    """Symbol of each code point of the basic plane, in either case; 0 if it isn't a letter."""
-    table = np.zeros(1 << 16, np.int64)
-    for code in range(1 << 16):
+    """Symbol of each code point, in either case; 0 if it isn't a letter."""
+    table = np.zeros(sys.maxunicode + 1, np.int64)
+    for code in range(len(table)):
         char = chr(code).lower()[0]
         if unicodedata.category(char)[0] == "L":
             table[code] = ord(char) - 96 if "a" <= char <= "z" else 27 + ord(char) * 40_503 % 65_537 % (SYMBOLS - 27)
@@ -59,8 +60,7 @@ def _letter_vectors() -> np.ndarray:
 
 def _run_vectors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     codes, bounds = code_points(data, offsets)
-    table = _symbol_of()
-    symbols = table[np.minimum(codes, len(table) - 1)]
+    symbols = _symbol_of()[codes]
     doc = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
     letters = np.bincount(doc[symbols > 0], minlength=len(offsets) - 1)
     # A gap before and after each text, and one gap for any run of other characters.

@@ -128,6 +128,16 @@ def test_lookups_find_every_neighbour_at_any_radius():
             assert bits.tolist() == own[places].tolist()
 
 
+def test_letters_of_all_planes_count():
+    """Styled Latin, Gothic and rare Chinese letters; an emoji and a styled digit are none."""
+    texts = ["\U0001d41a\U0001d41b \U0001d41c", "\U00010330\U00010331", "\U00020000", "\U0001f600 \U0001d7ce", "ab\U0001d41a"]
+    vectors, letters = language.text_vectors(pa.array(texts))
+    assert letters.tolist() == [3, 2, 1, 0, 3]
+    names, scores = language.LanguageModel(["xx"], vectors[:1], vectors[:1]).predict(pa.array(texts))
+    assert names == ["xx", "xx", "xx", "und", "xx"]
+    assert (scores > 0).tolist() == [True, True, True, False, True]
+
+
 def test_texts_in_other_languages_are_left_out(spark, tables_dir):
     """The added texts are in languages that the tables don't hold; the last is made-up letter junk."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang")
