@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quarry.llm import block_names, labels, language, packing, pieces, quality, toxicity, url_rules, warc
 from quarry.llm.shingle_join import near_duplicates
 from quarry.llm.simhash import compare_with_edits, count_within_radius
+from quarry.llm.suffixes import without_repeated_passages
 from quarry.session import fresh_path, materialize
 from quarry.sources.tables import read_table
 
@@ -121,3 +122,9 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that occur earlier in the corpus."""
+    found = without_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
