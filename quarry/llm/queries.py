@@ -16,6 +16,7 @@ from quarry.llm import block_names, labels, language, packing, pieces, quality,
 from quarry.llm.shingle_join import near_duplicates
 from quarry.llm.simhash import compare_with_edits, count_within_radius
 from quarry.llm.suffixes import without_repeated_passages
+from quarry.llm.whitening import whitened_components
 from quarry.session import fresh_path, materialize
 from quarry.sources.tables import read_table
 
@@ -128,3 +129,8 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of every document without passages of 100 bytes that occur earlier in the corpus."""
     found = without_repeated_passages(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first sixteen whitened components of every embedding."""
+    return whitened_components(read_table(spark, tables_dir, "embeddings"))
