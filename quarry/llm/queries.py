@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import block_names, labels, language, packing, pieces, quality, toxicity, url_rules, warc
+from quarry.llm.phrases import collocations
 from quarry.llm.shingle_join import near_duplicates
 from quarry.llm.simhash import compare_with_edits, count_within_radius
 from quarry.llm.suffixes import without_repeated_passages
@@ -134,3 +135,8 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first sixteen whitened components of every embedding."""
     return whitened_components(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language that stick together most."""
+    return collocations(read_table(spark, tables_dir, "documents"))

@@ -68,9 +68,12 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words between white space (0x20, 0x09-0x0D): 64-bit hashes, starts, ends, and word offsets by document."""
-    inside = ~_SPACE[data]
+def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words between white space (0x20, 0x09-0x0D): 64-bit hashes, starts, ends, and word offsets by document.
+
+    ``between`` says for each of the 256 byte values whether it separates words.
+    """
+    inside = ~between[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True  # a word never spans two documents
     before = np.r_[False, inside]
