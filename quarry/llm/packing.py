@@ -71,7 +71,7 @@ class ByteTokenizer:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; a null text has none."""
         data, offsets = text_bytes(texts)
-        for a, b in document_runs(offsets, 4 << 20):
+        for a, b in document_runs(offsets):
             ids, bounds = self._run_ids(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
             yield from (ids[i:j] for i, j in zip(bounds[:-1], bounds[1:], strict=True))
 
@@ -99,15 +99,15 @@ def token_pieces(docs: DataFrame, ranks: bytes, special_tokens: dict[str, int] |
                 ends = list(range(len(ids), 0, -limit))[::-1]
                 for piece, (start, end) in enumerate(zip([0, *ends], ends)):
                     own = ids[start:end]
-                    rows.append((doc_id, piece, start, end - start, zlib.crc32(own), run, int(seen[end - start])) + ((own.tolist(),) if keep_ids else ()))
+                    rows.append((doc_id, piece, start, end - start, zlib.crc32(own), run, int(seen[end - start])) + ((own.astype(np.int32),) if keep_ids else ()))
                     seen[end - start] += 1
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds, strict=True)], names)
 
     special = tuple(sorted((special_tokens or {}).items()))
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "run", "run_rank"] + ["ids"] * keep_ids
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()] + [pa.list_(pa.int64())] * keep_ids
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, run int, run_rank long" + ", ids array<long>" * keep_ids
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()] + [pa.list_(pa.int32())] * keep_ids
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, run int, run_rank long" + ", ids array<int>" * keep_ids
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pieces, schema)
 
 
@@ -162,6 +162,10 @@ def pack(pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
     return placed.select(*own, (F.col("slot.first") + F.col("rank") - F.col("slot.rank")).alias("sequence_id"), F.col("slot.offset").alias("offset"))
 
 
-def pack_documents(docs: DataFrame, ranks: bytes, special_tokens: dict[str, int] | None = None, limit: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Tokenise and pack ``docs``; one row per piece with its sequence and offset. An empty table gives no rows."""
-    return pack(materialize(token_pieces(docs, ranks, special_tokens, limit), fresh_path(docs.sparkSession, "token-pieces")), limit)
+def pack_documents(docs: DataFrame, ranks: bytes, special_tokens: dict[str, int] | None = None, limit: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
+    """Tokenise and pack ``docs``; one row per piece with its sequence and offset, and with ``keep_ids`` its tokens.
+
+    An empty table gives no rows.
+    """
+    pieces = token_pieces(docs, ranks, special_tokens, limit, keep_ids=keep_ids)
+    return pack(materialize(pieces, fresh_path(docs.sparkSession, "token-pieces")), limit)

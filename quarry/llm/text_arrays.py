@@ -61,11 +61,14 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and its inverse up to ``n``; tables for an unusually long text are not kept."""
     global _powers
-    if len(_powers[0]) <= n:
-        size = 1 << max(n, RUN_BYTES).bit_length()
-        _powers = tuple(np.cumprod(np.r_[np.uint64(1), np.full(size, b, np.uint64)]) for b in (_BASE, _BASE_INVERSE))
-    return _powers
+    if len(_powers[0]) > n:
+        return _powers
+    found = tuple(np.cumprod(np.r_[np.uint64(1), np.full(max(n, RUN_BYTES), b, np.uint64)]) for b in (_BASE, _BASE_INVERSE))
+    if n <= RUN_BYTES:
+        _powers = found
+    return found
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
