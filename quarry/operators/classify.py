@@ -169,3 +169,30 @@ def sweep(spark: SparkSession, train: DataFrame, evaluation: DataFrame, labels:
         evaluation.unpersist()
     rows = [row for part in results for row in part]
     return spark.createDataFrame(rows, "size int, label string, auc_hard double, auc double")
+
+
+#: Percent of probability from which a row may be predicted positive.
+THRESHOLDS = range(5, 100, 5)
+
+
+def threshold_curves(scored: DataFrame, labels: Sequence[str], percents: Sequence[int] = THRESHOLDS) -> DataFrame:
+    """Per label and threshold: ``positives``, ``predicted``, ``hits``, ``precision`` and ``recall``.
+
+    ``scored`` holds ``<label>`` and ``<label>_probability``. A row is predicted positive at a probability
+    equal to or above the threshold. Rows are counted once, by how many thresholds they reach; a threshold's
+    figures are the sums of the counts that reach it.
+    """
+    percents = sorted(percents)
+    reached = lambda c: sum(((F.col(c) >= p / 100).cast("int") for p in percents), F.lit(0))
+    rows = [F.struct(F.lit(l).alias("label"), reached(f"{l}_probability").alias("reached"), F.col(l).cast("long").alias("positive")) for l in labels]
+    counts = scored.select(F.inline(F.array(*rows))).groupBy("label", "reached").agg(F.count(F.lit(1)).alias("rows"), F.sum("positive").alias("positive"))
+    # Labels without rows have a curve too.
+    none = scored.sparkSession.createDataFrame([(l, 0, 0, 0) for l in labels], counts.schema)
+    places = F.posexplode(F.lit(percents)).alias("place", "threshold_pct")
+    reaches = F.col("place") < F.col("reached")
+    curves = counts.unionByName(none).select("*", places).groupBy("label", "threshold_pct").agg(
+        F.sum("positive").alias("positives"),
+        F.sum(F.when(reaches, F.col("rows")).otherwise(0)).alias("predicted"),
+        F.sum(F.when(reaches, F.col("positive")).otherwise(0)).alias("hits"),
+    )
+    return curves.withColumn("precision", F.try_divide("hits", "predicted")).withColumn("recall", F.try_divide("hits", "positives"))

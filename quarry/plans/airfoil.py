@@ -22,7 +22,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.draws import split_label
+from quarry.functions.draws import seeded_unit, split_label
+from quarry.operators.cross_validation import cross_validate
 from quarry.operators.regression import (
     PENALTIES,
     clipped_descent,
@@ -227,6 +228,18 @@ def clipped_mse_fit(spark: SparkSession, tables_dir: str, steps: int = CLIPPED_S
     return _weight_rows(spark, clipped_mse_fits(usable_runs(spark, tables_dir), steps))
 
 
+def raw_feature_clipped_fit(spark: SparkSession, tables_dir: str, steps: int = CLIPPED_STEPS) -> DataFrame:
+    """The same trainer on features as measured, to see what normalisation contributes. No usable rows give no weights."""
+    rows = usable_runs(spark, tables_dir)
+    return _weight_rows(spark, {} if rows.isEmpty() else clipped_mse_fits(rows, steps, normalize=False))
+
+
+def penalty_cross_validation_job(spark: SparkSession, tables_dir: str, folds: int = 5) -> DataFrame:
+    """Held-out error of the penalised noise-level regression for each penalty and fold; repeats of a run share a fold."""
+    fold = F.floor(F.lit(folds) * seeded_unit(SPLIT_SEED, F.col("run_id"))).cast("int")
+    return cross_validate(usable_runs(spark, tables_dir), FEATURES, LABEL, fold, PENALTY_COEFF)
+
+
 def clipped_mae_fits(rows: DataFrame, steps: int = CLIPPED_STEPS, penalties=PENALTIES,
                      normalize: bool = True) -> dict[str, np.ndarray]:
     """Clipped absolute-loss descent for every penalty; each step is one pass over the cached rows,

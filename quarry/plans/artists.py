@@ -28,10 +28,11 @@ from quarry.operators.tags import (
     top_tag_leaders,
     top_tags,
 )
+from quarry.operators.tag_pairs import signature_tags, top_pairs
 from quarry.operators.upsert import newest_per_key
-from quarry.session import fresh_path, materialize
+from quarry.session import fresh_path, materialize, results_root
 from quarry.sources.artist_lines import ARTIST_COLUMNS, dump_lines, parse_export_lines
-from quarry.sources.sinks import write_tsv_result
+from quarry.sources.results import read_result, result_lines, save_result
 from quarry.sources.tables import read_table
 
 TAGS = "tags_lastfm"
@@ -59,29 +60,17 @@ def top_ten_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About the ten commonest tags with their counts, from one pass with a sketch of fixed size."""
-    top = explode_tags(artists(spark, tables_dir), TAGS).agg(F.expr("approx_top_k(tag, 10)").alias("top"))
+    top = explode_tags(artists(spark, tables_dir), TAGS).where(F.col("tag").isNotNull()).agg(F.expr("approx_top_k(tag, 10)").alias("top"))
     return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias("tag"), F.col("t.count").alias("approx_count"))
 
 
-def _result_dir(spark: SparkSession, name: str) -> str:
-    return fresh_path(spark, name)
-
-
-def _write_result(result: DataFrame, name: str, order: list | None = None) -> DataFrame:
-    """Materialise a small result, write it as tab-separated text in ``order``, return the stored table."""
-    out = _result_dir(result.sparkSession, name)
-    table = materialize(result, out + "/table")
-    write_tsv_result(table.orderBy(*order) if order else table, out + "/result", single_file=True)
-    return table
-
-
 def most_common_tag_result(df: DataFrame) -> DataFrame:
     return top_tags(tag_counts(explode_tags(df, TAGS)), 1).select("tag", "tag_count")
 
 
-def most_common_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Query 2, written as one tab-separated line."""
-    return _write_result(most_common_tag_result(artists(spark, tables_dir)), "most-common-tag")
+def most_common_tag(spark: SparkSession, tables_dir: str, results_dir: str | None = None) -> DataFrame:
+    """Query 2, saved as a result in place of the earlier one."""
+    return save_answer(artists(spark, tables_dir), "most_common_tag", results_dir)
 
 
 def most_scrobbled_result(df: DataFrame) -> DataFrame:
@@ -91,9 +80,9 @@ def most_scrobbled_result(df: DataFrame) -> DataFrame:
     ).limit(1)
 
 
-def most_scrobbled_artist(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Query 1, written as tab-separated text with arrays as JSON."""
-    return _write_result(most_scrobbled_result(artists(spark, tables_dir)), "most-scrobbled-artist")
+def most_scrobbled_artist(spark: SparkSession, tables_dir: str, results_dir: str | None = None) -> DataFrame:
+    """Query 1, saved as a result in place of the earlier one."""
+    return save_answer(artists(spark, tables_dir), "most_scrobbled_artist", results_dir)
 
 
 def top_tag_leaders_result(df: DataFrame) -> DataFrame:
@@ -108,10 +97,9 @@ def leader_order() -> list:
     return [F.asc("rank"), F.desc_nulls_last("listeners_lastfm"), F.asc("tag"), F.asc_nulls_first("artist_lastfm")]
 
 
-def top_tag_listener_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Query 3, written as tab-separated text; returned in rank order (at most ten rows)."""
-    table = _write_result(top_tag_leaders_result(artists(spark, tables_dir)), "top-tag-leaders", leader_order())
-    return table.orderBy(*leader_order())
+def top_tag_listener_leaders(spark: SparkSession, tables_dir: str, results_dir: str | None = None) -> DataFrame:
+    """Query 3, saved as a result in rank order (at most ten rows) in place of the earlier one."""
+    return save_answer(artists(spark, tables_dir), "top_tag_listener_leaders", results_dir)
 
 
 def country_order() -> list:
@@ -123,10 +111,51 @@ def composer_classical_result(df: DataFrame) -> DataFrame:
     return counts.orderBy(*country_order())
 
 
-def composer_classical_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Query 4, written as tab-separated text, largest group first."""
-    table = _write_result(composer_classical_result(artists(spark, tables_dir)), "composer-classical", country_order())
-    return table.orderBy(*country_order())
+def composer_classical_by_country(spark: SparkSession, tables_dir: str, results_dir: str | None = None) -> DataFrame:
+    """Query 4, saved as a result, largest group first, in place of the earlier one."""
+    return save_answer(artists(spark, tables_dir), "composer_classical_by_country", results_dir)
+
+
+#: The four queries: how each is answered, its rows' order, and the columns that name and measure a row.
+ANSWERS = {
+    "most_scrobbled_artist": (most_scrobbled_result, lambda: [], ("mdid", "scrobbles_lastfm")),
+    "most_common_tag": (most_common_tag_result, lambda: [], ("tag", "tag_count")),
+    "top_tag_listener_leaders": (top_tag_leaders_result, leader_order, ("artist_lastfm", "listeners_lastfm")),
+    "composer_classical_by_country": (composer_classical_result, country_order, ("country_mb", "country_count")),
+}
+
+
+def save_answer(df: DataFrame, query: str, results_dir: str | None = None) -> DataFrame:
+    """Answer one of the :data:`ANSWERS` over artist rows and save it under its name."""
+    answer, order, _ = ANSWERS[query]
+    return save_result(answer(df), results_dir or results_root(df.sparkSession), query, order())
+
+
+def refresh_answers(spark: SparkSession, lines: DataFrame, database: str, table: str, results_dir: str) -> DataFrame:
+    """Answer the four queries, load new export lines into the artist table, and answer them again.
+
+    The second answers take the places of the first under ``results_dir``. Returns what is saved there in
+    the end: ``result`` (the query), ``item`` and ``value`` for each row of each result.
+    """
+    for query in ANSWERS:
+        save_answer(spark.table(f"`{database}`.`{table}`"), query, results_dir)
+    loaded = load_export_files(spark, lines, database, table)
+    out = None
+    for query, (_, _, (item, value)) in ANSWERS.items():
+        save_answer(loaded, query, results_dir)
+        rows = read_result(spark, results_dir, query).select(F.lit(query).alias("result"), F.col(item).alias("item"), F.col(value).cast("long").alias("value"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def tag_cooccurrence_top_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten pairs of different listener tags that most artist rows hold together."""
+    return top_pairs(artists(spark, tables_dir), TAGS, TOP_K)
+
+
+def country_signature_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country, the ten listener tags that occur there most beyond what their overall popularity explains."""
+    return signature_tags(explode_tags(artists(spark, tables_dir), TAGS, keep=["country_mb"]), "country_mb", TOP_K)
 
 
 def tag_listener_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,10 +187,9 @@ def composer_classical_occurrences(spark: SparkSession, tables_dir: str) -> Data
 
 
 def composer_classical_result_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Query 4 written as tab-separated text, read back line by line."""
-    out = _result_dir(spark, "composer-classical-lines")
-    write_tsv_result(composer_classical_result(artists(spark, tables_dir)), out, single_file=True)
-    return spark.read.text(out)
+    """Query 4 as the tab-separated lines in which its result is saved."""
+    composer_classical_by_country(spark, tables_dir)
+    return result_lines(spark, results_root(spark), "composer_classical_by_country")
 
 
 def tag_pair_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -389,3 +417,20 @@ SELECT * FROM artists WHERE mdid NOT IN (SELECT mdid FROM w)
 UNION ALL
 SELECT * EXCLUDE (line_id) FROM w
 """
+
+TAG_COOCCURRENCE_TOP_PAIRS_SQL = """
+WITH r AS (SELECT list_distinct(list_transform(tags_lastfm, lambda x: trim(x, ' '))) AS tags FROM artists),
+a AS (SELECT tags, unnest(tags) AS tag_a FROM r),
+p AS (SELECT tag_a, unnest(list_filter(tags, lambda x: x > tag_a)) AS tag_b FROM a)
+SELECT tag_a, tag_b, count(*) AS pair_count FROM p GROUP BY ALL ORDER BY pair_count DESC, tag_a, tag_b LIMIT 10
+"""
+
+COUNTRY_SIGNATURE_TAGS_SQL = f"""
+WITH c AS (SELECT country_mb, tag, count(*) AS tag_count FROM {_TAG_ROWS} WHERE tag IS NOT NULL GROUP BY ALL),
+s AS (SELECT *, sum(tag_count) OVER (PARTITION BY country_mb) AS of_group,
+             sum(tag_count) OVER (PARTITION BY tag) AS of_tag, sum(tag_count) OVER () AS everything FROM c),
+e AS (SELECT *, tag_count * everything - of_group * of_tag AS excess FROM s),
+r AS (SELECT *, row_number() OVER (PARTITION BY country_mb ORDER BY excess DESC, tag) AS position FROM e WHERE excess > 0)
+SELECT country_mb, CAST(position AS INTEGER) AS position, tag, tag_count, of_group * of_tag / everything AS expected
+FROM r WHERE position <= 10
+"""

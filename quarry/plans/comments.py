@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.draws import split_label
+from quarry.functions.text import clean_text
 from quarry.operators.classify import (
     LABELS,
     PREDICT_AT,
@@ -30,6 +31,7 @@ from quarry.operators.classify import (
     long_predictions,
     predict_per_label,
     sweep,
+    threshold_curves,
 )
 from quarry.operators.text import (
     bucket_rows,
@@ -110,6 +112,20 @@ def comment_label_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.select(F.explode(F.array(*items)).alias("s")).select("s.*")
 
 
+def comment_length_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label prevalence by length in words; bands double in width and are named by their smallest length."""
+    text = clean_text("comment_text")
+    words = F.when(text == "", 0).otherwise(F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1).cast("long")
+    df = user_comments(spark, tables_dir).select(words.alias("words"), *LABELS)
+    # A length's binary digits give its band without rounding.
+    band = F.when(F.col("words") == 0, F.lit(0)).otherwise(F.expr("shiftleft(1L, length(bin(words)) - 1)")).cast("long")
+    positives = [F.sum(l).cast("long").alias(l) for l in LABELS]
+    stats = df.groupBy(band.alias("min_words")).agg(F.count(F.lit(1)).alias("rows"), F.sum("words").alias("words"), *positives)
+    labels = F.explode(F.array(*[F.struct(F.lit(l).alias("label"), F.col(l).alias("positives")) for l in LABELS]))
+    found = stats.select("min_words", labels.alias("l"), "rows", "words")
+    return found.select("min_words", "l.label", "rows", "words", "l.positives", (F.col("l.positives") / F.col("rows")).alias("rate"))
+
+
 def roc_auc_per_label(spark: SparkSession, tables_dir: str, score: str = "toxic") -> DataFrame:
     """ROC area of each finer label when comments are scored by the 0/1 toxic flag."""
     df = user_comments(spark, tables_dir)
@@ -144,7 +160,8 @@ def word2vec_document_vectors(spark: SparkSession, tables_dir: str, size: int =
     """Word vectors learned on training rows, averaged per comment (unknown words count in the divisor)."""
     rows = with_words(with_comment_split(user_comments(spark, tables_dir)))
     train = rows.where(F.col("split") == "train")
-    model = word2vec(size, num_partitions=word2vec_partitions(train)).fit(train)
+    partitions = word2vec_partitions(train)
+    model = word2vec(size, num_partitions=partitions).fit(in_fixed_order(train, partitions))
     return model.transform(rows).select("comment_id", "split", vector_to_array("features").alias("vector"))
 
 
@@ -155,10 +172,19 @@ def tfidf_stages(num_features: int) -> list:
 
 
 def word2vec_partitions(rows: DataFrame) -> int:
-    """Training partitions of the word vectors: they depend on the number of rows alone, and so do the vectors."""
+    """Training partitions of the word vectors; they depend on the number of rows alone."""
     return max(1, -(-rows.count() // WORD2VEC_PARTITION_ROWS))
 
 
+def in_fixed_order(rows: DataFrame, partitions: int) -> DataFrame:
+    """``rows`` dealt out and ordered by a hash of their words, so that word vectors don't depend on files or cores.
+
+    Learning takes the rows one after another and breaks ties between words by where they were counted.
+    """
+    order = F.xxhash64("words")
+    return rows.repartition(partitions, order).sortWithinPartitions(order, "words")
+
+
 def prepared_splits(comments: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = with_words(with_comment_split(comments)).select("comment_id", "split", "words", *LABELS)
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "eval")
@@ -172,7 +198,7 @@ def tfidf_sweep(comments: DataFrame, sizes=TFIDF_SIZES) -> DataFrame:
 def word2vec_sweep(comments: DataFrame, sizes=WORD2VEC_SIZES) -> DataFrame:
     train, evaluation = prepared_splits(comments)
     partitions = word2vec_partitions(train)
-    return sweep(comments.sparkSession, train, evaluation, LABELS, sizes, lambda size: [word2vec(size, num_partitions=partitions)])
+    return sweep(comments.sparkSession, in_fixed_order(train, partitions), evaluation, LABELS, sizes, lambda size: [word2vec(size, num_partitions=partitions)])
 
 
 def read_comment_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -180,6 +206,20 @@ def read_comment_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_quoted_csv(spark, path, COMMENT_SCHEMA, header=True)
 
 
+def csv_column_report(spark: SparkSession, path: str) -> DataFrame:
+    """``position``, ``column_name``, ``data_type`` and ``filled`` values of each column of quoted CSV files with a header.
+
+    Types are inferred from all records; one further pass counts the values of all columns that are neither
+    NULL nor empty.
+    """
+    df = read_quoted_csv(spark, path, header=True)
+    named = df.toDF(*[f"c{i}" for i in range(len(df.columns))])  # names in a file may hold dots or repeat
+    filled = named.agg(*[F.count_if(F.col(c).cast("string") != "").alias(c) for c in named.columns])
+    found = [F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), F.col(f"c{i}").alias("filled"))
+             for i, f in enumerate(df.schema)]
+    return filled.select(F.inline(F.array(*found)))
+
+
 def tfidf_sweep_job(spark: SparkSession, csv_path: str, out_path: str, sizes=TFIDF_SIZES) -> DataFrame:
     """Read comment CSV, prepare words, split, report held-out AUC per label and bucket count."""
     result = tfidf_sweep(read_comment_csv(spark, csv_path), sizes)
@@ -239,6 +279,17 @@ def multilabel_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return long_predictions(predict_per_label(models, eval_f), LABELS, "comment_id")
 
 
+def toxic_threshold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out precision and recall of every label's classifier over decision thresholds, written as a table."""
+    train, evaluation = (cache_for_fitting(rows.select("features", *LABELS)) for rows in tfidf_train_eval(spark, tables_dir))
+    try:
+        curves = threshold_curves(predict_per_label(fit_per_label(train, LABELS), evaluation), LABELS)
+        return materialize(curves, fresh_path(spark, "threshold-curves"))
+    finally:
+        train.unpersist()
+        evaluation.unpersist()
+
+
 def featurizing_pipeline(num_features: int = DEFAULT_BUCKETS) -> Pipeline:
     """Text preparation and TF-IDF as one pipeline."""
     return Pipeline(stages=prep_stages("comment_text", "words") + tfidf_stages(num_features))
@@ -306,3 +357,13 @@ ROC_AUC_PER_LABEL_SQL = " UNION ALL ".join(
     f"FROM user_comments"
     for l in LABELS if l != "toxic"
 )
+
+COMMENT_LENGTH_BANDS_SQL = f"""
+WITH t AS (SELECT {_CLEAN} AS clean, * FROM user_comments),
+w AS (SELECT CASE WHEN clean = '' THEN 0 ELSE len(string_split(clean, ' ')) END AS n, * FROM t),
+b AS (SELECT CASE WHEN n = 0 THEN 0 ELSE 1::BIGINT << (length(format('{{:b}}', n)) - 1)::INTEGER END AS min_words, * FROM w)
+""" + " UNION ALL ".join(
+    f"SELECT min_words, '{l}' AS label, count(*) AS rows, CAST(sum(n) AS BIGINT) AS words, "
+    f"CAST(sum({l}) AS BIGINT) AS positives, sum({l}) / count(*) AS rate FROM b GROUP BY min_words"
+    for l in LABELS
+)

@@ -26,9 +26,9 @@ from quarry.operators.moments import (
     valid_prices,
     with_price_value,
 )
-from quarry.session import fresh_path, materialize
+from quarry.session import fresh_path, materialize, results_root
 from quarry.sources.csv import read_quoted_csv, string_schema
-from quarry.sources.sinks import write_tsv_result
+from quarry.sources.results import save_result
 from quarry.sources.tables import read_table
 
 #: Fields of a listing export record, in file order (zero-based field 9 is the price).
@@ -188,6 +188,83 @@ def listing_reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejects.groupBy("src_file", reject_reason().alias("reason")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+# ---------------------------------------------------------------- outliers
+
+#: Standard deviations above its group's mean from which a price is an outlier.
+OUTLIER_SCORE = 3.0
+#: A group's statistics stand in so many places, so that its rows can be joined in as many tasks.
+GROUP_COPIES = 32
+
+
+def price_outliers(df: DataFrame, by: list[str], least: float = OUTLIER_SCORE) -> DataFrame:
+    """Rows whose valid price lies more than ``least`` population deviations above the mean of their group.
+
+    Groups are the distinct values of ``by``, NULLs included; a row counts in its own group's statistics.
+    """
+    prices = valid_prices(df)
+    stats = partial_moments(prices, "price_value", by).where(F.col("variance") > 0)
+    names = [F.col(c).alias(f"_{c}") for c in by]
+    stats = stats.select(*names, "mean", "variance", F.explode(F.sequence(F.lit(0), F.lit(GROUP_COPIES - 1))).alias("_copy"))
+    same = F.pmod(F.xxhash64(*df.columns), F.lit(GROUP_COPIES)) == F.col("_copy")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    score = (F.col("price_value") - F.col("mean")) / F.sqrt("variance")
+    scored = prices.join(stats, same).withColumn("score", score).where(F.col("score") > least)
+    return scored.select(*[F.col("price_value").alias(c) if c == "price" else F.col(c) for c in df.columns], "score")
+
+
+def listing_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings priced far above others of their district and room type."""
+    df = listings(spark, tables_dir).select("src_file", "id", "neighbourhood_group", "room_type", "price")
+    return price_outliers(df, ["neighbourhood_group", "room_type"])
+
+
+# ---------------------------------------------------------------- typed table
+
+#: Text that each typed field takes, and its type; all other fields stay text.
+_DIGITS, _DECIMAL = r"\A[0-9]+\z", r"\A-?[0-9]+([.][0-9]+)?\z"
+TYPED_FIELDS = {
+    "latitude": (_DECIMAL, "double"),
+    "longitude": (_DECIMAL, "double"),
+    "price": (_DIGITS, "double"),
+    "minimum_nights": (_DIGITS, "int"),
+    "number_of_reviews": (_DIGITS, "int"),
+    "last_review": (DATE_TEXT, "date"),
+    "reviews_per_month": (_DECIMAL, "double"),
+    "calculated_host_listings_count": (_DIGITS, "int"),
+    "availability_365": (_DIGITS, "int"),
+}
+
+
+def typed_listings(df: DataFrame) -> DataFrame:
+    """Each different record with typed fields, ``lost_values``, and its text in ``original`` if it lost any.
+
+    Header lines are dropped. Text that doesn't fit a field's type, padded text included, becomes NULL and
+    counts as lost unless it was empty.
+    """
+    columns = [*LISTING_FIELDS, "src_file"]
+    records = df.select(*columns).where("id is null or id <> 'id'").distinct()
+    typed = {c: F.when(F.col(c).rlike(pattern), F.col(c).try_cast(kind)) for c, (pattern, kind) in TYPED_FIELDS.items()}
+    lost = sum((F.coalesce(((F.col(c) != "") & value.isNull()).cast("int"), F.lit(0)) for c, value in typed.items()), F.lit(0))
+    parsed = records.select(*[typed.get(c, F.col(c)).alias(c) for c in columns], lost.alias("lost_values"), F.struct(*columns).alias("_text"))
+    return parsed.withColumn("original", F.when(F.col("lost_values") > 0, F.col("_text"))).drop("_text")
+
+
+def load_typed_listings(df: DataFrame, out_path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the typed table and the quarantine (records that lost a value, as text) under ``out_path``.
+
+    Records are parsed once, into a stored table from which both are written.
+    """
+    parsed = materialize(typed_listings(df), fresh_path(df.sparkSession, "parsed-listings"))
+    lost = parsed.where("lost_values > 0").select("original.*", "lost_values")
+    return materialize(parsed.drop("original"), f"{out_path}/listings"), materialize(lost, f"{out_path}/quarantine")
+
+
+def listing_typed_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the raw listing records into a typed table without header lines and repeated records."""
+    return load_typed_listings(listings(spark, tables_dir), fresh_path(spark, "typed-listings"))[0]
+
+
 # ---------------------------------------------------------------- export-file jobs
 
 def read_listing_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -205,10 +282,11 @@ def price_field_records(exports: DataFrame, file_col: str = "file_path") -> Data
     return exports.select(F.col(file_col), F.col(LISTING_FIELDS[0]), F.col(LISTING_FIELDS[PRICE_FIELD]))
 
 
-def price_mean_job(exports: DataFrame, out_path: str, file_col: str = "file_path") -> DataFrame:
-    """Valid prices -> one ``(n, mean)`` summary per file -> merged -> one tab-separated line at ``out_path``."""
-    per_file = materialize(count_mean_by(exports, file_col), out_path + "/summaries")
-    return _write_and_return(merge_means(per_file), out_path)
+def price_mean_job(exports: DataFrame, results_dir: str | None = None, file_col: str = "file_path") -> DataFrame:
+    """Valid prices -> one ``(n, mean)`` summary per file -> merged -> saved as ``listing_price_mean``, replacing the earlier result."""
+    spark = exports.sparkSession
+    per_file = materialize(count_mean_by(exports, file_col), fresh_path(spark, "price-summaries"))
+    return save_result(merge_means(per_file), results_dir or results_root(spark), "listing_price_mean")
 
 
 def count_mean_by(exports: DataFrame, file_col: str) -> DataFrame:
@@ -218,20 +296,15 @@ def count_mean_by(exports: DataFrame, file_col: str) -> DataFrame:
     )
 
 
-def price_variance_job(exports: DataFrame, out_path: str, file_col: str = "file_path") -> DataFrame:
-    """Valid prices -> one ``(n, mean, variance)`` summary per file -> merged -> one tab-separated line.
+def price_variance_job(exports: DataFrame, results_dir: str | None = None, file_col: str = "file_path") -> DataFrame:
+    """Valid prices -> one ``(n, mean, variance)`` summary per file -> merged -> saved as ``listing_price_variance``.
 
     The summaries are stored once, so the merge (which needs the grand mean
     first) reads the small summary table twice instead of the exports.
     """
-    per_file = materialize(file_summaries(exports, file_col), out_path + "/summaries")
-    return _write_and_return(merge_moments(per_file), out_path)
-
-
-def _write_and_return(result: DataFrame, out_path: str) -> DataFrame:
-    table = materialize(result, out_path + "/table")
-    write_tsv_result(table, out_path + "/result", single_file=True)
-    return table
+    spark = exports.sparkSession
+    per_file = materialize(file_summaries(exports, file_col), fresh_path(spark, "price-summaries"))
+    return save_result(merge_moments(per_file), results_dir or results_root(spark), "listing_price_variance")
 
 
 def upsert_file_summaries(batch: DataFrame, store_path: str, file_col: str = "src_file") -> None:
@@ -342,3 +415,24 @@ SELECT src_file,
 FROM listings WHERE price IS NULL OR NOT regexp_full_match(price, '[0-9]+')
 GROUP BY ALL
 """
+
+LISTING_PRICE_OUTLIERS_SQL = """
+WITH p AS (SELECT src_file, id, neighbourhood_group, room_type, CAST(price AS DOUBLE) AS price
+           FROM listings WHERE regexp_full_match(price, '[0-9]+')),
+s AS (SELECT *, avg(price) OVER g AS mean, var_pop(price) OVER g AS variance FROM p
+      WINDOW g AS (PARTITION BY neighbourhood_group, room_type))
+SELECT src_file, id, neighbourhood_group, room_type, price, (price - mean) / sqrt(variance) AS score
+FROM s WHERE variance > 0 AND price - mean > 3 * sqrt(variance)
+"""
+
+_SQL_PATTERNS = {_DIGITS: "[0-9]+", _DECIMAL: "-?[0-9]+([.][0-9]+)?", DATE_TEXT: "[0-9]{4}-[0-9]{2}-[0-9]{2}"}
+_SQL_TYPED = {
+    c: f"CASE WHEN regexp_full_match({c}, '{_SQL_PATTERNS[pattern]}') THEN TRY_CAST({c} AS {kind}) END"
+    for c, (pattern, kind) in TYPED_FIELDS.items()
+}
+LISTING_TYPED_LOAD_SQL = (
+    "SELECT " + ", ".join(f"{_SQL_TYPED[c]} AS {c}" if c in _SQL_TYPED else c for c in [*LISTING_FIELDS, "src_file"]) + ", CAST("
+    + " + ".join(f"CASE WHEN {c} <> '' AND ({value}) IS NULL THEN 1 ELSE 0 END" for c, value in _SQL_TYPED.items())
+    + " AS INTEGER) AS lost_values FROM (SELECT DISTINCT "
+    + ", ".join([*LISTING_FIELDS, "src_file"]) + " FROM listings WHERE id <> 'id')"
+)

@@ -58,6 +58,11 @@ def work_root(spark: SparkSession) -> str:
     return checkpoint_root(spark).rstrip("/") + "/quarry-work"
 
 
+def results_root(spark: SparkSession) -> str:
+    """Folder for named results whose caller names no other."""
+    return work_root(spark) + "/results"
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one run of a job called ``name``."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
