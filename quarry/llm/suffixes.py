@@ -98,20 +98,31 @@ def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         yield a, data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
 
 
+def _firsts_of_task(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """Of rows (bucket, name, document, place) with equal bucket and name the first, so that copies don't add up.
+
+    Within a bucket 40 bits of the name tell contents apart.
+    """
+    bucket, name, doc_id, at = map(np.concatenate, zip(*found))
+    name = name >> np.uint64(24)
+    order = np.lexsort((at, doc_id, name, bucket))
+    bucket, name, doc_id, at = (x[order] for x in (bucket, name, doc_id, at))
+    new = np.r_[True, (bucket[1:] != bucket[:-1]) | (name[1:] != name[:-1])][: len(bucket)]
+    return pa.RecordBatch.from_arrays([pa.array(x[new].view(np.int64)) for x in (bucket, name, doc_id, at)], ["bucket", "name", "doc_id", "at"])
+
+
 def _suffix_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per range of passages; of equal ranges in one text the first."""
+    """A row per range of passages."""
     for batch in batches:
-        ids = batch["doc_id"].to_numpy()
+        ids, found = batch["doc_id"].to_numpy(), []
         for row, data, offsets in _texts(batch):
             bucket, name, first, last = _ranges(data, offsets)
             text = np.searchsorted(offsets, first, "right") - 1
-            order = np.lexsort((first, name, bucket, text))
-            same = np.r_[False, (np.diff(text[order]) == 0) & (np.diff(bucket[order]) == 0) & (np.diff(name[order]) == 0)]
-            keep = np.sort(order[~same[: len(order)]])
-            bucket, name, first, last, text = (x[keep] for x in (bucket, name, first, last, text))
             bounds = np.searchsorted(text, np.arange(len(offsets)))
-            at = np.concatenate([np.zeros(0, np.int64)] + [_packed(data[offsets[i] : offsets[i + 1]], first[j:k] - offsets[i], last[j:k] - first[j:k]) for i, (j, k) in enumerate(zip(bounds, bounds[1:])) if k > j])
-            yield pa.RecordBatch.from_arrays([pa.array(bucket.view(np.int64)), pa.array(name.view(np.int64)), pa.array(ids[row + text]), pa.array(at)], ["bucket", "name", "doc_id", "at"])
+            at = [_packed(data[offsets[i] : offsets[i + 1]], first[j:k] - offsets[i], last[j:k] - first[j:k]) for i, (j, k) in enumerate(zip(bounds, bounds[1:])) if k > j]
+            found.append((bucket, name, ids[row + text], np.concatenate([np.zeros(0, np.int64), *at])))
+        if found:
+            yield _firsts_of_task(found)
 
 
 def _own_places(text: np.ndarray, places: pa.Scalar) -> np.ndarray:
@@ -130,10 +141,10 @@ def _single_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """A row per passage in the ranges that must be compared in detail, with two identifiers of its bucket."""
     for batch in batches:
         data, offsets = text_bytes(batch["text"])
+        found = []
         for row, doc_id in enumerate(batch["doc_id"].to_pylist()):
             text = data[offsets[row] : offsets[row + 1]]
             places = _own_places(text, batch["ranges"][row])
-            places = places[places & 1 == 1]
             if not len(places):
                 continue
             start, size = places >> 8 & 0xFFFFFFFF, (places >> 1 & 0x7F) + PASSAGE_BYTES
@@ -141,11 +152,9 @@ def _single_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             pieces, ends = gathered(text, np.r_[np.c_[start, start + size].ravel(), 0], np.arange(0, 2 * len(start), 2))
             passages = _spread(ends[:-1] << 8 | (places & 0xFE))
             one, two = (suffix_buckets(pieces, (PASSAGE_BYTES,), salt)[0][passages] for salt in (0, 1))
-            at = _packed(text, _spread(places), np.int64(0))
-            order = np.lexsort((at, two, one))
-            new = np.r_[True, (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0)]
-            one, two, at = (x[order[new]] for x in (one, two, at))
-            yield pa.RecordBatch.from_arrays([pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), pa.array(np.full(len(at), doc_id)), pa.array(at)], ["bucket", "name", "doc_id", "at"])
+            found.append((one, two, np.full(len(one), doc_id), _packed(text, _spread(places), np.int64(0))))
+        if found:
+            yield _firsts_of_task(found)
 
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +194,8 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_DOC)).alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     found = "bucket long, name long, doc_id long, at long"
-    first = lambda rows: rows.groupBy("bucket", "name").agg(F.min_by("at", "doc_id").alias("at"), F.min("doc_id").alias("doc_id"))
+    # Dealt by bucket alone, as buckets are looked at whole next. Each task has sent only one row for equal ranges.
+    first = lambda rows: rows.repartition("bucket").groupBy("bucket", "name").agg(F.min_by("at", "doc_id").alias("at"), F.min("doc_id").alias("doc_id"))
 
     ranges = first(texts.mapInArrow(_suffix_ranges, found))
     in_bucket = Window.partitionBy("bucket").orderBy("name")
