@@ -72,7 +72,10 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and return the table read back.
 
     Cuts lineage so a result that is both written and returned is computed once,
-    and survives the loss of executors that held cached blocks.
+    and survives the loss of executors that held cached blocks.  The shuffle files
+    behind it are then of no use; Spark deletes them once the driver's garbage
+    collector has found that, which otherwise may take half an hour.
     """
     df.write.mode("errorifexists").parquet(path)
+    df.sparkSession._jvm.System.gc()
     return df.sparkSession.read.parquet(path)
