@@ -10,6 +10,8 @@ takes its place.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,14 +70,28 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of each query in the block as soon as it has ended.
+
+    For queries whose result is stored or small, as nothing reads their shuffles again.  Spark otherwise
+    keeps the files as long as the driver may refer to them.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and return the table read back.
 
     Cuts lineage so a result that is both written and returned is computed once,
-    and survives the loss of executors that held cached blocks.  The shuffle files
-    behind it are then of no use; Spark deletes them once the driver's garbage
-    collector has found that, which otherwise may take half an hour.
+    and survives the loss of executors that held cached blocks.
     """
-    df.write.mode("errorifexists").parquet(path)
-    df.sparkSession._jvm.System.gc()
+    with shuffles_freed(df.sparkSession):
+        df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
