@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.text_arrays import document_runs, gathered, mixed, same_slices, text_bytes, word_hashes
-from quarry.session import fresh_path, materialize
+from quarry.session import fresh_path, materialize, shuffles_freed
 
 LONGEST = 5
 #: Occurrences from which a phrase is a candidate.
@@ -78,7 +78,8 @@ def _summaries(ngrams: DataFrame, mass: int, capacity: int, threshold: int) -> D
 def _filter_of(hashes: DataFrame) -> np.ndarray:
     """For each of ``FILTER_BITS`` places, whether a hash falls there."""
     place = F.pmod("hash", F.lit(FILTER_BITS))
-    rows = hashes.groupBy(F.floor(place / _FILTER_ROW).alias("row")).agg(F.bitmap_construct_agg(place % _FILTER_ROW).alias("bits")).collect()
+    with shuffles_freed(hashes.sparkSession):
+        rows = hashes.groupBy(F.floor(place / _FILTER_ROW).alias("row")).agg(F.bitmap_construct_agg(place % _FILTER_ROW).alias("bits")).collect()
     out = np.zeros((FILTER_BITS // _FILTER_ROW, _FILTER_ROW // 8), np.uint8)
     for r in rows:
         out[r["row"]] = np.frombuffer(r["bits"], np.uint8)

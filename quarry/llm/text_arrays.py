@@ -6,6 +6,7 @@ documents of about ``RUN_BYTES`` so that the working arrays stay small next to t
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,13 +39,25 @@ def text_bytes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     return np.frombuffer(raw, np.uint8), offsets - offsets[0]
 
 
+def _return_free_memory() -> None:
+    """Give memory that is free again back to the system; allocators keep it, and Python workers live on between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim:
+        trim(0)
+
+
 def document_runs(offsets: np.ndarray, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of whole documents holding about ``run_bytes`` each (a longer document is a run of its own)."""
+    """Ranges of whole documents holding about ``run_bytes`` each (a longer document is a run of its own).
+
+    After the last of them, free memory goes back to the system.
+    """
     first = 0
     while first < len(offsets) - 1:
         end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + run_bytes, "right")) - 1)
         yield first, end
         first = end
+    _return_free_memory()
 
 
 def code_points(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
