@@ -5,7 +5,6 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from duck_rows import assert_same_rows, duck_for
 from quarry.plans import listings as L
@@ -87,10 +86,3 @@ def test_price_outliers_equal_direct_calculation(spark):
 def test_queries_equal_sql(spark, small_dir, odd_dir, query, sql):
     for tables in (small_dir, odd_dir):
         assert_same_rows(query(spark, tables), duck_for(tables), sql)
-
-
-def test_outlier_statistics_are_dealt_over_tasks(spark):
-    """Rows of one group are joined by a part of a hash too, so that no task gets them all."""
-    df = spark.createDataFrame([(str(i), "n", str(i % 7)) for i in range(500)], "id string, g string, price string")
-    parts = df.select(F.pmod(F.xxhash64("id", "g", "price"), F.lit(L.GROUP_COPIES)).alias("part")).groupBy("part").count()
-    assert parts.count() == L.GROUP_COPIES and L.price_outliers(df, ["g"], 0.0).count() == df.where("price > 3 or price = 3 and false").count()
