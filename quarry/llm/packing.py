@@ -24,6 +24,8 @@ from quarry.llm.text_arrays import document_runs, gathered, same_slices, text_by
 from quarry.session import fresh_path, materialize
 
 SEQUENCE_TOKENS = 2048
+#: Pieces that leave a Python worker together; with their tokens they take up to some megabytes.
+ROWS_AT_ONCE = 1000
 
 #: Pre-tokens of a byte-level BPE: contractions, words and numbers with the space before them, signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -92,6 +94,7 @@ def token_pieces(docs: DataFrame, ranks: bytes, special_tokens: dict[str, int] |
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run, seen, tokenizer = TaskContext.get().partitionId(), np.zeros(limit + 1, np.int64), _tokenizer(ranks, special)
+        out = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds, strict=True)], names)
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokenizer.encode(batch["text"]), strict=True):
@@ -101,8 +104,11 @@ def token_pieces(docs: DataFrame, ranks: bytes, special_tokens: dict[str, int] |
                     own = ids[start:end]
                     rows.append((doc_id, piece, start, end - start, zlib.crc32(own), run, int(seen[end - start])) + ((own.astype(np.int32),) if keep_ids else ()))
                     seen[end - start] += 1
+                if len(rows) >= ROWS_AT_ONCE:
+                    yield out(rows)
+                    rows = []
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds, strict=True)], names)
+                yield out(rows)
 
     special = tuple(sorted((special_tokens or {}).items()))
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "run", "run_rank"] + ["ids"] * keep_ids
