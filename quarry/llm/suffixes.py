@@ -27,8 +27,8 @@ from quarry.session import fresh_path, materialize
 
 #: Bytes that must be equal for a passage to count as repeated.
 PASSAGE_BYTES = 100
-#: Bytes by which representatives are chosen.
-Q = 40
+#: Bytes by which representatives are chosen. More bytes mean more ranges, but fewer that must be compared in detail.
+Q = 50
 #: Texts are walked in runs of so many bytes, which keeps the working arrays in the processor's cache.
 RUN_BYTES = 1 << 18
 
