@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.catalogue import clean_catalogue
 from quarry.operators.tags import (
     explode_tags,
     ids_with_tag,
@@ -237,6 +238,14 @@ def artist_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def artist_catalogue_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one clean record per artist, and apart from it the rows of artists whose rows conflict."""
+    records, conflicts = clean_catalogue(artists(spark, tables_dir).select(*ARTIST_COLUMNS))
+    out = fresh_path(spark, "artist-catalogue")
+    materialize(conflicts, f"{out}/conflicts")
+    return materialize(records, f"{out}/artists")
+
+
 # ---------------------------------------------------------------- export lines
 
 def artist_dump_parse(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ from quarry.operators.classify import (
     sweep,
     threshold_curves,
 )
+from quarry.operators.label_words import label_words
 from quarry.operators.text import (
     bucket_rows,
     hashed_counts,
@@ -126,6 +127,11 @@ def comment_length_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("min_words", "l.label", "rows", "words", "l.positives", (F.col("l.positives") / F.col("rows")).alias("rate"))
 
 
+def toxic_label_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty words of each label that set its comments apart most."""
+    return label_words(with_words(user_comments(spark, tables_dir)), "words", LABELS)
+
+
 def roc_auc_per_label(spark: SparkSession, tables_dir: str, score: str = "toxic") -> DataFrame:
     """ROC area of each finer label when comments are scored by the 0/1 toxic flag."""
     df = user_comments(spark, tables_dir)

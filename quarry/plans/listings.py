@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.drift import distribution_gaps
 from quarry.operators.moments import (
     count_mean,
     count_mean_variance,
@@ -219,6 +220,12 @@ def listing_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_outliers(df, ["neighbourhood_group", "room_type"])
 
 
+def listing_export_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each export file's valid prices are distributed differently from all other files'."""
+    prices = with_price_value(listings(spark, tables_dir).select("src_file", "price"))
+    return distribution_gaps(prices, "src_file", "price_value").withColumnRenamed("at_value", "at_price")
+
+
 # ---------------------------------------------------------------- typed table
 
 #: Text that each typed field takes, and its type; all other fields stay text.
@@ -436,3 +443,18 @@ LISTING_TYPED_LOAD_SQL = (
     + " AS INTEGER) AS lost_values FROM (SELECT DISTINCT "
     + ", ".join([*LISTING_FIELDS, "src_file"]) + " FROM listings WHERE id <> 'id')"
 )
+
+LISTING_EXPORT_DRIFT_SQL = """
+WITH v AS (SELECT src_file, CAST(price AS DOUBLE) AS p FROM listings WHERE regexp_full_match(price, '[0-9]+')),
+f AS (SELECT src_file, count(*) FILTER (regexp_full_match(price, '[0-9]+')) AS n FROM listings GROUP BY src_file),
+a AS (SELECT p, count(*) AS k FROM v GROUP BY p),
+c AS (SELECT src_file, p, count(*) AS k FROM v GROUP BY ALL),
+x AS (SELECT f.src_file, f.n, (SELECT count(*) FROM v) - f.n AS others, a.p, coalesce(c.k, 0) AS own, a.k AS everyone
+      FROM f CROSS JOIN a LEFT JOIN c ON c.src_file = f.src_file AND c.p = a.p WHERE f.n > 0),
+y AS (SELECT src_file, n, others, p, sum(own) OVER w AS own, sum(everyone) OVER w AS everyone FROM x
+      WINDOW w AS (PARTITION BY src_file ORDER BY p)),
+z AS (SELECT *, abs(own * others - (everyone - own) * n) AS apart FROM y WHERE others > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY src_file ORDER BY apart DESC, p) AS place FROM z)
+SELECT f.src_file, f.n, r.apart / (r.n * r.others) AS gap, r.p AS at_price
+FROM f LEFT JOIN r ON r.src_file = f.src_file AND r.place = 1
+"""
