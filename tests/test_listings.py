@@ -15,6 +15,7 @@ from quarry.operators.moments import (
     with_price_value,
 )
 from quarry.plans import listings as L
+from quarry.sources.results import result_lines
 
 # Prices that must be rejected: header text, signs, decimals, padding, currency,
 # separators, full-width digits, a trailing newline, blanks and NULL.
@@ -134,7 +135,7 @@ def test_price_mean_job_writes_one_result_line(spark, odd_dir, tmp_path):
     direct = L.price_count_mean_variance(spark, odd_dir).first()
     assert result["n"] == direct["n"]
     assert result["variance"] == pytest.approx(direct["variance"], rel=1e-9)
-    lines = spark.read.text(out + "/result").collect()
+    lines = result_lines(spark, out, "listing_price_variance").collect()
     assert len(lines) == 1 and lines[0][0].split("\t")[0] == str(direct["n"])
 
 
