@@ -33,8 +33,6 @@ COUNTED = 3
 NEIGHBOURS, NEIGHBOUR_ORDERS = 3, 2
 #: 64-bit words in a set's parity bits: enough to tell sets of up to about a thousand shingles apart.
 PARITY_WORDS = 8
-#: Documents are picked by broadcast bitmaps of 4 KB for 32,768 ids each, unless that takes more than 64 MB.
-MOST_BITMAPS = 16384
 
 
 def needed_overlap(a: int, b: int) -> int:
@@ -66,7 +64,7 @@ def _with_parity(sets: DataFrame) -> DataFrame:
 
 
 def _sets(docs: DataFrame, every: int = 1) -> DataFrame:
-    """``doc_id``, set size ``n``, the sorted different shingle hashes (one in ``every`` possible) and a hash of the set."""
+    """``doc_id``, set size ``n``, the sorted different shingle hashes (one in ``every`` possible) and 128 bits that name the whole set."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,17 +73,17 @@ def _sets(docs: DataFrame, every: int = 1) -> DataFrame:
                 words, _, _, bounds = word_hashes(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
                 hashes, bounds = shingle_hashes(words, bounds, SHINGLE_WORDS)
                 own = [np.unique(hashes[i:j]) for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
-                whole = [mixed(s).sum(dtype=np.uint64) for s in own]
+                whole = [mixed(s).sum(dtype=np.uint64).tobytes() + mixed(~s).sum(dtype=np.uint64).tobytes() for s in own]
                 part = own if every == 1 else [s[s % np.uint64(every) == 0] for s in own]
                 ends = np.cumsum([0, *map(len, part)]).astype(np.int32)
                 flat = pa.array(np.concatenate([np.zeros(0, np.uint64), *part]).view(np.int64))
                 sizes = pa.array([len(s) for s in own], pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(a, b - a), sizes, pa.array(np.array(whole, np.uint64).view(np.int64)), pa.ListArray.from_arrays(ends, flat)], ["doc_id", "n", "whole", "shingles"]
+                    [batch["doc_id"].slice(a, b - a), sizes, pa.array(whole, pa.binary()), pa.ListArray.from_arrays(ends, flat)], ["doc_id", "n", "whole", "shingles"]
                 )
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(sets, "doc_id long, n long, whole long, shingles array<long>")
+    return texts.mapInArrow(sets, "doc_id long, n long, whole binary, shingles array<long>")
 
 
 def _distinctive(n: Column) -> Column:
@@ -102,17 +100,6 @@ def _cleared_documents(docs: DataFrame) -> DataFrame:
     return materialize(own.filter(F.col("own") >= _distinctive(F.col("n"))).select("doc_id"), fresh_path(spark, "cleared-documents"))
 
 
-def _picked(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is in ``ids``, without a shuffle of the texts if bitmaps of the ids are small."""
-    ids = ids.withColumn("bucket", F.bitmap_bucket_number("doc_id"))
-    if ids.select("bucket").distinct().count() > MOST_BITMAPS:
-        return docs.join(ids.select("doc_id"), "doc_id", "left_semi")
-    bitmaps = ids.groupBy("bucket").agg(F.bitmap_construct_agg(F.bitmap_bit_position("doc_id")).alias("bits"))
-    placed = docs.withColumn("bucket", F.bitmap_bucket_number("doc_id")).withColumn("place", F.bitmap_bit_position("doc_id"))
-    is_set = F.expr("getbit(cast(conv(hex(substring(bits, cast(place div 8 as int) + 1, 1)), 16, 10) as int), cast(place % 8 as int)) = 1")
-    return placed.join(F.broadcast(bitmaps), "bucket").filter(is_set).select(docs.columns)
-
-
 def _boundary(sizes: dict[int, int]) -> int:
     """Largest size up to which listing subsets costs no more than scanning, for this histogram of sizes.
 
@@ -241,7 +228,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     equal = sizes.join(firsts.filter("sets > 1"), ["n", "whole"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b")).filter("a is not null")
     open_ids = firsts.select(F.col("first").alias("doc_id")).distinct().join(_cleared_documents(docs), "doc_id", "left_anti")
     open_ids = materialize(open_ids, fresh_path(spark, "open-documents"))
-    different = materialize(_sets(_picked(docs, open_ids)).filter("n > 0").select("doc_id", "n", "shingles"), fresh_path(spark, "different-sets"))
+    different = materialize(_sets(docs.join(open_ids, "doc_id", "left_semi")).filter("n > 0").select("doc_id", "n", "shingles"), fresh_path(spark, "different-sets"))
 
     small = {r["n"]: r["count"] for r in different.filter("n <= 30").groupBy("n").count().collect()}
     boundary = _boundary(small)

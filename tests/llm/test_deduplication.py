@@ -99,14 +99,14 @@ def test_near_duplicates_equal_comparing_all_pairs(spark):
     assert without_near_duplicates(docs).count() == len({c for _, _, c in expected})
 
 
-def test_picked_documents_equal_a_join_with_and_without_bitmaps(spark, monkeypatch):
-    ids = [-40000, -1, 0, 1, 7, 8, 32768, 32769, 10**15]
-    docs = spark.createDataFrame([(i, str(i)) for i in [None, *range(-20, 40), *ids]], "doc_id long, text string")
-    wanted = spark.createDataFrame([(i,) for i in ids], "doc_id long")
-    expected = sorted(r.doc_id for r in docs.collect() if r.doc_id in ids)
-    for most in (shingle_join.MOST_BITMAPS, 0):
-        monkeypatch.setattr(shingle_join, "MOST_BITMAPS", most)
-        assert sorted(r.doc_id for r in shingle_join._picked(docs, wanted).collect()) == expected
+def test_near_duplicates_with_scattered_ids(spark):
+    """Ids spread over all 64 bits, as hashes are, with many texts that share one passage."""
+    passage = " ".join(f"p{i}" for i in range(30))
+    pick = random.Random(8)
+    texts = [f"{passage} " + " ".join(f"o{pick.randrange(10**6)}" for _ in range(pick.choice([1, 3, 5, 8, 40]))) for _ in range(300)]
+    rows = [(pick.randrange(-(2**63), 2**63), t) for t in texts + texts[:20]]
+    found = found_components(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert found == plain_components(rows) and 1 < len({c for _, _, c in found}) < 300
 
 
 def test_needed_overlap_is_the_least_that_reaches_the_limit():
