@@ -29,11 +29,12 @@ LABELS = ["toxic", "severe_toxic", "obscene", "threat", "insult", "identity_hate
 MAX_ITER = 100
 
 
-def logistic(label: str, features_col: str = "features", prefix: str | None = None) -> LogisticRegression:
+def logistic(label: str, features_col: str = "features", prefix: str | None = None, penalty: float = 0.0) -> LogisticRegression:
+    """A classifier that minimises mean log loss plus ``penalty`` times the sum of its squared weights."""
     p = prefix if prefix is not None else f"{label}_"
     return LogisticRegression(
-        featuresCol=features_col, labelCol=label, maxIter=MAX_ITER, regParam=0.0, elasticNetParam=0.0,
-        fitIntercept=True, threshold=0.5, predictionCol=f"{p}prediction",
+        featuresCol=features_col, labelCol=label, maxIter=MAX_ITER, regParam=2 * penalty, elasticNetParam=0.0,
+        standardization=penalty == 0, fitIntercept=True, threshold=0.5, predictionCol=f"{p}prediction",
         probabilityCol=f"{p}probability_vec", rawPredictionCol=f"{p}raw",
     )
 
@@ -50,7 +51,7 @@ def cache_for_fitting(df: DataFrame) -> DataFrame:
 
 
 def fit_per_label(train: DataFrame, labels: Sequence[str] = LABELS, features_col: str = "features",
-                  parallelism: int = PARALLEL_FITS) -> dict[str, LogisticRegressionModel]:
+                  parallelism: int = PARALLEL_FITS, penalty: float = 0.0) -> dict[str, LogisticRegressionModel]:
     """One fitted classifier per label column.
 
     The fits are independent, so several are submitted from threads at once:
@@ -61,7 +62,7 @@ def fit_per_label(train: DataFrame, labels: Sequence[str] = LABELS, features_col
     workers = max(1, min(parallelism, len(labels)))
 
     def fit(label: str) -> LogisticRegressionModel:
-        return logistic(label, features_col).fit(train)
+        return logistic(label, features_col, penalty=penalty).fit(train)
 
     with ThreadPoolExecutor(max_workers=workers) as pool:
         models = list(pool.map(fit, labels))

@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.draws import split_label
+from quarry.functions.draws import seeded_unit, split_label
 from quarry.functions.text import clean_text
 from quarry.operators.classify import (
     LABELS,
@@ -33,6 +33,7 @@ from quarry.operators.classify import (
     sweep,
     threshold_curves,
 )
+from quarry.operators.held_out import contradicted_labels, select_penalties
 from quarry.operators.label_words import label_words
 from quarry.operators.text import (
     bucket_rows,
@@ -57,6 +58,10 @@ WORD2VEC_SIZES = [10, 20, 30, 40, 50]
 DOC_VECTOR_SIZE = 10
 #: Training rows in a partition of the word vectors' fit.
 WORD2VEC_PARTITION_ROWS = 10_000
+#: Equal parts of the range of the split's draw that serve as folds; the last one is the evaluation split.
+FOLDS = 5
+#: Penalty on squared weights of the classifiers that audit labels.
+AUDIT_PENALTY = 0.005
 COMMENT_SCHEMA = (
     "comment_id string, comment_text string, "
     + ", ".join(f"{l} int" for l in LABELS)
@@ -296,6 +301,35 @@ def toxic_threshold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         evaluation.unpersist()
 
 
+def folded_term_counts(comments: DataFrame, num_features: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Comments with hashed term counts ``tf`` and a ``fold`` from 0 to 4; all copies of a comment share a fold."""
+    fold = F.floor(seeded_unit(SPLIT_SEED, F.col("comment_id")) * FOLDS).cast("int")
+    counts = hashed_counts(num_features).transform(with_words(comments))
+    return counts.select("comment_id", "comment_text", fold.alias("fold"), "tf", *LABELS)
+
+
+def toxic_model_selection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Choose each label's penalty by cross-validation on the training split, refit, and write the held-out areas."""
+    rows = cache_for_fitting(folded_term_counts(user_comments(spark, tables_dir)).drop("comment_text"))
+    try:
+        last = F.col("fold") == FOLDS - 1
+        report = select_penalties(rows.where(~last), rows.where(last), LABELS, FOLDS - 1)
+        return materialize(report, fresh_path(spark, "penalty-selection"))
+    finally:
+        rows.unpersist()
+
+
+def comment_relabel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comments whose labels contradict classifiers that never saw them, written with the largest doubt first."""
+    rows = cache_for_fitting(folded_term_counts(user_comments(spark, tables_dir)))
+    try:
+        found = contradicted_labels(rows, LABELS, FOLDS, AUDIT_PENALTY, ["comment_id", "comment_text"])
+    finally:
+        rows.unpersist()
+    found = found.select("comment_id", "label", "comment_text", "given", "doubt")
+    return materialize(found.orderBy(F.desc("doubt"), "comment_id", "label"), fresh_path(spark, "doubtful-labels"))
+
+
 def featurizing_pipeline(num_features: int = DEFAULT_BUCKETS) -> Pipeline:
     """Text preparation and TF-IDF as one pipeline."""
     return Pipeline(stages=prep_stages("comment_text", "words") + tfidf_stages(num_features))

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.draws import seeded_unit
 from quarry.operators.drift import distribution_gaps
 from quarry.operators.moments import (
     count_mean,
@@ -27,6 +28,8 @@ from quarry.operators.moments import (
     valid_prices,
     with_price_value,
 )
+from quarry.operators.price_map import area_medians, hundredths
+from quarry.operators.price_model import fit_ridge, with_category_names
 from quarry.session import fresh_path, materialize, results_root
 from quarry.sources.csv import read_quoted_csv, string_schema
 from quarry.sources.results import save_result
@@ -243,6 +246,12 @@ TYPED_FIELDS = {
 }
 
 
+def typed_field(name: str) -> F.Column:
+    """The field's value in its type, NULL for text that doesn't fit it."""
+    pattern, kind = TYPED_FIELDS[name]
+    return F.when(F.col(name).rlike(pattern), F.col(name).try_cast(kind))
+
+
 def typed_listings(df: DataFrame) -> DataFrame:
     """Each different record with typed fields, ``lost_values``, and its text in ``original`` if it lost any.
 
@@ -251,7 +260,7 @@ def typed_listings(df: DataFrame) -> DataFrame:
     """
     columns = [*LISTING_FIELDS, "src_file"]
     records = df.select(*columns).where("id is null or id <> 'id'").distinct()
-    typed = {c: F.when(F.col(c).rlike(pattern), F.col(c).try_cast(kind)) for c, (pattern, kind) in TYPED_FIELDS.items()}
+    typed = {c: typed_field(c) for c in TYPED_FIELDS}
     lost = sum((F.coalesce(((F.col(c) != "") & value.isNull()).cast("int"), F.lit(0)) for c, value in typed.items()), F.lit(0))
     parsed = records.select(*[typed.get(c, F.col(c)).alias(c) for c in columns], lost.alias("lost_values"), F.struct(*columns).alias("_text"))
     return parsed.withColumn("original", F.when(F.col("lost_values") > 0, F.col("_text"))).drop("_text")
@@ -272,6 +281,49 @@ def listing_typed_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_typed_listings(listings(spark, tables_dir), fresh_path(spark, "typed-listings"))[0]
 
 
+# ---------------------------------------------------------------- map and price model
+
+def price_map(df: DataFrame) -> DataFrame:
+    """Median valid price around every occupied cell of a hundredth of a degree, per room type."""
+    prices = valid_prices(df.select("latitude", "longitude", "room_type", "price"))
+    for name, cell, limit in (("latitude", "cell_lat", 90), ("longitude", "cell_lon", 180)):
+        low, high = hundredths(name)
+        prices = prices.where(F.col(name).rlike(_DECIMAL) & (low >= -100 * limit) & (high <= 100 * limit)).withColumn(cell, low.cast("int"))
+    return area_medians(prices, "cell_lat", "cell_lon", "room_type", "price_value")
+
+
+def listing_price_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median nightly price around every occupied map cell per room type."""
+    return price_map(listings(spark, tables_dir))
+
+
+MODEL_NUMBERS = ["minimum_nights", "number_of_reviews", "availability_365"]
+MODEL_CATEGORIES = ["neighbourhood", "room_type"]
+MODEL_PENALTY = 0.05
+SPLIT_SEED, TRAIN_FRACTION = 42, 0.8
+
+
+def predict_prices(df: DataFrame, out_path: str) -> tuple[DataFrame, DataFrame]:
+    """Learn ``ln(1 + price)`` on four fifths of the listings and predict the others.
+
+    Writes the predictions and a report (``test_rows``, ``r2``) under ``out_path`` and returns both.
+    """
+    usable = valid_prices(df.select("src_file", "id", "price", *MODEL_NUMBERS, *MODEL_CATEGORIES))
+    usable = usable.select("src_file", "id", F.log1p("price_value").alias("label"), *[typed_field(c).alias(c) for c in MODEL_NUMBERS], *MODEL_CATEGORIES)
+    usable = with_category_names(usable.dropna(subset=MODEL_NUMBERS), MODEL_CATEGORIES)
+    draw = seeded_unit(SPLIT_SEED, F.col("id"))
+    model = fit_ridge(usable.where(draw < TRAIN_FRACTION), MODEL_NUMBERS, MODEL_CATEGORIES, "label", MODEL_PENALTY)
+    predicted = model.transform(usable.where(draw >= TRAIN_FRACTION)).select("src_file", "id", "label", "prediction")
+    predicted = materialize(predicted, f"{out_path}/predictions")
+    r2 = 1 - F.try_divide(F.avg((F.col("label") - F.col("prediction")) ** 2), F.var_pop("label"))
+    return predicted, materialize(predicted.agg(F.count("*").alias("test_rows"), r2.alias("r2")), f"{out_path}/report")
+
+
+def listing_price_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted prices of held-out listings, to see what a listing should cost."""
+    return predict_prices(listings(spark, tables_dir), fresh_path(spark, "price-model"))[0]
+
+
 # ---------------------------------------------------------------- export-file jobs
 
 def read_listing_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -458,3 +510,18 @@ r AS (SELECT *, row_number() OVER (PARTITION BY src_file ORDER BY apart DESC, p)
 SELECT f.src_file, f.n, r.apart / (r.n * r.others) AS gap, r.p AS at_price
 FROM f LEFT JOIN r ON r.src_file = f.src_file AND r.place = 1
 """
+
+LISTING_PRICE_MAP_SQL = r"""
+WITH t AS (
+  SELECT CAST(floor(CAST(latitude AS DECIMAL(38, 20)) * 100) AS INT) AS cell_lat,
+         CAST(floor(CAST(longitude AS DECIMAL(38, 20)) * 100) AS INT) AS cell_lon, room_type, CAST(price AS DOUBLE) AS price
+  FROM listings
+  WHERE regexp_full_match(price, '[0-9]+') AND regexp_full_match(latitude, '-?[0-9]+([.][0-9]+)?')
+    AND regexp_full_match(longitude, '-?[0-9]+([.][0-9]+)?')
+    AND TRY_CAST(latitude AS DECIMAL(38, 20)) BETWEEN -90 AND 90 AND TRY_CAST(longitude AS DECIMAL(38, 20)) BETWEEN -180 AND 180
+),
+cells AS (SELECT cell_lat, cell_lon, room_type, count(*) AS listings FROM t GROUP BY ALL)
+SELECT c.cell_lat, c.cell_lon, c.room_type, c.listings, count(*) AS area_listings, median(t.price) AS median_price
+FROM cells c JOIN t ON t.room_type IS NOT DISTINCT FROM c.room_type AND abs(t.cell_lat - c.cell_lat) <= 1 AND abs(t.cell_lon - c.cell_lon) <= 1
+GROUP BY ALL
+"""
