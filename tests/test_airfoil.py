@@ -180,12 +180,19 @@ def test_split_is_keyed_and_stable(spark, odd_dir):
     assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, again.collect()))
 
 
-def test_normalized_predict_modes(spark, small_dir):
-    out = R.normalized_predict(spark, small_dir, steps=50)
-    modes = {r["mode"] for r in out.select("mode").distinct().collect()}
-    assert modes == {"train", "batch"}
-    counts = {r["mode"]: r["count"] for r in out.groupBy("mode").count().collect()}
-    assert counts["train"] == counts["batch"]
+def test_normalized_predict_equals_descent_over_the_rows(spark, small_dir):
+    rows = R.with_split(R.usable_runs(spark, small_dir)).select("split", "run_id", *R.FEATURES, R.LABEL).collect()
+    values = {side: np.array([tuple(r)[2:] for r in rows if r["split"] == side]) for side in ("train", "test")}
+    norms = {mode: np.sqrt((values[side][:, :-1] ** 2).sum(axis=0)) for mode, side in (("train", "train"), ("batch", "test"))}
+    x, y, w = values["train"][:, :-1] / norms["train"], values["train"][:, -1], np.full(5, R.CLIPPED_START)
+    for _ in range(50):
+        g = 2 * x.T @ (x @ w - y) / len(y) + R.PENALTY_COEFF * np.sign(w)
+        w = w - R.CLIPPED_RATE * g / max(np.linalg.norm(g), 1)
+    ids = [r["run_id"] for r in rows if r["split"] == "test"]
+    expected = sorted((mode, i, p) for mode in norms for i, p in zip(ids, values["test"][:, :-1] / norms[mode] @ w))
+    found = sorted((r["mode"], r["run_id"], r["prediction"]) for r in R.normalized_predict(spark, small_dir, steps=50).collect())
+    assert [f[:2] for f in found] == [e[:2] for e in expected]
+    np.testing.assert_allclose([f[2] for f in found], [e[2] for e in expected], rtol=1e-8)
 
 
 def test_gd_recovers_weights_and_ols_matches(spark, small_dir):

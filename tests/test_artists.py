@@ -199,3 +199,10 @@ def test_approx_top_tags_are_close_to_exact_counts(spark, small_dir):
     tenth = sorted(exact.values(), reverse=True)[9]
     assert len(found) == 10
     assert all(abs(n - exact[tag]) <= 0.01 * rows and exact[tag] >= tenth - 0.01 * rows for tag, n in found.items())
+
+
+@pytest.mark.parametrize("query, sql", [(A.tag_rows_equal, A.TAG_ROWS_EQUAL_SQL), (A.composer_classical_occurrences, A.COMPOSER_CLASSICAL_OCCURRENCES_SQL)])
+def test_tag_filters_equal_sql(spark, small_dir, odd_dir, query, sql):
+    for tables in (small_dir, odd_dir):
+        assert query(spark, tables).count() > 0
+        assert_same_rows(query(spark, tables), duck_for(tables), sql)
