@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -18,13 +19,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, FloatType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from quarry.llm.labels import bounded_sample
 from quarry.llm.text_arrays import code_points, document_runs, text_bytes
 
-#: Documents used by a fit.
-FIT_ROWS = 20_000
 #: Length of the vectors.
 DIMENSIONS = 512
 #: Letters in an n-gram.
@@ -86,17 +84,23 @@ def _run_vectors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 def text_vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Unit vectors of the texts, and their numbers of letters; a text without n-grams has a zero vector."""
     data, offsets = text_bytes(texts)
-    parts = [_run_vectors(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in document_runs(offsets, 1 << 19)]
+    parts = [_run_vectors(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in document_runs(offsets, 1 << 17)]
     if not parts:
         return np.zeros((0, DIMENSIONS), np.float32), np.zeros(0, np.int64)
     vectors = np.vstack([v for v, _ in parts])
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9), np.concatenate([n for _, n in parts])
 
 
-@F.arrow_udf(ArrayType(FloatType()))
-def vector_column(texts: pa.Array) -> pa.Array:
-    vectors, _ = text_vectors(texts)
-    return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * DIMENSIONS, pa.array(vectors.ravel()))
+def _language_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each language of a task's texts: the sum of their vectors."""
+    sums: dict[str, np.ndarray] = {}
+    for batch in batches:
+        vectors, _ = text_vectors(batch["text"])
+        names, of = np.unique(np.array(batch["lang"].to_pylist(), object), return_inverse=True)
+        for i, name in enumerate(names):
+            sums[name] = sums.get(name, 0.0) + vectors[of == i].sum(axis=0, dtype=float)
+    values = pa.array([v.tolist() for v in sums.values()], pa.list_(pa.float64()))
+    yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), values], ["lang", "values"])
 
 
 PREDICTION = StructType([StructField("lang", StringType()), StructField("score", DoubleType())])
@@ -136,7 +140,8 @@ class LanguageModel:
         if not self.languages:
             return np.full(len(vectors), -1), lengths, np.zeros(len(vectors))
         best = (vectors @ self.prototypes.T.astype(np.float32)).argmax(axis=1)
-        return np.where(letters > 0, best, -1), lengths, (vectors * self.bundles[best]).sum(axis=1, dtype=float)
+        cosines = (vectors @ self.bundles.T.astype(np.float32))[np.arange(len(best)), best]
+        return np.where(letters > 0, best, -1), lengths, cosines.astype(float)
 
 
 @dataclass(frozen=True)
@@ -158,16 +163,16 @@ class KnownLanguages:
         return F.arrow_udf(include, BooleanType())(text)
 
 
-def _labelled(docs: DataFrame, max_rows: int) -> DataFrame:
-    return bounded_sample(docs.select("doc_id", "text", "lang").filter("text is not null and lang is not null"), max_rows)
+def _labelled(docs: DataFrame) -> DataFrame:
+    return docs.select("text", "lang").filter("text is not null and lang is not null")
 
 
-def fit_languages(docs: DataFrame, max_rows: int = FIT_ROWS) -> LanguageModel:
-    """Prototypes from up to ``max_rows`` of ``docs`` (``doc_id``, ``text``, ``lang``) with text and language.
+def fit_languages(docs: DataFrame) -> LanguageModel:
+    """Prototypes from all ``docs`` with ``text`` and ``lang``.
 
     Texts become vectors and are summed by language on the executors; the driver gets one vector a language.
     """
-    places = _labelled(docs, max_rows).select("lang", F.posexplode(vector_column("text")).alias("place", "value"))
+    places = _labelled(docs).mapInArrow(_language_sums, "lang string, values array<double>").select("lang", F.posexplode("values").alias("place", "value"))
     sums = places.groupBy("lang", "place").agg(F.sum("value").alias("value")).toPandas()
     if not len(sums):
         return LanguageModel([], np.zeros((0, DIMENSIONS)), np.zeros((0, DIMENSIONS)))
@@ -175,18 +180,18 @@ def fit_languages(docs: DataFrame, max_rows: int = FIT_ROWS) -> LanguageModel:
     return LanguageModel(list(table.index), centred(table.to_numpy()), _unit(table.to_numpy()))
 
 
-def fit_known_languages(docs: DataFrame, max_rows: int = FIT_ROWS) -> KnownLanguages:
+def fit_known_languages(docs: DataFrame) -> KnownLanguages:
     """Fit the languages, then measure how like them their own texts are, by length.
 
     Lengths without texts lie between their neighbours; texts shorter than all that were learned from are not judged.
     """
-    model = fit_languages(docs, max_rows)
+    model = fit_languages(docs)
 
     def measure(texts: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays(list(map(pa.array, model.likeness(texts))), ["best", "length", "cosine"])
 
     schema = StructType([StructField("best", LongType()), StructField("length", LongType()), StructField("cosine", DoubleType())])
-    own = _labelled(docs, max_rows).select(F.arrow_udf(measure, schema)("text").alias("own")).select("own.*").filter("best >= 0")
+    own = _labelled(docs).select(F.arrow_udf(measure, schema)("text").alias("own")).select("own.*").filter("best >= 0")
     medians = own.groupBy("best", "length").agg(F.percentile_approx("cosine", 0.5).alias("cosine")).orderBy("length").toPandas()
     limits = np.zeros((len(model.languages), LENGTHS))
     for best, rows in medians.groupby("best"):

@@ -8,6 +8,7 @@ densities; their Mahalanobis distances use Cholesky factors that are computed on
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,12 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from quarry.llm.labels import labelled_texts
 from quarry.llm.text_arrays import document_runs, text_bytes, word_hashes
 
-#: Labelled documents used by a fit.
-FIT_ROWS = 20_000
-
 _BYTES = np.arange(256)
 _CLASSES = {
     "upper": (_BYTES >= 65) & (_BYTES <= 90),
@@ -82,30 +79,57 @@ class QualityModel:
         return F.arrow_udf(score, DoubleType())(text)
 
 
+def _class_sums(x: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """For each class, the sums of the products of (1, statistics) with themselves."""
+    x = np.column_stack([np.ones(len(x)), x])
+    return np.array([own.T @ own for own in (x[~good], x[good])])
+
+
+def _task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = np.zeros((2, N_STATISTICS + 1, N_STATISTICS + 1))
+    for batch in batches:
+        x = np.array(batch["x"].flatten()).reshape(-1, N_STATISTICS)
+        sums += _class_sums(x, np.array(batch["good"], dtype=bool))
+    yield pa.RecordBatch.from_arrays([pa.array([0, 1]), pa.array(sums.reshape(2, -1).tolist(), pa.list_(pa.float64()))], ["class", "sums"])
+
+
+def _mean_and_covariance(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    moments = sums / max(sums[0, 0], 1.0)
+    return moments[0, 1:], moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:])
+
+
 def discriminant(x: np.ndarray, y: np.ndarray, to_pooled: float = 0.1, to_identity: float = 0.01) -> QualityModel:
+    """Fit the two Gaussians to rows ``x`` of classes ``y``."""
+    return discriminant_of_sums(_class_sums(x, y.astype(bool)), to_pooled, to_identity)
+
+
+def discriminant_of_sums(sums: np.ndarray, to_pooled: float = 0.1, to_identity: float = 0.01) -> QualityModel:
     """Fit the two Gaussians. A class without rows takes the pooled moments, so its prior alone decides."""
-    y = y.astype(int)
-    pooled = np.cov(x.T, bias=True) if len(x) else np.zeros((N_STATISTICS, N_STATISTICS))
-    centre = x.mean(axis=0) if len(x) else np.zeros(N_STATISTICS)
+    centre, pooled = _mean_and_covariance(sums.sum(axis=0))
     means, whiteners, constants = [], [], []
-    for k in (0, 1):
-        own = x[y == k]
-        cov = np.cov(own.T, bias=True) if len(own) > 1 else pooled
-        cov = (1 - to_pooled) * cov + to_pooled * pooled
+    for own in sums:
+        n = own[0, 0]
+        mean, cov = _mean_and_covariance(own)
+        cov = (1 - to_pooled) * (cov if n > 1 else pooled) + to_pooled * pooled
         scale = max(np.trace(cov) / len(cov), 1e-6)
         factor = np.linalg.cholesky((1 - to_identity) * cov + to_identity * scale * np.eye(len(cov)))
-        means.append(own.mean(axis=0) if len(own) else centre)
+        means.append(mean if n else centre)
         whiteners.append(np.linalg.inv(factor))
-        constants.append(np.log((len(own) + 1) / (len(x) + 2)) - np.log(np.diag(factor)).sum())
+        constants.append(np.log((n + 1) / (sums[:, 0, 0].sum() + 2)) - np.log(np.diag(factor)).sum())
     return QualityModel(np.array(means), np.array(whiteners), np.array(constants))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = FIT_ROWS) -> QualityModel:
-    """Fit on up to ``max_rows`` documents of ``labels`` (``doc_id``, ``quality`` 0 or 1).
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on all documents of ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
-    The statistics are computed on the executors; only they and the labels reach the driver. Without
-    labelled rows every text scores 0.5.
+    Null labels, null ids and null texts are left out. The statistics are computed and summed on the
+    executors; only the sums reach the driver. Without labelled rows every text scores 0.5.
     """
-    rows = labelled_texts(docs, labels, "quality", max_rows).select(statistics_column("text").alias("x"), "label").toArrow()
-    x = np.array(rows["x"].combine_chunks().flatten()).reshape(-1, N_STATISTICS)
-    return discriminant(x, np.array(rows["label"], dtype=float) > 0)
+    known = labels.filter("quality is not null and doc_id is not null").select("doc_id", (F.col("quality") > 0).alias("good"))
+    texts = docs.filter("text is not null").select("doc_id", statistics_column("text").alias("x"))
+    parts = texts.join(known, "doc_id").select("x", "good").mapInArrow(_task_sums, "class long, sums array<double>")
+    places = parts.select("class", F.posexplode("sums").alias("place", "value"))
+    found = places.groupBy("class", "place").agg(F.sum("value").alias("value")).toPandas()
+    sums = np.zeros((2, (N_STATISTICS + 1) ** 2))
+    sums[found["class"].to_numpy(int), found["place"].to_numpy(int)] = found["value"]
+    return discriminant_of_sums(sums.reshape(2, N_STATISTICS + 1, N_STATISTICS + 1))

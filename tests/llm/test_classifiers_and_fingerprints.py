@@ -4,6 +4,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quarry.llm import language, quality, queries, simhash, toxicity
@@ -153,3 +154,19 @@ def test_texts_in_other_languages_are_left_out(spark, tables_dir):
     kept = [r.doc_id for r in corpus_pipeline.known_language(spark, docs.unionByName(added), tables_dir).select("doc_id").collect()]
     assert min(kept) >= 0
     assert len(kept) >= 0.98 * docs.count()
+
+
+def test_language_and_quality_are_learned_from_all_rows(spark):
+    """Made-up words; every text counts, however many there are."""
+    word = F.translate(F.md5(F.col("id").cast("string")), "0123456789", "ghijklmnop")
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), word.alias("text"), F.when(F.col("id") % 3 == 0, "aa").otherwise("bb").alias("lang"))
+    rows = docs.orderBy("doc_id").toPandas()
+    vectors, _ = language.text_vectors(pa.array(rows["text"]))
+    sums = np.array([vectors[rows["lang"] == l].sum(axis=0, dtype=float) for l in ("aa", "bb")])
+    model = language.fit_known_languages(docs).model
+    assert model.languages == ["aa", "bb"]
+    assert np.allclose(model.bundles, sums / np.linalg.norm(sums, axis=1, keepdims=True), atol=1e-6)
+    marks = docs.select("doc_id", (F.col("lang") == "aa").cast("int").alias("quality"))
+    statistics = quality.text_statistics(pa.array(rows["text"]))
+    means = [statistics[rows["lang"] == l].mean(axis=0) for l in ("bb", "aa")]
+    assert np.allclose(quality.fit_quality(docs, marks).means, means, atol=1e-9)
