@@ -9,6 +9,7 @@ from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import functions as F
 
 from duck_rows import assert_same_rows, duck_for
+from quarry.operators import classify
 from quarry.operators.classify import evaluate, hard_auc
 from quarry.operators.text import with_clean_text, with_tokens, with_words
 from quarry.plans import comments as C
@@ -182,3 +183,21 @@ def test_probability_of_one_half_predicts_one(spark):
 def test_word_vector_partitions_depend_on_rows_alone(spark):
     rows = spark.range(25_000)
     assert C.word2vec_partitions(rows.repartition(2)) == C.word2vec_partitions(rows.repartition(9)) == 3
+
+
+def test_fits_start_few_tasks_for_each_pass(spark, monkeypatch):
+    """Rows may come in many small partitions, or in one large one."""
+    seen = []
+
+    def fit(train, labels):
+        seen.append(train.rdd.getNumPartitions())
+        return {}
+
+    monkeypatch.setattr(classify, "fit_per_label", fit)
+    monkeypatch.setattr(classify, "evaluate", lambda scored, labels: [("toxic", None, None)])
+    rows = spark.range(400).selectExpr("array('a', 'b') as words", "int(id % 2) as toxic").repartition(40)
+    classify.sweep(spark, rows, rows, ["toxic"], [4], C.tfidf_stages)
+    assert seen == [1]
+    cores = spark.sparkContext.defaultParallelism
+    assert classify.evenly_spread(spark.range(0, 20_000, 1, 1)).rdd.getNumPartitions() == min(cores, 4)
+    assert classify.fitting_partitions(spark, 500_000 * cores + 1) == cores + 1
