@@ -21,11 +21,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.text_arrays import document_runs, gathered, same_slices, text_bytes
-from quarry.session import fresh_path, materialize
+from quarry.session import fresh_path, materialize, small_batches
 
 SEQUENCE_TOKENS = 2048
-#: Pieces that leave a Python worker together; with their tokens they take up to some megabytes.
+#: Documents that reach a Python worker together, and pieces that leave it; with their tokens they take up to some megabytes.
 ROWS_AT_ONCE = 1000
+#: Text that is encoded together. The tokens don't depend on it; the working arrays take many times as much memory.
+ENCODED_BYTES = 1 << 18
 
 #: Pre-tokens of a byte-level BPE: contractions, words and numbers with the space before them, signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -73,7 +75,7 @@ class ByteTokenizer:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; a null text has none."""
         data, offsets = text_bytes(texts)
-        for a, b in document_runs(offsets):
+        for a, b in document_runs(offsets, ENCODED_BYTES):
             ids, bounds = self._run_ids(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
             yield from (ids[i:j] for i, j in zip(bounds[:-1], bounds[1:], strict=True))
 
@@ -174,4 +176,6 @@ def pack_documents(docs: DataFrame, ranks: bytes, special_tokens: dict[str, int]
     An empty table gives no rows.
     """
     pieces = token_pieces(docs, ranks, special_tokens, limit, keep_ids=keep_ids)
-    return pack(materialize(pieces, fresh_path(docs.sparkSession, "token-pieces")), limit)
+    with small_batches(docs.sparkSession, ROWS_AT_ONCE):
+        stored = materialize(pieces, fresh_path(docs.sparkSession, "token-pieces"))
+    return pack(stored, limit)

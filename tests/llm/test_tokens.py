@@ -70,6 +70,23 @@ def test_packing_of_the_documents(spark, tables_dir, tokenizer_dir):
     assert used <= 1.01 * least + 1
 
 
+def test_tokenizer_gets_texts_in_small_batches(spark, tokenizer_dir, monkeypatch):
+    """However many rows a partition holds; the session's own setting is back afterwards."""
+    setting, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    before, store = spark.conf.get(setting), packing.materialize
+
+    def stored(pieces, path):
+        sizes = spark.range(0, 5000, 1, 1).mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [len(b)]}) for b in batches), "n long")
+        seen.extend(r.n for r in sizes.collect())
+        return store(pieces, path)
+
+    monkeypatch.setattr(packing, "materialize", stored)
+    docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    assert packing.pack_documents(docs, queries.tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)).count() == 1
+    assert sum(seen) == 5000 and max(seen) <= packing.ROWS_AT_ONCE
+    assert spark.conf.get(setting) == before
+
+
 def test_plan_covers_every_piece_once():
     pick = random.Random(3)
     counts = {n: pick.randrange(1, 50) for n in pick.sample(range(1, 101), 40)}
