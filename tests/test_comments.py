@@ -201,3 +201,13 @@ def test_fits_start_few_tasks_for_each_pass(spark, monkeypatch):
     cores = spark.sparkContext.defaultParallelism
     assert classify.evenly_spread(spark.range(0, 20_000, 1, 1)).rdd.getNumPartitions() == min(cores, 4)
     assert classify.fitting_partitions(spark, 500_000 * cores + 1) == cores + 1
+
+
+def test_fits_of_few_features_run_at_once_and_share_the_cores(spark):
+    rows = spark.createDataFrame([(["a", "b"],)], "words array<string>")
+    counted = lambda size: C.hashed_counts(size).transform(rows)
+    assert classify.fits_at_once(counted(64), C.LABELS, "tf") == len(C.LABELS)
+    assert classify.fits_at_once(counted(262144), C.LABELS, "tf") == classify.PARALLEL_FITS
+    cores = spark.sparkContext.defaultParallelism
+    assert classify.fitting_partitions(spark, 400_000, len(C.LABELS)) == -(-cores // 3)
+    assert classify.fitting_partitions(spark, 500_000 * cores + 1, len(C.LABELS)) == cores + 1
