@@ -41,7 +41,7 @@ LENGTHS = 40
 @cache
 def _symbol_of() -> np.ndarray:
     """Symbol of each code point, in either case; 0 if it isn't a letter."""
-    table = np.zeros(sys.maxunicode + 1, np.int64)
+    table = np.zeros(sys.maxunicode + 1, np.int8)
     for code in range(len(table)):
         char = chr(code).lower()[0]
         if unicodedata.category(char)[0] == "L":
@@ -81,24 +81,39 @@ def _run_vectors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return counts.astype(np.float32) @ bound.astype(np.float32), letters
 
 
-def text_vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Unit vectors of the texts, and their numbers of letters; a text without n-grams has a zero vector."""
+def vector_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Unit vectors of the texts and their numbers of letters, for one run of texts after another.
+
+    A text without n-grams has a zero vector. Vectors are as large as the texts, so keep only what is made of them.
+    """
     data, offsets = text_bytes(texts)
-    parts = [_run_vectors(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in document_runs(offsets, 1 << 19)]
-    if not parts:
-        return np.zeros((0, DIMENSIONS), np.float32), np.zeros(0, np.int64)
-    vectors = np.vstack([v for v, _ in parts])
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9), np.concatenate([n for _, n in parts])
+    for a, b in document_runs(offsets, 1 << 19):
+        vectors, letters = _run_vectors(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+        yield vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9), letters
+
+
+def text_vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All vectors and numbers of letters of :func:`vector_runs` together."""
+    parts = [(np.zeros((0, DIMENSIONS), np.float32), np.zeros(0, np.int64)), *vector_runs(texts)]
+    return np.vstack([v for v, _ in parts]), np.concatenate([n for _, n in parts])
+
+
+def _cosines(texts: pa.Array, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cosines of the texts with unit ``rows``, and the texts' numbers of letters."""
+    across = rows.T.astype(np.float32)
+    parts = [(np.zeros((0, len(rows)), np.float32), np.zeros(0, np.int64)), *((vectors @ across, letters) for vectors, letters in vector_runs(texts))]
+    return np.vstack([c for c, _ in parts]), np.concatenate([n for _, n in parts])
 
 
 def _language_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each language of a task's texts: the sum of their vectors."""
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
-        vectors, _ = text_vectors(batch["text"])
         names, of = np.unique(np.array(batch["lang"].to_pylist(), object), return_inverse=True)
-        for i, name in enumerate(names):
-            sums[name] = sums.get(name, 0.0) + vectors[of == i].sum(axis=0, dtype=float)
+        for vectors, _ in vector_runs(batch["text"]):
+            own, of = of[: len(vectors)], of[len(vectors) :]
+            for i in np.unique(own):
+                sums[names[i]] = sums.get(names[i], 0.0) + vectors[own == i].sum(axis=0, dtype=float)
     values = pa.array([v.tolist() for v in sums.values()], pa.list_(pa.float64()))
     yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), values], ["lang", "values"])
 
@@ -115,10 +130,9 @@ class LanguageModel:
     bundles: np.ndarray
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        vectors, letters = text_vectors(texts)
         if not self.languages:
-            return [UNDETERMINED] * len(vectors), np.zeros(len(vectors))
-        cosines = vectors @ self.prototypes.T.astype(np.float32)
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        cosines, letters = _cosines(texts, self.prototypes)
         best = cosines.argmax(axis=1)
         weight = np.exp(SHARPNESS * (cosines - cosines.max(axis=1, keepdims=True)).astype(float))
         names = [self.languages[i] if n else UNDETERMINED for i, n in zip(best, letters, strict=True)]
@@ -135,12 +149,12 @@ class LanguageModel:
 
     def likeness(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Number of each text's best language (-1 without letters), class of its length, and cosine with that language's bundle."""
-        vectors, letters = text_vectors(texts)
+        cosines, letters = _cosines(texts, np.vstack([self.prototypes, self.bundles]))
         lengths = np.minimum(np.log2(letters + 1).astype(np.int64), LENGTHS - 1)
         if not self.languages:
-            return np.full(len(vectors), -1), lengths, np.zeros(len(vectors))
-        best = (vectors @ self.prototypes.T.astype(np.float32)).argmax(axis=1)
-        cosines = (vectors @ self.bundles.T.astype(np.float32))[np.arange(len(best)), best]
+            return np.full(len(letters), -1), lengths, np.zeros(len(letters))
+        best = cosines[:, : len(self.languages)].argmax(axis=1)
+        cosines = cosines[np.arange(len(best)), len(self.languages) + best]
         return np.where(letters > 0, best, -1), lengths, cosines.astype(float)
 
 

@@ -161,7 +161,12 @@ def pack(pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
     runs: dict[int, list[tuple[int, int, int]]] = {}
     for length, rank, _, first, offset in plan_sequences(counts, limit):
         runs.setdefault(length, []).append((rank, first, offset))
-    slots = spark.createDataFrame([(k, v) for k, v in runs.items()], "length long, slots array<struct<rank: long, first: long, offset: long>>")
+    # An Arrow table goes straight to Spark; a list of tuples would start further Python workers to read it.
+    slot = pa.struct([(name, pa.int64()) for name in ("rank", "first", "offset")])
+    slots = spark.createDataFrame(pa.table({
+        "length": pa.array(list(runs), pa.int64()),
+        "slots": pa.array([[dict(zip(slot.names, s)) for s in own] for own in runs.values()], pa.list_(slot)),
+    }))
 
     ranked = pieces.join(bases, ["length", "run"]).withColumn("rank", F.col("run_rank") + F.col("base"))
     # At most one row for each length up to the limit.

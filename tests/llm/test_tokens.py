@@ -87,6 +87,14 @@ def test_tokenizer_gets_texts_in_small_batches(spark, tokenizer_dir, monkeypatch
     assert spark.conf.get(setting) == before
 
 
+def test_the_plan_reaches_spark_without_python_workers(spark, tokenizer_dir, capsys):
+    """Workers that only read the table of slots would take memory beside those that tokenise."""
+    docs = spark.createDataFrame([(1, "some text"), (2, "another")], "doc_id long, text string")
+    packing.pack_documents(docs, queries.tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)).explain()
+    plan = capsys.readouterr().out
+    assert "LocalTableScan" in plan and "ExistingRDD" not in plan
+
+
 def test_plan_covers_every_piece_once():
     pick = random.Random(3)
     counts = {n: pick.randrange(1, 50) for n in pick.sample(range(1, 101), 40)}
