@@ -33,6 +33,8 @@ CAPACITY = 1 << 20
 FILTER_BITS = 1 << 26
 #: Single words are parts of very many phrases, so each stands in so many places when phrases look up their parts.
 WORD_COPIES = 32
+#: Tasks for each core that count phrases by their text.
+TASKS_PER_CORE = 2
 
 _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 _BETWEEN = _BREAKS | np.isin(np.arange(256), list(b" \t"))
@@ -152,8 +154,12 @@ def _ngram_counts(docs: DataFrame, sizes: range, known: Broadcast | None) -> Dat
     return docs.mapInArrow(counts, "hash long, n long")
 
 
-def _phrases(docs: DataFrame, known: Broadcast) -> DataFrame:
-    """``lang``, ``words``, ``phrase`` and ``n`` of what may be frequent, and all words of a language as a phrase of none."""
+def _phrase_counts(docs: DataFrame, known: Broadcast) -> DataFrame:
+    """``lang``, ``words``, ``phrase`` and ``n`` of what may be frequent, and all words of a language as a phrase of none.
+
+    Counted within each task. Nearly every task meets nearly every frequent phrase, so a few tasks for each
+    core read all texts: with one for each part of the input, the rows would grow with parts times phrases.
+    """
 
     def joined(tables: list[pa.Table]) -> pa.Table:
         summed = pa.concat_tables(tables).group_by(["lang", "words", "phrase"]).aggregate([("n", "sum")])
@@ -203,7 +209,8 @@ def _phrases(docs: DataFrame, known: Broadcast) -> DataFrame:
         if tables:
             yield from joined(tables).to_batches()
 
-    return docs.mapInArrow(counts, "lang string, words int, phrase string, n long").groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+    tasks = TASKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism
+    return docs.coalesce(tasks).mapInArrow(counts, "lang string, words int, phrase string, n long")
 
 
 def frequent_phrases(docs: DataFrame, threshold: int = THRESHOLD, capacity: int = CAPACITY) -> DataFrame:
@@ -219,7 +226,8 @@ def frequent_phrases(docs: DataFrame, threshold: int = THRESHOLD, capacity: int
         found = _summaries(_ngram_counts(docs, sizes, known), most_words * len(sizes), capacity, threshold)
         bits = bits | _filter_of(found)
         known = spark.sparkContext.broadcast(bits)
-    return materialize(_phrases(docs, known).filter((F.col("words") == 0) | (F.col("n") >= threshold)), fresh_path(spark, "frequent-phrases"))
+    phrases = _phrase_counts(docs, known).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+    return materialize(phrases.filter((F.col("words") == 0) | (F.col("n") >= threshold)), fresh_path(spark, "frequent-phrases"))
 
 
 def collocations(docs: DataFrame, threshold: int = THRESHOLD, top: int = TOP, capacity: int = CAPACITY) -> DataFrame:

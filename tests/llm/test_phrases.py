@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from quarry.llm.phrases import collocations, frequent
+from quarry.llm.phrases import FILTER_BITS, TASKS_PER_CORE, _phrase_counts, collocations, frequent
 from quarry.sources.tables import read_table
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -52,6 +52,14 @@ def test_collocations_of_a_table_equal_counting_all_phrases(spark, tables_dir):
     assert sorted(map(tuple, collocations(docs).collect())) == by_counting([tuple(r) for r in docs.select("lang", "text").collect()], 100, 2000)
 
 
+def test_phrase_counts_do_not_grow_with_the_parts_of_the_input(spark):
+    docs = spark.createDataFrame([("en", "alpha beta")] * 400, "lang string, text string").repartition(40)
+    everything = spark.sparkContext.broadcast(np.full(FILTER_BITS // 8, 255, np.uint8))
+    rows = _phrase_counts(docs, everything).filter("words = 2").collect()
+    assert sum(r["n"] for r in rows) == 400
+    assert len(rows) <= TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def test_summary_keeps_all_frequent_items():
     rng = np.random.default_rng(5)
     items = np.r_[rng.integers(0, 5000, 20000), np.repeat(np.arange(10000, 10020), 60)]
