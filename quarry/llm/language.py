@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from quarry.llm.text_arrays import code_points, document_runs, text_bytes
 
@@ -195,19 +195,26 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     return LanguageModel(list(table.index), centred(table.to_numpy()), _unit(table.to_numpy()))
 
 
+def _own_likeness(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``best``, ``length`` and ``cosine`` of the texts that ``model`` was learned from, without those that have no letter.
+
+    Not a function in a column: Spark would compute it once for the filter and again for the result.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, model.likeness(batch["text"]))), ["best", "length", "cosine"])
+
+    return _labelled(docs).select("text").mapInArrow(measure, "best long, length long, cosine double").filter("best >= 0")
+
+
 def fit_known_languages(docs: DataFrame) -> KnownLanguages:
     """Fit the languages, then measure how like them their own texts are, by length.
 
     Lengths without texts lie between their neighbours; texts shorter than all that were learned from are not judged.
     """
     model = fit_languages(docs)
-
-    def measure(texts: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(list(map(pa.array, model.likeness(texts))), ["best", "length", "cosine"])
-
-    schema = StructType([StructField("best", LongType()), StructField("length", LongType()), StructField("cosine", DoubleType())])
-    own = _labelled(docs).select(F.arrow_udf(measure, schema)("text").alias("own")).select("own.*").filter("best >= 0")
-    medians = own.groupBy("best", "length").agg(F.percentile_approx("cosine", 0.5).alias("cosine")).orderBy("length").toPandas()
+    medians = _own_likeness(docs, model).groupBy("best", "length").agg(F.percentile_approx("cosine", 0.5).alias("cosine")).orderBy("length").toPandas()
     limits = np.zeros((len(model.languages), LENGTHS))
     for best, rows in medians.groupby("best"):
         limits[best] = LEAST_LIKENESS * np.interp(np.arange(LENGTHS), rows["length"], rows["cosine"], left=0.0)

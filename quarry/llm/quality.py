@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from quarry.llm.text_arrays import document_runs, text_bytes, word_hashes
+from quarry.session import fresh_path, materialize
 
 _BYTES = np.arange(256)
 _CLASSES = {
@@ -119,15 +120,24 @@ def discriminant_of_sums(sums: np.ndarray, to_pooled: float = 0.1, to_identity:
     return QualityModel(np.array(means), np.array(whiteners), np.array(constants))
 
 
+def _labelled_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Statistics ``x`` of each labelled text and whether it is ``good``.
+
+    The statistics are stored first: a task with two Python steps takes two workers, and these stay, with
+    their memory, for all later stages.
+    """
+    known = labels.filter("quality is not null and doc_id is not null").select("doc_id", (F.col("quality") > 0).alias("good"))
+    texts = docs.filter("text is not null").select("doc_id", statistics_column("text").alias("x"))
+    return materialize(texts, fresh_path(docs.sparkSession, "text-statistics")).join(known, "doc_id").select("x", "good")
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on all documents of ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
     Null labels, null ids and null texts are left out. The statistics are computed and summed on the
     executors; only the sums reach the driver. Without labelled rows every text scores 0.5.
     """
-    known = labels.filter("quality is not null and doc_id is not null").select("doc_id", (F.col("quality") > 0).alias("good"))
-    texts = docs.filter("text is not null").select("doc_id", statistics_column("text").alias("x"))
-    parts = texts.join(known, "doc_id").select("x", "good").mapInArrow(_task_sums, "class long, sums array<double>")
+    parts = _labelled_statistics(docs, labels).mapInArrow(_task_sums, "class long, sums array<double>")
     places = parts.select("class", F.posexplode("sums").alias("place", "value"))
     found = places.groupBy("class", "place").agg(F.sum("value").alias("value")).toPandas()
     sums = np.zeros((2, (N_STATISTICS + 1) ** 2))

@@ -188,3 +188,19 @@ def test_texts_are_compared_with_languages_without_holding_all_vectors():
 
     peak(1000)
     assert peak(9000) - peak(1000) < 8000 * language.DIMENSIONS * 4 / 2
+
+
+def test_quality_fit_has_one_python_step_in_a_task(spark):
+    docs = spark.createDataFrame([(1, "A text."), (2, "Another text!")], "doc_id long, text string")
+    marks = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    rows = quality._labelled_statistics(docs, marks)
+    assert "EvalPython" not in rows._jdf.queryExecution().toString()
+    assert sorted(r["good"] for r in rows.collect()) == [False, True]
+
+
+def test_language_fit_measures_each_text_once(spark):
+    docs = spark.createDataFrame([("some words", "aa"), ("123", "aa")], "text string, lang string")
+    rows = language._own_likeness(docs, language.fit_languages(docs))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") + plan.count("EvalPython") == 1
+    assert [r["best"] for r in rows.collect()] == [0]
