op10_sentencepiece: encode each text once

Symptom: The query spent most of its time in Python workers and encoded every text twice.
Evidence: The plan had two columns from Python, the ids and the text decoded from them, and Spark ran the encoder again inside the second one.
Fix: decoded() can return the ids with the text, and the query takes both from there; the results are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 981 -> 380 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 79 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8448 -> 3089 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 192 -> 79 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 308 -> 152 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -185,12 +185,17 @@ def encoded(text: str | Column, model: bytes) -> Column:
     return F.arrow_udf(encoded, ArrayType(IntegerType()))(text)
 
 
-def decoded(ids: str | Column, model: bytes) -> Column:
-    """Text of an array of ids; null and empty arrays give the empty text."""
+def decoded(ids: str | Column, model: bytes, with_ids: bool = False) -> Column:
+    """Text of an array of ids; null and empty arrays give the empty text.
+
+    ``with_ids`` gives a struct of ``ids`` and ``text``. A query that needs both takes them from there: Spark
+    runs a Python function again for each other function that it is nested in.
+    """
 
     def decoded(lists: pa.Array) -> pa.Array:
         sizes = np.nan_to_num(np.array(lists.value_lengths().to_numpy(zero_copy_only=False), float)).astype(np.int64)
         flat = np.array(lists.flatten().to_numpy(zero_copy_only=False), np.int64)
-        return pa.array(_vocabulary(model).decode(flat, np.r_[0, np.cumsum(sizes)]), pa.string())
+        texts = pa.array(_vocabulary(model).decode(flat, np.r_[0, np.cumsum(sizes)]), pa.string())
+        return pa.StructArray.from_arrays([lists, texts], ["ids", "text"]) if with_ids else texts
 
-    return F.arrow_udf(decoded, StringType())(ids)
+    return F.arrow_udf(decoded, "ids array<int>, text string" if with_ids else StringType())(ids)

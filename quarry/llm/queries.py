@@ -93,13 +93,12 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text decoded from them."""
     model = tokenizer_file("piece_bpe_32k.model")
-    ids = read_table(spark, tables_dir, "documents").select("doc_id", pieces.encoded("text", model).alias("ids"))
-    decoded = ids.select("doc_id", "ids", pieces.decoded("ids", model).alias("text"))
-    return decoded.select(
+    found = pieces.decoded(pieces.encoded("text", model), model, with_ids=True)
+    return read_table(spark, tables_dir, "documents").select("doc_id", found.alias("found")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
-        _digest(F.col("text")).alias("decoded_sha256"),
+        F.size("found.ids").cast("long").alias("n_tokens"),
+        _digest(F.array_join(F.col("found.ids").cast("array<string>"), ",")).alias("ids_sha256"),
+        _digest(F.col("found.text")).alias("decoded_sha256"),
     )
 
 

@@ -114,3 +114,8 @@ def test_piece_digests(spark, tables_dir, tokenizer_dir):
     for r in queries.document_pieces(spark, tables_dir).collect():
         ids = library.encode(texts[r.doc_id] or "")
         assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids)))
+
+
+def test_texts_are_encoded_once(spark, tables_dir, tokenizer_dir, capsys):
+    queries.document_pieces(spark, tables_dir).explain()
+    assert capsys.readouterr().out.count("encoded(text") == 1
