op10_sentencepiece: merge each different word once in several megabytes of text

Symptom: After each text was encoded only once, Python workers still spent most of their time merging letters.
Evidence: A profile put four fifths of the encoder's time in the merge rounds. Different words were found anew in every 256 KB of text; over 8,000 documents 15.0 million letters went into the merges.
Fix: Words are still cut out in small runs, but Arrow's dictionary encoding then finds the different ones of up to 8 MB of text, and only those are merged; 7.8 million letters are left of the 15.0.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 981 -> 380 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 79 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8448 -> 3089 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 192 -> 79 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 308 -> 152 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,9 +1,9 @@
 """SentencePiece BPE encoding and decoding in vectorised merge rounds.
 
-A batch's texts are cut where no piece of the vocabulary can reach across, and each different fragment
-is encoded once. All fragments' symbols lie in flat arrays. In each round every fragment merges the
-leftmost of its best-ranked pairs, all fragments at once; the arrays are then compacted, and fragments
-without a mergeable pair leave. That is the library's own merge order, so the ids are the same.
+Texts are cut where no piece of the vocabulary can reach across, and each different fragment of some
+megabytes of text is encoded once. All fragments' symbols lie in flat arrays. In each round every fragment
+merges the leftmost of its best-ranked pairs, all fragments at once; the arrays are then compacted, and
+fragments without a mergeable pair leave. That is the library's own merge order, so the ids are the same.
 """
 
 from __future__ import annotations
@@ -16,12 +16,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from quarry.llm.text_arrays import code_points, document_runs, gathered, same_slices, text_bytes
+from quarry.llm.text_arrays import RUN_BYTES, code_points, document_runs, gathered, same_slices, text_bytes
 
 SPACE = "▁"
+#: Bytes of text, about, in which each different fragment is encoded once.
+SHARED_BYTES = 1 << 23
 _NO_PAIR = np.int64(1) << 62
 
 
+def _strings(codes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The slices of code points that ``bounds`` delimits as Arrow strings."""
+    text = codes.astype("<u4").tobytes().decode("utf-32-le")
+    sizes = 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(np.r_[0, np.cumsum(sizes)][bounds]), pa.py_buffer(text.encode()))
+
+
+def _joined(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all parts one after another, and the offsets of their slices."""
+    sizes = np.concatenate([np.zeros(1, np.int64), *(np.diff(bounds) for _, bounds in parts)])
+    return np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in parts)]), np.cumsum(sizes)
+
+
 class PieceVocabulary:
     """A BPE model's pieces and merges as arrays. Texts aren't normalised but for the space put in front."""
 
@@ -128,7 +143,8 @@ class PieceVocabulary:
             symbols[at] = self.fallback[np.frombuffer(b"".join(raw), np.uint8)]
         return symbols.astype(np.int32), np.searchsorted(fragment, np.arange(len(sizes) + 1))
 
-    def _encode_run(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _fragments(self, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """A run's different fragments, the number of the one at each place, and the texts' offsets among the places."""
         codes, bounds = code_points(data, offsets)
         codes = np.where(codes == 32, ord(SPACE), codes).astype(np.int64)
         if self.prefix:
@@ -136,7 +152,7 @@ class PieceVocabulary:
             codes = np.insert(codes, bounds[full], ord(SPACE))
             bounds = bounds + np.r_[0, np.cumsum(np.diff(bounds) > 0)]
         if not len(codes):
-            return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
+            return pa.array([], pa.large_string()), np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
         cut = np.ones(len(codes) + 1, bool)
         spaces = codes == ord(SPACE)
         # Words end before a space. Only long words are searched for further places that no piece crosses.
@@ -148,17 +164,30 @@ class PieceVocabulary:
         cut[long[self.neighbours[np.searchsorted(self.neighbours, pair)] != pair] + 1] = True
         ends = np.flatnonzero(cut)
         which, first = same_slices(codes, ends)
-        letters, _ = gathered(codes, ends, first)
-        ids, id_bounds = self._encode_fragments(letters, np.diff(ends)[first])
-        out, fragment_bounds = gathered(ids, id_bounds, which)
-        return out, fragment_bounds[np.searchsorted(ends, bounds)]
+        letters, letter_bounds = gathered(codes, ends, first)
+        return _strings(letters, letter_bounds), which.astype(np.int32), np.searchsorted(ends, bounds)
+
+    def _encode_runs(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        runs = [self._fragments(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in document_runs(offsets)]
+        # Most fragments of a run occur in other runs too.
+        numbered = pa.concat_arrays([found for found, _, _ in runs]).dictionary_encode()
+        letters, letter_bounds = text_bytes(numbered.dictionary)
+        encoded = []
+        for a, b in document_runs(letter_bounds, RUN_BYTES // 2):  # merging takes more memory for each letter than cutting
+            codes, bounds = code_points(letters[letter_bounds[a] : letter_bounds[b]], letter_bounds[a : b + 1] - letter_bounds[a])
+            encoded.append(self._encode_fragments(codes, np.diff(bounds)))
+        ids, id_bounds = _joined(encoded)
+        numbers, first, out = numbered.indices.to_numpy(), 0, []
+        for found, which, bounds in runs:
+            run_ids, ends = gathered(ids, id_bounds, numbers[first + which])
+            out.append((run_ids, ends[bounds]))
+            first += len(found)
+        return _joined(out)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and the texts' offsets among them; nulls have none."""
         data, offsets = text_bytes(texts)
-        runs = [self._encode_run(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in document_runs(offsets)]
-        sizes = np.concatenate([np.zeros(1, np.int64), *(np.diff(bounds) for _, bounds in runs)])
-        return np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in runs)]), np.cumsum(sizes)
+        return _joined([self._encode_runs(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in document_runs(offsets, SHARED_BYTES)])
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
         """Texts of the id sequences that ``bounds`` delimits; bytes that aren't UTF-8 become U+FFFD."""

@@ -12,6 +12,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from quarry.llm import packing, pieces, queries
+from quarry.llm.text_arrays import RUN_BYTES
 
 
 def test_pieces_equal_the_library(odd_docs, no_docs, tokenizer_dir):
@@ -119,3 +120,20 @@ def test_piece_digests(spark, tables_dir, tokenizer_dir):
 def test_texts_are_encoded_once(spark, tables_dir, tokenizer_dir, capsys):
     queries.document_pieces(spark, tables_dir).explain()
     assert capsys.readouterr().out.count("encoded(text") == 1
+
+
+def test_fragments_of_several_runs_are_encoded_once(tokenizer_dir, monkeypatch):
+    model = queries.tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
+    library, own, pick = sentencepiece.SentencePieceProcessor(model_proto=model), pieces.PieceVocabulary(model), random.Random(3)
+    words = ["the", "rivers", "ñandú", "日本語", "👍🏽", "▁", "x" * 40, "unbelievable\n", ""]
+    texts = [None, *(" ".join(pick.choices(words, k=2000)) for _ in range(60)), "", "x" * RUN_BYTES, None, ""]
+    assert sum(len((t or "").encode()) for t in texts) > 3 * RUN_BYTES
+    encode, sizes = own._encode_fragments, []
+    monkeypatch.setattr(own, "_encode_fragments", lambda codes, n: sizes.append(len(n)) or encode(codes, n))
+    ids, ends = own.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])] == [library.encode(t or "") for t in texts]
+    once = len(own.encode(pa.array(texts[:8]))[0]) and sizes[-1]
+    assert sum(sizes[:-1]) < 2 * once
+    for empty in ([], [None, ""]):
+        ids, ends = own.encode(pa.array(empty, pa.string()))
+        assert len(ids) == 0 and ends.tolist() == [0] * (len(empty) + 1)
