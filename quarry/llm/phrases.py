@@ -2,7 +2,8 @@
 
 Only phrases above a frequency threshold count, but most of a corpus's n-grams occur once or twice. So
 frequent ones are first found among hashes: n-grams are dealt out by hash, and each share keeps a
-Misra-Gries summary, whose losses stay below the threshold, so no frequent n-gram is missed. Longer
+Misra-Gries summary, whose losses stay below the threshold, so no frequent n-gram is missed. These hashes
+have 32 bits: n-grams that share one only add up, and fewer bytes are shuffled. Longer
 n-grams are looked at only where all their shorter ones may be frequent. A last pass counts exactly what is
 left, by its text.
 """
@@ -62,7 +63,7 @@ def _summaries(ngrams: DataFrame, mass: int, capacity: int, threshold: int) -> D
     """``hash`` of all n-grams (``hash``, ``n``) that may occur ``threshold`` times, of all in all ``mass`` occurrences."""
 
     def summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, lost, waiting, rows = (np.zeros(0, np.int64), np.zeros(0, np.int64)), 0, [], 0
+        held, lost, waiting, rows = (np.zeros(0, np.int32), np.zeros(0, np.int64)), 0, [], 0
         for batch in batches:
             waiting.append((batch["hash"].to_numpy(), batch["n"].to_numpy()))
             rows += len(batch)
@@ -74,7 +75,7 @@ def _summaries(ngrams: DataFrame, mass: int, capacity: int, threshold: int) -> D
 
     # Twice the shares that the mass asks for, as hashes don't deal it out evenly.
     shares = max(int(ngrams.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-2 * mass // (capacity * threshold)))
-    return ngrams.repartition(shares, "hash").mapInArrow(summary, "hash long")
+    return ngrams.repartition(shares, "hash").mapInArrow(summary, "hash int")
 
 
 def _filter_of(hashes: DataFrame) -> np.ndarray:
@@ -117,16 +118,19 @@ def _longer(hashes: np.ndarray, words: np.ndarray, size: int) -> np.ndarray:
 
 
 def _ngram_counts(docs: DataFrame, sizes: range, known: Broadcast | None) -> DataFrame:
-    """``hash`` and ``n`` of n-grams, counted within each task, whose n-grams of one and two words may all be frequent."""
+    """``hash`` and ``n`` of n-grams, counted within each task, whose n-grams of one and two words may all be frequent.
+
+    ``hash`` is the lower half of the n-gram's hash, which holds its place among the ``FILTER_BITS``.
+    """
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, waiting, rows = (np.zeros(0, np.uint64), np.zeros(0, np.int64)), [], 0
+        held, waiting, rows = (np.zeros(0, np.uint32), np.zeros(0, np.int64)), [], 0
 
         def emptied() -> tuple[np.ndarray, np.ndarray]:
             hashes, which = np.unique(np.concatenate([held[0], *(w[0] for w in waiting)]), return_inverse=True)
             return hashes, np.bincount(which, np.concatenate([held[1], *(w[1] for w in waiting)]), len(hashes)).astype(np.int64)
 
-        out = lambda pair: pa.RecordBatch.from_arrays([pa.array(pair[0].view(np.int64)), pa.array(pair[1])], ["hash", "n"])
+        out = lambda pair: pa.RecordBatch.from_arrays([pa.array(pair[0].view(np.int32)), pa.array(pair[1])], ["hash", "n"])
         for batch in batches:
             number, language, _ = _language_numbers(batch)
             for _, words, _, _, piece, row in _words(batch):
@@ -137,7 +141,7 @@ def _ngram_counts(docs: DataFrame, sizes: range, known: Broadcast | None) -> Dat
                         hashes = _longer(hashes, words, size)
                         fits = fits[:-1] & fits[1:] & (piece[size - 1 :] == piece[: len(piece) - size + 1])
                     if size in sizes:
-                        same = np.unique(hashes[fits], return_counts=True)
+                        same = np.unique(hashes[fits].astype(np.uint32), return_counts=True)
                         waiting.append(same)
                         rows += len(same[0])
                     elif len(fits):
@@ -151,7 +155,7 @@ def _ngram_counts(docs: DataFrame, sizes: range, known: Broadcast | None) -> Dat
                     held = held[0][:0], held[1][:0]
         yield out(emptied())
 
-    return docs.mapInArrow(counts, "hash long, n long")
+    return docs.mapInArrow(counts, "hash int, n long")
 
 
 def _phrase_counts(docs: DataFrame, known: Broadcast) -> DataFrame:

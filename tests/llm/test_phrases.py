@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from quarry.llm.phrases import FILTER_BITS, TASKS_PER_CORE, _phrase_counts, collocations, frequent
+from quarry.llm.phrases import FILTER_BITS, TASKS_PER_CORE, _filter_of, _ngram_counts, _passes, _phrase_counts, collocations, frequent
 from quarry.sources.tables import read_table
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -60,6 +60,17 @@ def test_phrase_counts_do_not_grow_with_the_parts_of_the_input(spark):
     assert len(rows) <= TASKS_PER_CORE * spark.sparkContext.defaultParallelism
 
 
+def test_short_hashes_lead_to_the_places_of_the_whole_ones(spark):
+    words = [f"w{i}" for i in range(500)]
+    found = _ngram_counts(spark.createDataFrame([("en", " ".join(words))] * 3, "lang string, text string").repartition(2), range(1, 2), None)
+    assert found.schema["hash"].dataType.simpleString() == "int"
+    assert sum(r["n"] for r in found.collect()) == 3 * len(words)
+    known = spark.sparkContext.broadcast(_filter_of(found))
+    counted = {r["phrase"]: 0 for r in _phrase_counts(spark.createDataFrame([("en", ". ".join(words))], "lang string, text string"), known).filter("words = 1").collect()}
+    assert counted.keys() == set(words)
+    assert _passes(known.value, np.arange(FILTER_BITS, dtype=np.uint64)).sum() <= len(words)
+
+
 def test_summary_keeps_all_frequent_items():
     rng = np.random.default_rng(5)
     items = np.r_[rng.integers(0, 5000, 20000), np.repeat(np.arange(10000, 10020), 60)]
