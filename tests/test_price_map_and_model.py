@@ -62,3 +62,32 @@ def test_predicted_prices_equal_solved_equations(spark, tmp_path):
     assert [g[0] for g in got] == [v[0] for v in want]
     np.testing.assert_allclose([g[1:] for g in got], [v[1:] for v in want], atol=1e-6)
     assert report.first()["r2"] == pytest.approx(1 - np.mean((y[~train] - expected) ** 2) / y[~train].var(), abs=1e-6)
+
+
+def _listings(spark, rows):
+    names = ["src_file", "id", "price", *L.MODEL_NUMBERS, *L.MODEL_CATEGORIES]
+    return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in names))
+
+
+def test_the_model_reads_the_listings_twice(spark, tmp_path):
+    """Once to learn from them and once to predict."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    df = _listings(spark, [("f", str(i), str(i % 90), str(i % 7), "3", "9", f"area {i % 5}", None) for i in range(200)])
+    predicted, report = L.predict_prices(df.mapInArrow(counted, df.schema), str(tmp_path))
+    assert predicted.count() == report.first()["test_rows"] > 0
+    assert read.value == 2 * 200
+
+
+def test_equal_prices_are_predicted_and_unusable_training_rows_refused(spark, tmp_path):
+    same = _listings(spark, [("f", str(i), "70", "2", "3", "9", "area", "room") for i in range(60)] + [("f", None, "1", "1", "1", "1", "area", "room")])
+    predicted = L.predict_prices(same, str(tmp_path / "same"))[0].collect()
+    assert predicted and all(r["prediction"] == pytest.approx(math.log(71), abs=1e-12) for r in predicted)
+    for name, rows in (("none", same.where("false")), ("endless", same.withColumn("price", L.F.lit("9" * 400)))):
+        with pytest.raises(ValueError):
+            L.predict_prices(rows, str(tmp_path / name))
