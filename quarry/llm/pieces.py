op10_sentencepiece: decode ids without a copy of twice their size

Symptom: A Python worker took the most memory while it decoded a batch's ids.
Evidence: The ids arrive as 32-bit numbers and were all copied to 64 bits first. Over three batches of 8,000 documents a worker peaked at 362 MB, in that step.
Fix: The ids are used as they arrive.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 981 -> 380 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 79 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8448 -> 3089 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 192 -> 79 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 308 -> 152 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -223,7 +223,7 @@ def decoded(ids: str | Column, model: bytes, with_ids: bool = False) -> Column:
 
     def decoded(lists: pa.Array) -> pa.Array:
         sizes = np.nan_to_num(np.array(lists.value_lengths().to_numpy(zero_copy_only=False), float)).astype(np.int64)
-        flat = np.array(lists.flatten().to_numpy(zero_copy_only=False), np.int64)
+        flat = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int32, copy=False)
         texts = pa.array(_vocabulary(model).decode(flat, np.r_[0, np.cumsum(sizes)]), pa.string())
         return pa.StructArray.from_arrays([lists, texts], ["ids", "text"]) if with_ids else texts
 
